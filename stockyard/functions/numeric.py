@@ -60,20 +60,24 @@ def _orderable_bits(x: Column) -> Column:
 
     Positive doubles sort like their bit patterns, so this maps doubles to longs
     without changing their order. Exponent and mantissa come from ``log2`` and
-    division by a power of two, both exact once the exponent is corrected.
+    division by a power of two, both exact once the exponent is corrected. Every
+    intermediate is computed on a stand-in value where it does not apply, because
+    Spark may evaluate shared subexpressions before choosing a branch.
     """
     a = F.abs(x)
-    e0 = F.floor(F.log2(a))
-    e1 = F.when(F.pow(F.lit(2.0), e0) > a, e0 - 1).otherwise(e0)
-    e = F.when(F.pow(F.lit(2.0), e1 + 1) <= a, e1 + 1).otherwise(e1)
-    mantissa = (a / F.pow(F.lit(2.0), e) - F.lit(1.0)) * F.lit(_TWO_52)
+    is_normal = (a >= F.lit(2.0 ** -1022)) & (a < F.lit(float("inf")))
+    n = F.when(is_normal, a).otherwise(F.lit(1.0))
+    e0 = F.floor(F.log2(n))
+    e1 = F.when(F.pow(F.lit(2.0), e0) > n, e0 - 1).otherwise(e0)
+    e = F.when(F.pow(F.lit(2.0), e1 + 1) <= n, e1 + 1).otherwise(e1)
+    mantissa = (n / F.pow(F.lit(2.0), e) - F.lit(1.0)) * F.lit(_TWO_52)
     normal = (e + 1023).cast("long") * F.lit(2 ** 52) + mantissa.cast("long")
-    subnormal = (a * F.pow(F.lit(2.0), F.lit(1074.0))).cast("long")
-    return (F.when(a == 0, F.lit(0).cast("long"))
-            .when(F.isnan(a), F.lit(None).cast("long"))
+    tiny = F.when(a < F.lit(2.0 ** -1022), a).otherwise(F.lit(0.0))
+    subnormal = (tiny * F.lit(2.0 ** 537) * F.lit(2.0 ** 537)).cast("long")
+    return (F.when(F.isnan(a), F.lit(None).cast("long"))
             .when(a == F.lit(float("inf")), F.lit(2047 * 2 ** 52))
-            .when(a < F.lit(2.0 ** -1022), subnormal)
-            .otherwise(normal))
+            .when(is_normal, normal)
+            .otherwise(subnormal))
 
 
 def ordered_pair_key(day: ColumnOrName, value: ColumnOrName) -> Column:

@@ -44,30 +44,35 @@ def classify_price_lines(lines: DataFrame) -> DataFrame:
     lines and header lines, wherever they occur, are ``blank`` and ``header``.
     A data line must split at commas into exactly 8 fields; empty and ``N/A``
     fields are null; numbers must be decimal numbers and the date a real
-    year-month-day date.
+    year-month-day date. Each step is its own projection over named columns, so
+    the split and the pattern matches run once per line.
     """
-    stripped = strip_chars(F.col("line"), " \t\r")
-    parts = F.split(stripped, ",", -1)
-    raw = {name: _missing_to_null(F.get(parts, i)) for i, name in enumerate(PRICE_FIELDS)}
+    origin = ["path", "line_no", "received_at", "line"]
+    stripped = lines.select(*origin, strip_chars(F.col("line"), " \t\r").alias("_s"))
+    split = stripped.select("*", F.split(F.col("_s"), ",", -1).alias("_parts"))
+    fields = split.select(*origin, "_s", F.size("_parts").alias("_n"),
+                          *[_missing_to_null(F.get(F.col("_parts"), i)).alias(f"_raw_{name}")
+                            for i, name in enumerate(PRICE_FIELDS)])
     numbers_ok = F.lit(True)
     for name in PRICE_NUMBERS:
-        numbers_ok = numbers_ok & (raw[name].isNull() | raw[name].rlike(NUMBER_PATTERN))
-    parsed_date = parse_date(raw["date"])
-    date_ok = raw["date"].isNull() | parsed_date.isNotNull()
-    kind = (F.when(stripped == "", "blank")
-            .when(stripped == PRICE_HEADER, "header")
-            .when((F.size(parts) == len(PRICE_FIELDS)) & numbers_ok & date_ok, "accepted")
+        raw = F.col(f"_raw_{name}")
+        numbers_ok = numbers_ok & (raw.isNull() | raw.rlike(NUMBER_PATTERN))
+    checked = fields.select("*", numbers_ok.alias("_numbers_ok"), parse_date("_raw_date").alias("_date"))
+    date_ok = F.col("_raw_date").isNull() | F.col("_date").isNotNull()
+    right_count = F.col("_n") == len(PRICE_FIELDS)
+    kind = (F.when(F.col("_s") == "", "blank")
+            .when(F.col("_s") == PRICE_HEADER, "header")
+            .when(right_count & F.col("_numbers_ok") & date_ok, "accepted")
             .otherwise("rejected"))
-    reason = (F.when(F.size(parts) != len(PRICE_FIELDS), "field_count")
-              .when(~numbers_ok, "bad_number")
+    reason = (F.when(~right_count, "field_count")
+              .when(~F.col("_numbers_ok"), "bad_number")
               .otherwise("bad_date"))
+    kinds = checked.select("*", kind.alias("kind"))
     accepted = F.col("kind") == "accepted"
-    out = lines.withColumn("kind", kind).withColumn(
-        "reason", F.when(F.col("kind") == "rejected", reason))
-    typed = [F.when(accepted, raw["ticker"]).alias("ticker")]
-    typed += [F.when(accepted, raw[n].try_cast("double")).alias(n) for n in PRICE_NUMBERS]
-    typed += [F.when(accepted, parsed_date).alias("date")]
-    return out.select("path", "line_no", "received_at", "line", "kind", "reason", *typed)
+    typed = [F.when(accepted, F.col("_raw_ticker")).alias("ticker")]
+    typed += [F.when(accepted, F.col(f"_raw_{n}").try_cast("double")).alias(n) for n in PRICE_NUMBERS]
+    typed += [F.when(accepted, F.col("_date")).alias("date")]
+    return kinds.select(*origin, "kind", F.when(F.col("kind") == "rejected", reason).alias("reason"), *typed)
 
 
 def parse_price_lines(lines: DataFrame) -> DataFrame:
@@ -90,17 +95,21 @@ def _unquote(field: Column) -> Column:
 
 
 def _classify_listing_lines(lines: DataFrame) -> DataFrame:
-    text = F.regexp_replace(F.col("line"), "\r$", "")
-    valid = text.rlike(LISTING_LINE_PATTERN)
-    kind = (F.when(text == "", "blank")
-            .when(text == LISTING_HEADER, "header")
-            .when(valid, "accepted")
+    origin = ["path", "line_no", "received_at", "line"]
+    text = lines.select(*origin, F.regexp_replace(F.col("line"), "\r$", "").alias("_t"))
+    kind = (F.when(F.col("_t") == "", "blank")
+            .when(F.col("_t") == LISTING_HEADER, "header")
+            .when(F.col("_t").rlike(LISTING_LINE_PATTERN), "accepted")
             .otherwise("rejected"))
-    fields = [F.when(F.col("kind") == "accepted",
-                     _missing_to_null(_unquote(F.regexp_extract(text, LISTING_LINE_PATTERN, i + 1))))
-              .alias(name) for i, name in enumerate(LISTING_FIELDS)]
-    return (lines.withColumn("kind", kind)
-            .select("path", "line_no", "received_at", "line", "kind", *fields))
+    kinds = text.select("*", kind.alias("kind"))
+    accepted = F.col("kind") == "accepted"
+    extracted = kinds.select(*origin, "kind", *[
+        F.when(accepted, F.regexp_extract(F.col("_t"), LISTING_LINE_PATTERN, i + 1)).alias(f"_f{i}")
+        for i in range(len(LISTING_FIELDS))])
+    unquoted = extracted.select(*origin, "kind", *[
+        _unquote(F.col(f"_f{i}")).alias(f"_u{i}") for i in range(len(LISTING_FIELDS))])
+    return unquoted.select(*origin, "kind", *[
+        _missing_to_null(F.col(f"_u{i}")).alias(name) for i, name in enumerate(LISTING_FIELDS)])
 
 
 def parse_listing_lines(lines: DataFrame) -> DataFrame:
