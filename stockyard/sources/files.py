@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from stockyard.functions.text import format_row
+from stockyard.functions.text import format_row, plain_decimal
 
 _READ_OPTIONS = {
     "escape": '"',
@@ -73,10 +73,13 @@ def write_text(df: DataFrame, path: str, sep: str = "\t", mode: str | None = Non
                columns: list[str] | None = None) -> None:
     """One headerless text line per row, fields joined by ``sep`` and nulls left empty.
 
-    A DataFrame with a single string column ``line`` is written as it is.
+    Doubles are written as plain decimals (12345678.0, not 1.2345678E7). A
+    DataFrame with a single string column ``line`` is written as it is.
     """
     if df.columns == ["line"] and columns is None:
         lines = df
     else:
-        lines = df.select(format_row(columns or df.columns, sep).alias("line"))
+        kinds = dict(df.dtypes)
+        fields = [plain_decimal(c) if kinds[c] in ("double", "float") else c for c in (columns or df.columns)]
+        lines = df.select(format_row(fields, sep).alias("line"))
     lines.write.mode(mode or "errorifexists").text(path)
