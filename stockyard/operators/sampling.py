@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 # Stop refining the hash range once the boundary bucket holds at most this many rows.
 BOUNDARY_ROWS = 100_000
-BUCKET_BITS = 12
+BUCKET_BITS = 16
 
 
 class SampleSizeError(ValueError):
@@ -38,38 +38,34 @@ def _lexi_le(cols: list[Column], values: list) -> Column:
     return cond
 
 
-def _cut(df: DataFrame, n: int, key: list[str]) -> list | None:
-    """The rank tuple ``(hash, *key)`` of the ``n``-th smallest row of ``df`` (column ``_h``)."""
+def _bucket_counts(ranked: DataFrame, lo: int, hi: int) -> tuple[int, list[tuple[int, int]]]:
+    """Split the hash range ``[lo, hi]`` into at most 2**BUCKET_BITS buckets and count rows in each."""
+    width = hi - lo + 1
+    shift = max(0, (width - 1).bit_length() - BUCKET_BITS)
+    offset = F.col("_h").cast("decimal(20,0)") - F.lit(lo).cast("decimal(20,0)")
+    bucket = F.floor(offset / F.lit(2 ** shift).cast("decimal(20,0)")).cast("long")
+    in_range = ranked.where(F.col("_h").between(lo, hi))
+    counts = sorted((r[0], r[1]) for r in in_range.groupBy(bucket.alias("b")).count().collect())
+    return shift, counts
+
+
+def _cut(ranked: DataFrame, n: int, key: list[str], shift: int, counts: list[tuple[int, int]]) -> list:
+    """The rank tuple ``(hash, *key)`` of the ``n``-th smallest row of ``ranked`` (column ``_h``)."""
     lo, hi = -(2 ** 63), 2 ** 63 - 1  # inclusive range of hashes still in play
     below = 0  # rows with hash < lo
     while True:
-        width = hi - lo + 1
-        if width <= 1:
-            break
-        bits = max(1, min(BUCKET_BITS, (width - 1).bit_length()))
-        shift = max(0, (width - 1).bit_length() - bits)
-        in_range = df.where(F.col("_h").between(lo, hi))
-        offset = F.col("_h").cast("decimal(20,0)") - F.lit(lo).cast("decimal(20,0)")
-        bucket = F.floor(offset / F.lit(2 ** shift).cast("decimal(20,0)")).cast("long")
-        counts = sorted((r[0], r[1]) for r in in_range.groupBy(bucket.alias("b")).count().collect())
-        total_in_range = sum(c for _, c in counts)
         running = below
-        chosen = None
         for b, c in counts:
             if running + c >= n:
-                chosen = (b, c)
                 break
             running += c
-        if chosen is None:
-            raise SampleSizeError(f"asked for {n} rows, only {below + total_in_range} in range")
-        b, c = chosen
         new_lo = lo + b * (2 ** shift)
-        new_hi = min(hi, new_lo + 2 ** shift - 1)
-        lo, hi, below = new_lo, new_hi, running
+        lo, hi, below = new_lo, min(hi, new_lo + 2 ** shift - 1), running
         if c <= BOUNDARY_ROWS or shift == 0:
             break
+        shift, counts = _bucket_counts(ranked, lo, hi)
     m = n - below
-    boundary = df.where(F.col("_h").between(lo, hi)).select("_h", *key)
+    boundary = ranked.where(F.col("_h").between(lo, hi)).select("_h", *key)
     row = boundary.orderBy("_h", *key).limit(m).orderBy(F.col("_h").desc(), *[F.col(k).desc() for k in key]) \
         .limit(1).collect()
     return list(row[0])
@@ -78,20 +74,23 @@ def _cut(df: DataFrame, n: int, key: list[str]) -> list | None:
 def sample_filter(df: DataFrame, n: int, seed: int, key: list[str]) -> Column:
     """A predicate selecting exactly ``n`` rows of ``df``; fails if ``df`` has fewer rows.
 
-    Runs small actions on ``df`` (a count and bucket counts). Key columns must be
-    non-null and unique together.
+    Runs small actions on ``df``: one pass of bucket counts over the whole hash
+    range (which also counts the rows), a further pass only while the boundary
+    bucket holds more than ``BOUNDARY_ROWS`` rows, and a sort of that bucket.
+    Key columns must be non-null and unique together.
     """
     if n < 0:
         raise SampleSizeError("sample size must not be negative")
     ranked = df.select(sample_rank(seed, key).alias("_h"), *key)
-    available = ranked.count()
+    shift, counts = _bucket_counts(ranked, -(2 ** 63), 2 ** 63 - 1)
+    available = sum(c for _, c in counts)
     if n > available:
         raise SampleSizeError(f"asked for {n} rows but only {available} are available")
     if n == 0:
         return F.lit(False)
     if n == available:
         return F.lit(True)
-    cut = _cut(ranked, n, key)
+    cut = _cut(ranked, n, key, shift, counts)
     return _lexi_le([sample_rank(seed, key)] + [F.col(k) for k in key], cut)
 
 
