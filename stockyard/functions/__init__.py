@@ -2,7 +2,6 @@
 
 from stockyard.functions.numeric import (
     nan_to_null,
-    ordered_pair_key,
     percent_change,
     round_half_up,
     to_number,
@@ -18,7 +17,7 @@ from stockyard.functions.text import (
 )
 
 __all__ = [
-    "format_row", "nan_to_null", "ordered_pair_key", "parse_date", "percent_change",
+    "format_row", "nan_to_null", "parse_date", "percent_change",
     "plain_decimal", "replace_text", "round_half_up", "split_fields", "strip_chars",
     "to_number", "year_of",
 ]

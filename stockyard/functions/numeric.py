@@ -48,51 +48,3 @@ def round_half_up(c: ColumnOrName, digits: int = 2) -> Column:
 def to_number(c: ColumnOrName, dtype: str = "double") -> Column:
     """Text to a number; text that is not a number gives null instead of failing."""
     return _col(c).try_cast(dtype)
-
-
-_TWO_52 = float(2 ** 52)
-_TWO_64 = 18446744073709551616
-_TWO_63 = 9223372036854775808
-
-
-def _orderable_bits(x: Column) -> Column:
-    """The IEEE-754 bit pattern of ``|x|`` as a long, computed with exact double arithmetic.
-
-    Positive doubles sort like their bit patterns, so this maps doubles to longs
-    without changing their order. Exponent and mantissa come from ``log2`` and
-    division by a power of two, both exact once the exponent is corrected. Every
-    intermediate is computed on a stand-in value where it does not apply, because
-    Spark may evaluate shared subexpressions before choosing a branch.
-    """
-    a = F.abs(x)
-    is_normal = (a >= F.lit(2.0 ** -1022)) & (a < F.lit(float("inf")))
-    n = F.when(is_normal, a).otherwise(F.lit(1.0))
-    e0 = F.floor(F.log2(n))
-    e1 = F.when(F.pow(F.lit(2.0), e0) > n, e0 - 1).otherwise(e0)
-    e = F.when(F.pow(F.lit(2.0), e1 + 1) <= n, e1 + 1).otherwise(e1)
-    mantissa = (n / F.pow(F.lit(2.0), e) - F.lit(1.0)) * F.lit(_TWO_52)
-    normal = (e + 1023).cast("long") * F.lit(2 ** 52) + mantissa.cast("long")
-    tiny = F.when(a < F.lit(2.0 ** -1022), a).otherwise(F.lit(0.0))
-    subnormal = (tiny * F.lit(2.0 ** 537) * F.lit(2.0 ** 537)).cast("long")
-    return (F.when(F.isnan(a), F.lit(None).cast("long"))
-            .when(a == F.lit(float("inf")), F.lit(2047 * 2 ** 52))
-            .when(is_normal, normal)
-            .otherwise(subnormal))
-
-
-def ordered_pair_key(day: ColumnOrName, value: ColumnOrName) -> Column:
-    """A ``DECIMAL(38,0)`` that sorts like the pair ``(day, value)``; null if either is null.
-
-    ``min_by(value, key)`` then returns the smallest value on the earliest day and
-    ``max_by(value, key)`` the largest value on the latest day. Unlike
-    ``min(struct(day, value))`` the aggregation buffer stays fixed-width, so Spark
-    plans a hash aggregate with map-side partial aggregation instead of sorting
-    every input partition.
-    """
-    day, value = _col(day), _col(value)
-    bits = _orderable_bits(value)
-    signed = F.when(value < 0, -bits).otherwise(bits)
-    days = F.datediff(day, F.lit("0001-01-01").cast("date")).cast("decimal(38,0)")
-    key = (days * F.lit(str(_TWO_64)).cast("decimal(38,0)")
-           + signed.cast("decimal(38,0)") + F.lit(str(_TWO_63)).cast("decimal(38,0)"))
-    return F.when(value.isNotNull() & day.isNotNull(), key.cast("decimal(38,0)"))

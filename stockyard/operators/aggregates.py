@@ -4,7 +4,10 @@ Expression builders (``earliest``, ``latest``, ``leader_struct``) let the worklo
 compute several statistics in one ``groupBy().agg()`` pass; the operator functions
 wrap them for single use. Every aggregate here is decomposable, so Spark runs a
 partial aggregate before the shuffle and a hot key (one ticker with a large share
-of all rows) is reduced on the map side instead of landing in one task.
+of all rows) is reduced on the map side instead of landing in one task. First
+and last by date take the minimum and maximum of ``(day, value)`` structs; Spark
+aggregates those by sorting each partition on the group key, which measured
+faster than any exact fixed-width encoding of the pair.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.numeric import nan_to_null, ordered_pair_key, percent_change
+from stockyard.functions.numeric import nan_to_null, percent_change
 
 
 def _col(c: Column | str) -> Column:
@@ -20,15 +23,21 @@ def _col(c: Column | str) -> Column:
 
 
 def earliest(value: Column | str, day: Column | str) -> Column:
-    """The non-null value on the earliest day that has one; the smallest on a tied day."""
+    """The non-null value on the earliest day that has one; the smallest on a tied day.
+
+    ``min`` over ``(day, value)`` pairs gives a total order, so the result never
+    depends on row order; rows without a value or day do not take part.
+    """
     value, day = _col(value), _col(day)
-    return F.min_by(value, ordered_pair_key(day, value))
+    pair = F.when(value.isNotNull() & day.isNotNull(), F.struct(day.alias("d"), value.alias("v")))
+    return F.min(pair).getField("v")
 
 
 def latest(value: Column | str, day: Column | str) -> Column:
     """The non-null value on the latest day that has one; the largest on a tied day."""
     value, day = _col(value), _col(day)
-    return F.max_by(value, ordered_pair_key(day, value))
+    pair = F.when(value.isNotNull() & day.isNotNull(), F.struct(day.alias("d"), value.alias("v")))
+    return F.max(pair).getField("v")
 
 
 def first_day(value: Column | str, day: Column | str) -> Column:

@@ -1,8 +1,8 @@
 """Per ticker and calendar year: change from first to last close, price range, mean volume.
 
-All statistics come from one hash aggregation over ``(ticker, name, year)`` with
-partial aggregation before the shuffle; the first and last close use exact
-ordering keys (see ``ordered_pair_key``) instead of arrival order.
+All statistics come from one aggregation over ``(ticker, name, year)`` with
+partial aggregation before the shuffle; the first and last close are ordered by
+date (then value), never by arrival order.
 """
 
 from __future__ import annotations

@@ -8,6 +8,7 @@ it and fail when the target exists unless a ``mode`` is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockyard.functions.text import format_row, plain_decimal
@@ -54,19 +55,29 @@ def write_csv(df: DataFrame, path: str, mode: str | None = None) -> None:
        .csv(path))
 
 
+# Stands in for a quoted empty field while reading, so that it stays apart from null.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read files written by :func:`write_csv` back with declared types."""
-    return (spark.read
-            .option("header", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("nullValue", "")
-            .option("emptyValue", "")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "FAILFAST")
-            .schema(schema)
-            .csv(path))
+    """Read files written by :func:`write_csv` back with declared types.
+
+    An unquoted empty field is null; a quoted empty field (``""``) is the empty string.
+    """
+    df = (spark.read
+          .option("header", True)
+          .option("quote", '"')
+          .option("escape", '"')
+          .option("nullValue", "")
+          .option("emptyValue", _EMPTY_MARK)
+          .option("ignoreLeadingWhiteSpace", False)
+          .option("ignoreTrailingWhiteSpace", False)
+          .option("mode", "FAILFAST")
+          .schema(schema)
+          .csv(path))
+    strings = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
+                       if c in strings else F.col(c) for c in df.columns])
 
 
 def write_text(df: DataFrame, path: str, sep: str = "\t", mode: str | None = None,

@@ -75,18 +75,27 @@ def classify_price_lines(lines: DataFrame) -> DataFrame:
     return kinds.select(*origin, "kind", F.when(F.col("kind") == "rejected", reason).alias("reason"), *typed)
 
 
+def rows_of_kind(classified: DataFrame, kind: str, cols: list[str]) -> DataFrame:
+    """The lines of one kind, as a generator emitting zero or one row per line.
+
+    A plain filter on ``kind`` would be pushed below the parsing projections and
+    inline the whole classification into it, splitting and matching each line
+    many times over; a generator keeps the classification computed once.
+    """
+    row = F.when(F.col("kind") == kind, F.struct(*[F.col(c) for c in cols]))
+    return classified.select(F.inline(F.array_compact(F.array(row))))
+
+
 def parse_price_lines(lines: DataFrame) -> DataFrame:
     """Accepted price lines as typed rows with their origin; every accepted line gives a row."""
-    return (classify_price_lines(lines)
-            .where(F.col("kind") == "accepted")
-            .select("path", "line_no", "received_at", *PRICE_FIELDS))
+    return rows_of_kind(classify_price_lines(lines), "accepted",
+                        ["path", "line_no", "received_at", *PRICE_FIELDS])
 
 
 def rejected_price_lines(lines: DataFrame) -> DataFrame:
     """Quarantine rows: the original line of each rejected price line and why it was refused."""
-    return (classify_price_lines(lines)
-            .where(F.col("kind") == "rejected")
-            .select("path", "line_no", "received_at", "line", "reason"))
+    return rows_of_kind(classify_price_lines(lines), "rejected",
+                        ["path", "line_no", "received_at", "line", "reason"])
 
 
 def _unquote(field: Column) -> Column:
@@ -114,13 +123,10 @@ def _classify_listing_lines(lines: DataFrame) -> DataFrame:
 
 def parse_listing_lines(lines: DataFrame) -> DataFrame:
     """Accepted company lines as listing rows with their origin; values are kept exactly."""
-    return (_classify_listing_lines(lines)
-            .where(F.col("kind") == "accepted")
-            .select("path", "line_no", "received_at", *LISTING_FIELDS))
+    return rows_of_kind(_classify_listing_lines(lines), "accepted",
+                        ["path", "line_no", "received_at", *LISTING_FIELDS])
 
 
 def rejected_listing_lines(lines: DataFrame) -> DataFrame:
     """Company lines that are not empty, not the header and do not form five CSV fields."""
-    return (_classify_listing_lines(lines)
-            .where(F.col("kind") == "rejected")
-            .select("path", "line_no", "received_at", "line"))
+    return rows_of_kind(_classify_listing_lines(lines), "rejected", ["path", "line_no", "received_at", "line"])

@@ -1,35 +1,15 @@
-"""Column functions: ordering keys, plain decimals, rounding and percent change."""
+"""Column functions and first/last aggregates: plain decimals, rounding, percent change, dates."""
 
 import datetime
-import math
-import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockyard.functions.numeric import ordered_pair_key, percent_change, round_half_up
+from stockyard.functions.numeric import percent_change, round_half_up
 from stockyard.functions.text import parse_date, plain_decimal
 
-SPECIAL = [0.0, -0.0, 1.0, -1.0, 0.5, 2.0 ** -1074, 2.0 ** -1022, 2.0 ** -1022 * 1.5, 1e-300, 1e300,
-           1.7976931348623157e308, -1.7976931348623157e308, 12.350000381469727, 190.50999450683594,
-           math.nextafter(1.0, 2.0), math.nextafter(1.0, 0.0), 4503599627370496.0, 3.0, 1 / 3]
-
-
-def test_ordered_pair_key_sorts_like_pairs(spark):
-    rnd = random.Random(5)
-    values = SPECIAL + [rnd.uniform(-1e6, 1e6) for _ in range(300)] + \
-        [math.ldexp(rnd.random(), rnd.randint(-1070, 1020)) for _ in range(300)]
-    days = [datetime.date(1996, 1, 2), datetime.date(2018, 12, 31), datetime.date(1, 1, 1), datetime.date(9999, 12, 31)]
-    pairs = [(rnd.choice(days), v) for v in values]
-    schema = T.StructType([T.StructField("d", T.DateType()), T.StructField("v", T.DoubleType())])
-    got = spark.createDataFrame(pairs, schema).select("d", "v", ordered_pair_key("d", "v").alias("k")).collect()
-    by_key = [(r.d, r.v) for r in sorted(got, key=lambda r: r.k)]
-    expected = sorted(pairs, key=lambda p: (p[0], 0.0 if p[1] == 0 else p[1]))
-    assert [(d, v if v != 0 else 0.0) for d, v in by_key] == [(d, v if v != 0 else 0.0) for d, v in expected]
-
-
 @settings(max_examples=30, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 5), st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False))),
                 min_size=1, max_size=30))

@@ -24,10 +24,10 @@ def test_reports_scan_prices_once_without_python(quotes, report):
     assert plan.count("stock_prices.parquet") == 2  # the fact scan and the key set for the listing filter
 
 
-def test_ticker_year_stats_hash_aggregates_pruned_columns(quotes):
+def test_ticker_year_stats_partial_aggregation_and_pruned_scan(quotes):
     df = ticker_reports.ticker_year_stats(quotes)
-    df.collect()
     plan = plan_text(df)
-    assert "SortAggregate" not in plan
+    assert "partial_min" in plan and "partial_avg" in plan
     assert "BroadcastHashJoin" in plan
-    assert "adj_close" not in plan.split("ReadSchema")[1].split("\n")[0] if "ReadSchema" in plan else True
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "close#" in line]
+    assert scans and all("adj_close" not in line and "open#" not in line for line in scans)
