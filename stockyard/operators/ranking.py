@@ -64,13 +64,39 @@ def _run_numbering(keys: list[str]):
     return number
 
 
+# Largest group, in rows, that one window task may hold; larger groups are split by range.
+MAX_WINDOW_GROUP_ROWS = 2_000_000
+
+
+def largest_group(df: DataFrame, partition_by: list[str]) -> int:
+    """Rows in the largest group (one small aggregate with map-side partial counts)."""
+    sizes = df.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("_n"))
+    return int(sizes.agg(F.coalesce(F.max("_n"), F.lit(0))).first()[0])
+
+
 def number_rows(df: DataFrame, partition_by: list[str], order_by: list[Column], name: str = "row_number",
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None, max_group_rows: int = MAX_WINDOW_GROUP_ROWS) -> DataFrame:
     """Add ``name``: 1, 2, 3 ... inside each group of ``partition_by`` in ``order_by`` order.
 
-    Rows tied on every order column get consecutive numbers in either order. The
-    numbered rows are checkpointed to the shared checkpoint folder so that the
-    summary pass and the final pass read the same partitions.
+    Rows tied on every order column get consecutive numbers in either order.
+    Group sizes are measured first: when no group exceeds ``max_group_rows`` a
+    plain window does the work; otherwise :func:`number_rows_by_range` splits the
+    large groups across tasks.
+    """
+    if largest_group(df, partition_by) <= max_group_rows:
+        w = Window.partitionBy(*partition_by).orderBy(*order_by)
+        return df.withColumn(name, F.row_number().over(w))
+    return number_rows_by_range(df, partition_by, order_by, name, num_partitions)
+
+
+def number_rows_by_range(df: DataFrame, partition_by: list[str], order_by: list[Column],
+                         name: str = "row_number", num_partitions: int | None = None) -> DataFrame:
+    """:func:`number_rows` for groups too large for one task.
+
+    Rows are range-partitioned on (group, order), numbered per partition in one
+    pass, checkpointed to the shared checkpoint folder so that the summary pass and
+    the final pass read the same partitions, and shifted by the rows their group
+    has in earlier partitions.
     """
     from stockyard.session import checkpoint_root
 

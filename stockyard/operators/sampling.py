@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Stop refining the hash range once the boundary bucket holds at most this many rows.
@@ -38,32 +38,46 @@ def _lexi_le(cols: list[Column], values: list) -> Column:
     return cond
 
 
-def _bucket_counts(ranked: DataFrame, lo: int, hi: int) -> tuple[int, list[tuple[int, int]]]:
-    """Split the hash range ``[lo, hi]`` into at most 2**BUCKET_BITS buckets and count rows in each."""
+def _boundary_bucket(ranked: DataFrame, lo: int, hi: int, need: int) -> tuple[int, int, int, int]:
+    """Split the hash range ``[lo, hi]`` into at most 2**BUCKET_BITS buckets and find where ``need`` falls.
+
+    Returns ``(shift, bucket, rows in it, rows in earlier buckets)``; the bucket
+    is -1 when the range holds fewer than ``need`` rows. Only one summary row
+    comes back to the driver; the running sum runs over the bucket counts,
+    at most 2**BUCKET_BITS rows.
+    """
     width = hi - lo + 1
     shift = max(0, (width - 1).bit_length() - BUCKET_BITS)
-    offset = F.col("_h").cast("decimal(20,0)") - F.lit(lo).cast("decimal(20,0)")
-    bucket = F.floor(offset / F.lit(2 ** shift).cast("decimal(20,0)")).cast("long")
-    in_range = ranked.where(F.col("_h").between(lo, hi))
-    counts = sorted((r[0], r[1]) for r in in_range.groupBy(bucket.alias("b")).count().collect())
-    return shift, counts
-
-
-def _cut(ranked: DataFrame, n: int, key: list[str], shift: int, counts: list[tuple[int, int]]) -> list:
-    """The rank tuple ``(hash, *key)`` of the ``n``-th smallest row of ``ranked`` (column ``_h``)."""
+    # lo is a multiple of 2**shift, so shifting both ends keeps bucket numbers exact in long arithmetic
+    bucket = F.shiftright(F.col("_h"), shift) - F.lit(lo >> shift)
+    counts = ranked.where(F.col("_h").between(lo, hi)).groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("n"))
+    running = counts.withColumn("upto", F.sum("n").over(
+        Window.orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    total = F.sum("n").over(Window.partitionBy())
+    row = (running.withColumn("total", total)
+           .where((F.col("upto") >= need) | (F.col("upto") == F.col("total")))
+           .orderBy("b").limit(1).collect())
+    if not row:
+        return shift, -1, 0, 0
+    b, n, upto = row[0]["b"], row[0]["n"], row[0]["upto"]
+    if upto < need:
+        return shift, -1, 0, upto
+    return shift, b, n, upto - n
+
+
+def _cut(ranked: DataFrame, n: int, key: list[str]) -> list | None:
+    """The rank tuple ``(hash, *key)`` of the ``n``-th smallest row of ``ranked``, or None if it has fewer rows."""
     lo, hi = -(2 ** 63), 2 ** 63 - 1  # inclusive range of hashes still in play
     below = 0  # rows with hash < lo
     while True:
-        running = below
-        for b, c in counts:
-            if running + c >= n:
-                break
-            running += c
-        new_lo = lo + b * (2 ** shift)
-        lo, hi, below = new_lo, min(hi, new_lo + 2 ** shift - 1), running
-        if c <= BOUNDARY_ROWS or shift == 0:
+        shift, b, rows, before = _boundary_bucket(ranked, lo, hi, n - below)
+        if b < 0:
+            return None
+        lo = lo + b * (2 ** shift)
+        hi = min(hi, lo + 2 ** shift - 1)
+        below += before
+        if rows <= BOUNDARY_ROWS or shift == 0:
             break
-        shift, counts = _bucket_counts(ranked, lo, hi)
     m = n - below
     boundary = ranked.where(F.col("_h").between(lo, hi)).select("_h", *key)
     row = boundary.orderBy("_h", *key).limit(m).orderBy(F.col("_h").desc(), *[F.col(k).desc() for k in key]) \
@@ -75,22 +89,18 @@ def sample_filter(df: DataFrame, n: int, seed: int, key: list[str]) -> Column:
     """A predicate selecting exactly ``n`` rows of ``df``; fails if ``df`` has fewer rows.
 
     Runs small actions on ``df``: one pass of bucket counts over the whole hash
-    range (which also counts the rows), a further pass only while the boundary
-    bucket holds more than ``BOUNDARY_ROWS`` rows, and a sort of that bucket.
-    Key columns must be non-null and unique together.
+    range, a further pass only while the boundary bucket holds more than
+    ``BOUNDARY_ROWS`` rows, and a sort of that bucket. Key columns must be
+    non-null and unique together.
     """
     if n < 0:
         raise SampleSizeError("sample size must not be negative")
-    ranked = df.select(sample_rank(seed, key).alias("_h"), *key)
-    shift, counts = _bucket_counts(ranked, -(2 ** 63), 2 ** 63 - 1)
-    available = sum(c for _, c in counts)
-    if n > available:
-        raise SampleSizeError(f"asked for {n} rows but only {available} are available")
     if n == 0:
         return F.lit(False)
-    if n == available:
-        return F.lit(True)
-    cut = _cut(ranked, n, key, shift, counts)
+    ranked = df.select(sample_rank(seed, key).alias("_h"), *key)
+    cut = _cut(ranked, n, key)
+    if cut is None:
+        raise SampleSizeError(f"asked for {n} rows but fewer are available")
     return _lexi_le([sample_rank(seed, key)] + [F.col(k) for k in key], cut)
 
 

@@ -7,13 +7,10 @@ row's file and row position through preparation for that purpose.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.operators.sampling import sample_disjoint, sample_exact
-from stockyard.operators.transforms import scale_columns
+from stockyard.operators.sampling import sample_disjoint, sample_exact, sample_filter
 from stockyard.plans.preparation import QUOTE_COLUMNS, prepare_quotes
 from stockyard.sources.files import write_csv
 from stockyard.sources.tables import read_listings, table_path
@@ -55,16 +52,23 @@ def augment_quotes(quotes: DataFrame, sizes=(200_000, 400_000), seeds=(1, 2), fa
                    key: list[str] = ROW_IDENTITY) -> DataFrame:
     """One enlarged dataset per size: every quote once (``sampled`` false) plus its scaled sample.
 
-    Datasets are not cumulative; the samples share no row occurrence.
+    Datasets are not cumulative; the samples share no row occurrence. The samples
+    are predicates, so all datasets come from one pass over ``quotes``: each row
+    emits one copy per dataset plus a scaled copy for the sample that took it.
     """
-    samples = sample_disjoint(quotes, list(sizes), list(seeds), key)
-    parts = []
-    for i in range(1, len(sizes) + 1):
-        original = quotes.select(F.lit(i).alias("dataset"), F.lit(False).alias("sampled"), *QUOTE_COLUMNS)
-        scaled = scale_columns(samples.where(F.col("sample_id") == i), SCALED, factor)
-        parts.append(original)
-        parts.append(scaled.select(F.lit(i).alias("dataset"), F.lit(True).alias("sampled"), *QUOTE_COLUMNS))
-    return reduce(lambda a, b: a.unionByName(b), parts).withColumn("dataset", F.col("dataset").cast("int"))
+    taken = F.lit(False)
+    tags = []
+    for i, (n, seed) in enumerate(zip(sizes, seeds), start=1):
+        chosen = sample_filter(quotes.where(~taken), n, seed, key)
+        in_sample = ~taken & chosen
+        tags.append(F.struct(F.lit(i).alias("dataset"), F.lit(False).alias("sampled")))
+        tags.append(F.when(in_sample, F.struct(F.lit(i).alias("dataset"), F.lit(True).alias("sampled"))))
+        taken = taken | in_sample
+    copies = quotes.select(*QUOTE_COLUMNS, F.explode(F.array_compact(F.array(*tags))).alias("_tag"))
+    scaled = {c: F.when(F.col("_tag.sampled"), F.col(c) * F.lit(factor)).otherwise(F.col(c)) for c in SCALED}
+    out = copies.withColumns(scaled)
+    return out.select(F.col("_tag.dataset").cast("int").alias("dataset"), F.col("_tag.sampled").alias("sampled"),
+                      *QUOTE_COLUMNS)
 
 
 def write_augmented(augmented: DataFrame, path: str, mode: str | None = None) -> list[str]:

@@ -21,6 +21,7 @@ _READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    "dateFormat": "yyyy-M-d",
 }
 
 
