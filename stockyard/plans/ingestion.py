@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.operators.aggregates import dedupe_by_key
+from stockyard.operators.joins import lookup_join
 from stockyard.plans.preparation import prepare_quotes
 from stockyard.plans.ticker_reports import ticker_year_stats
 from stockyard.plans.industry_reports import industry_year_stats
 from stockyard.schemas import QUOTES
+from stockyard.session import checkpoint_root
 from stockyard.sources.catalog import create_table, load_table
 from stockyard.sources.landed import (
     classify_price_lines,
@@ -82,13 +84,16 @@ def redelivered_price_rows(parsed: DataFrame) -> DataFrame:
     """Rows for a ticker and day that an earlier-arriving row already delivered.
 
     ``changed`` is true when any value differs from the earliest row (null equals
-    only null). The earliest row per key comes from a decomposable min, joined
-    back on (ticker, date).
+    only null). The earliest row of each ticker-day that has more than one row
+    comes from a decomposable min; that table (redelivered days only) is
+    checkpointed and joined back, broadcast when its measured size allows.
     """
     keyed = keyed_prices(parsed)
+    checkpoint_root(parsed.sparkSession)
     first = F.min(F.struct(*[F.col(c) for c in ARRIVAL], *[F.col(c) for c in PRICE_VALUES]))
-    firsts = keyed.groupBy("ticker", "date").agg(first.alias("_first"))
-    joined = keyed.join(firsts, ["ticker", "date"])
+    firsts = (keyed.groupBy("ticker", "date").agg(F.count(F.lit(1)).alias("_rows"), first.alias("_first"))
+              .where(F.col("_rows") > 1).drop("_rows").checkpoint())
+    joined = lookup_join(keyed, firsts, ["ticker", "date"], validate=False)
     is_first = F.struct(*[F.col(c) for c in ARRIVAL]) == F.struct(*[F.col(f"_first.{c}") for c in ARRIVAL])
     same = F.lit(True)
     for c in PRICE_VALUES:

@@ -24,6 +24,7 @@ from stockyard.operators.joins import (
 from stockyard.operators.ranking import preview
 from stockyard.operators.transforms import drop_columns, fill_missing
 from stockyard.schemas import LABELS, MISSING, QUOTES
+from stockyard.session import checkpoint_root
 from stockyard.sources.files import read_csv, write_csv
 
 QUOTE_COLUMNS = [f.name for f in QUOTES.fields]
@@ -88,10 +89,13 @@ def prepare_quotes(prices: DataFrame, listings: DataFrame, extra: list[str] | tu
     """The quotes table: price rows joined to their clean listing; ``adj_close`` dropped.
 
     Price values are copied unchanged, NaN included. ``extra`` names further price
-    columns to carry along (for example a source row identity). Runs one small
-    action on the listings to validate them and size the broadcast.
+    columns to carry along (for example a source row identity). The priced
+    listings (one row per listed ticker) are checkpointed once, then validated and
+    measured in one small action to size the broadcast, so the prices are read
+    once for their ticker set and once for the join.
     """
-    listed = clean_labels(listings_with_prices(prices, listings))
+    checkpoint_root(prices.sparkSession)
+    listed = clean_labels(listings_with_prices(prices, listings)).checkpoint()
     facts = drop_columns(prices, ["adj_close"])
     joined = lookup_join(facts, listed, "ticker", validate=True)
     return joined.select(*QUOTE_COLUMNS, *extra)
