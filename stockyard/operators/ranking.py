@@ -150,12 +150,12 @@ def rank_members(df: DataFrame, keys: list[str], member: str = "ticker", measure
                  name: str = "rank") -> DataFrame:
     """Sum ``measure`` per member inside each group and rank members, largest total first.
 
-    Ranking runs on the aggregate (one row per member and group), so each window
-    holds one group's members, not its daily rows.
+    Ranking runs on the aggregate (one row per member and group), numbered with
+    :func:`number_rows` so that even a group with very many members is split.
     """
     totals = df.groupBy(*keys, member).agg(F.sum(nan_to_null(measure)).alias(f"total_{measure}"))
-    w = Window.partitionBy(*keys).orderBy(F.col(f"total_{measure}").desc_nulls_last(), F.col(member).asc())
-    return totals.withColumn(name, F.row_number().over(w))
+    order = [F.col(f"total_{measure}").desc_nulls_last(), F.col(member).asc()]
+    return number_rows(totals, keys, order, name=name)
 
 
 def sort_by_keys(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,9 +1,10 @@
 """Keyed tables kept current as files land: merged daily prices and ticker-year statistics.
 
-Each table is a folder of versions (``version=N``), one per processed batch of
-files; the committed versions are those Spark finished writing (``_SUCCESS``).
-A merge reads the newest committed version below its own number, so replaying a
-batch after a stop rewrites the same version with the same rows.
+Both tables are parquet folders partitioned by year. A batch of new rows only
+rewrites the years it touches: the stored rows of those years are merged with
+the batch, the merge is checkpointed (cutting it loose from the files it is
+about to replace) and written back with dynamic partition overwrite. Merging is
+idempotent, so replaying a batch after a stop leaves the same table.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from stockyard.plans.ingestion import CURRENT_COLUMNS, merge_daily_prices
 from stockyard.plans.preparation import prepare_quotes
 from stockyard.plans.ticker_reports import ticker_year_aggregates
 from stockyard.schemas import TICKER_YEAR_STATS
+from stockyard.session import checkpoint_root
 from stockyard.sources.landed import parse_listing_lines, parse_price_lines
 from stockyard.streaming.sources import read_landed_lines
 
 CURRENT_PRICES = T.StructType([
     T.StructField("ticker", T.StringType()), T.StructField("date", T.DateType()),
     *[T.StructField(c, T.DoubleType()) for c in ["open", "close", "adj_close", "low", "high", "volume"]],
-    T.StructField("received_at", T.TimestampType()),
+    T.StructField("received_at", T.TimestampType()), T.StructField("year", T.IntegerType()),
 ])
 
 PARSED_HISTORY = T.StructType([
@@ -36,42 +38,53 @@ PARSED_HISTORY = T.StructType([
 ])
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Version numbers below ``table`` whose write finished."""
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a year-partitioned table with at least one year exists at ``path``."""
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table)
+    root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
-        return []
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(int(name.split("=", 1)[1]))
-    return sorted(versions)
+        return False
+    return any(s.isDirectory() and s.getPath().getName().startswith("year=") for s in fs.listStatus(root))
 
 
-def read_version(spark: SparkSession, table: str, schema: T.StructType, below: int | None = None) -> DataFrame | None:
-    """The newest committed version (below ``below`` if given), or None if there is none."""
-    versions = [v for v in committed_versions(spark, table) if below is None or v < below]
-    if not versions:
-        return None
-    return spark.read.schema(schema).parquet(f"{table}/version={versions[-1]}")
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A year-partitioned table, or an empty frame with ``schema`` if nothing was written yet."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
-def merge_into_current_prices(spark: SparkSession, table: str, parsed: DataFrame, version: int) -> None:
-    """Merge parsed price rows into the current-prices table as ``version``; latest arrival wins."""
-    current = read_version(spark, table, CURRENT_PRICES, below=version)
-    merged = merge_daily_prices(current, parsed)
-    merged.write.mode("overwrite").parquet(f"{table}/version={version}")
+def rewrite_years(spark: SparkSession, path: str, schema: T.StructType, changed: DataFrame, merge) -> None:
+    """Replace the years of ``changed`` in the table at ``path`` with ``merge(stored rows, changed)``."""
+    checkpoint_root(spark)
+    years = [r[0] for r in changed.select("year").distinct().collect()]  # a few calendar years per batch
+    if not years:
+        return
+    stored = read_table(spark, path, schema).where(F.col("year").isin(years))
+    merged = merge(stored, changed).select(*[f.name for f in schema.fields]).checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year").parquet(path))
+
+
+def merge_into_current_prices(spark: SparkSession, table: str, parsed: DataFrame) -> None:
+    """Merge parsed price rows into the current-prices table; the latest arrival wins."""
+    batch = parsed.where(F.col("ticker").isNotNull() & F.col("date").isNotNull()) \
+        .withColumn("year", year_of("date")).checkpoint()
+
+    def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        return merge_daily_prices(stored.drop("year"), changed.drop("year")).withColumn("year", year_of("date"))
+
+    rewrite_years(spark, table, CURRENT_PRICES, batch, merge)
 
 
 def merge_price_files(spark: SparkSession, price_lines: DataFrame, table: str) -> DataFrame:
-    """Parse landed lines, merge them into the current-prices table at ``table`` and read it back."""
-    versions = committed_versions(spark, table)
-    merge_into_current_prices(spark, table, parse_price_lines(price_lines), (versions[-1] + 1) if versions else 0)
-    return read_version(spark, table, CURRENT_PRICES).select(*CURRENT_COLUMNS)
+    """Parse landed lines, merge them into the current-prices table at ``table`` and read it back.
+
+    The returned frame reads the table lazily; evaluate it before merging again.
+    """
+    merge_into_current_prices(spark, table, parse_price_lines(price_lines))
+    return read_table(spark, table, CURRENT_PRICES).select(*CURRENT_COLUMNS)
 
 
 def stream_daily_prices(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -80,20 +93,28 @@ def stream_daily_prices(spark: SparkSession, landing: str, table: str, checkpoin
     parsed = parse_price_lines(read_landed_lines(spark, landing, files_per_trigger))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_current_prices(spark, table, batch, batch_id)
+        merge_into_current_prices(spark, table, batch)
 
     query = (parsed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_version(spark, table, CURRENT_PRICES).select(*CURRENT_COLUMNS)
+    return read_table(spark, table, CURRENT_PRICES).select(*CURRENT_COLUMNS)
+
+
+def replace_ticker_years(spark: SparkSession, table: str, changed: DataFrame) -> None:
+    """Replace the ticker-years of ``changed`` in the statistics table; other rows stay."""
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return anti_join(stored, new, ["ticker", "year"]).unionByName(new)
+
+    rewrite_years(spark, table, TICKER_YEAR_STATS, changed, merge)
 
 
 def update_ticker_year_stats(spark: SparkSession, state: str, batch: DataFrame, batch_id: int,
                              listing_lines: DataFrame) -> None:
-    """Store one batch of parsed price rows and rewrite the ticker-years it touches.
+    """Store one batch of parsed price rows and recompute the ticker-years it touches.
 
     Rows are kept by batch and year, so recomputing a ticker-year reads only the
-    years the batch touched. Untouched ticker-years are carried over unchanged.
+    years the batch touched; a replayed batch overwrites its own rows.
     """
     rows = f"{state}/prices/batch={batch_id}"
     batch.withColumn("year", year_of("date")).write.mode("overwrite").partitionBy("year").parquet(rows)
@@ -103,11 +124,9 @@ def update_ticker_year_stats(spark: SparkSession, state: str, batch: DataFrame,
                .select("ticker", "year").distinct())
     years = [r[0] for r in touched.select("year").distinct().collect()]
     affected = semi_join(history.where(F.col("year").isin(years)), touched, ["ticker", "year"])
-    recomputed = ticker_year_aggregates(prepare_quotes(affected, parse_listing_lines(listing_lines)))
-    previous = read_version(spark, f"{state}/stats", TICKER_YEAR_STATS, below=batch_id)
-    kept = anti_join(previous, touched, ["ticker", "year"]) if previous is not None else None
-    table = recomputed if kept is None else kept.unionByName(recomputed)
-    table.write.mode("overwrite").parquet(f"{state}/stats/version={batch_id}")
+    recomputed = ticker_year_aggregates(prepare_quotes(affected.drop("batch", "year"),
+                                                       parse_listing_lines(listing_lines)))
+    replace_ticker_years(spark, f"{state}/stats", recomputed)
 
 
 def incremental_ticker_year_stats(spark: SparkSession, landing: str, listing_lines: DataFrame, state: str,
@@ -121,7 +140,4 @@ def incremental_ticker_year_stats(spark: SparkSession, landing: str, listing_lin
     query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    current = read_version(spark, f"{state}/stats", TICKER_YEAR_STATS)
-    if current is None:
-        return spark.createDataFrame([], TICKER_YEAR_STATS)
-    return current.orderBy("ticker", "year")
+    return read_table(spark, f"{state}/stats", TICKER_YEAR_STATS).orderBy("ticker", "year")

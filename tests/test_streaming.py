@@ -76,12 +76,15 @@ def test_stream_and_incremental_stats_equal_batch(spark, scratch):
 
 def test_merge_is_order_and_grouping_free(spark, scratch):
     lines = line_table(spark, FILES)
-    once = incremental.merge_price_files(spark, lines, f"{scratch}/t1")
-    incremental.merge_price_files(spark, lines.where(F.col("path") != "prices/c.csv"), f"{scratch}/t2")
-    twice = incremental.merge_price_files(spark, lines.where(F.col("path") == "prices/c.csv"), f"{scratch}/t2")
-    again = incremental.merge_price_files(spark, lines.where(F.col("path") == "prices/c.csv"), f"{scratch}/t2")
     expected = ingestion.upsert_daily_prices(parse_price_lines(lines))
     cols = expected.columns
-    assert rows(once, cols) == rows(twice, cols) == rows(again, cols) == rows(expected, cols)
+    once = rows(incremental.merge_price_files(spark, lines, f"{scratch}/t1"), cols)
+    incremental.merge_price_files(spark, lines.where(F.col("path") != "prices/c.csv"), f"{scratch}/t2")
+    twice = rows(incremental.merge_price_files(spark, lines.where(F.col("path") == "prices/c.csv"), f"{scratch}/t2"),
+                 cols)
+    # merging the same files again leaves the table as it was
+    again = rows(incremental.merge_price_files(spark, lines.where(F.col("path") == "prices/c.csv"), f"{scratch}/t2"),
+                 cols)
+    assert once == twice == again == rows(expected, cols)
     revised = [r for r in expected.collect() if r.ticker == "AAA" and r.date == datetime.date(2017, 6, 1)][0]
     assert revised.close == 3.5
