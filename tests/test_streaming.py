@@ -88,3 +88,23 @@ def test_merge_is_order_and_grouping_free(spark, scratch):
     assert once == twice == again == rows(expected, cols)
     revised = [r for r in expected.collect() if r.ticker == "AAA" and r.date == datetime.date(2017, 6, 1)][0]
     assert revised.close == 3.5
+
+
+def test_watermark_drops_late_days(spark, scratch):
+    # made-up files: January days, then March days that move the watermark, then a late January re-send
+    header = "ticker,open,close,adj_close,low,high,volume,date"
+    files = [
+        ("p/1.csv", T0, [header, "AAA,1,1,1,1,1,10,2017-01-03", "AAA,1,1,1,1,1,20,2017-01-04"]),
+        ("p/2.csv", T0 + datetime.timedelta(days=1), [header, "AAA,1,1,1,1,1,30,2017-03-01",
+                                                      "BBB,1,1,1,1,1,40,2017-03-02"]),
+        ("p/3.csv", T0 + datetime.timedelta(days=2), [header, "AAA,1,1,1,1,1,500,2017-01-04"]),
+    ]
+    def run():
+        return price_files.stream_daily_volume_watermarked(spark, f"{scratch}/landing", listing_lines(spark),
+                                                           f"{scratch}/daily", f"{scratch}/ck",
+                                                           lateness="30 days", files_per_trigger=1)
+    land(f"{scratch}/landing", files[:2])
+    run()
+    land(f"{scratch}/landing", files[2:])
+    got = {(r.sector, r.date): r.total_volume for r in run().collect()}
+    assert got == {("Tech", datetime.date(2017, 1, 3)): 10.0, ("Tech", datetime.date(2017, 1, 4)): 20.0}
