@@ -64,20 +64,18 @@ def upsert_daily_prices(parsed: DataFrame) -> DataFrame:
 
 
 def merge_daily_prices(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge parsed rows into a current-prices table (``CURRENT_COLUMNS``); the later arrival wins.
+    """Merge parsed rows into stored current rows; the later arrival wins.
 
-    Stored rows lack ``path`` and ``line_no``; they keep their ``received_at`` and
-    lose a tie against a new row of the same instant only when the new row comes
-    from a later file position, which is the order :func:`upsert_daily_prices` uses.
-    Merging the same batch again leaves the table unchanged.
+    Both sides carry ``path`` and ``line_no`` next to ``received_at``, so the
+    arrival order is the same as in :func:`upsert_daily_prices` whichever batch a
+    row came in. Merging the same batch again leaves the result unchanged.
+    Returns ``CURRENT_COLUMNS`` plus ``path`` and ``line_no``.
     """
-    incoming = keyed_prices(batch).select("ticker", "date", *ARRIVAL, *PRICE_VALUES)
+    cols = ["ticker", "date", *ARRIVAL, *PRICE_VALUES]
+    incoming = keyed_prices(batch).select(*cols)
     if current is not None:
-        stored = current.select("ticker", "date", "received_at", F.lit("").alias("path"),
-                                F.lit(-1).cast("long").alias("line_no"), *PRICE_VALUES)
-        stored = stored.select(*incoming.columns)
-        incoming = stored.unionByName(incoming)
-    return dedupe_by_key(incoming, ["ticker", "date"], ARRIVAL).select(*CURRENT_COLUMNS)
+        incoming = current.select(*cols).unionByName(incoming)
+    return dedupe_by_key(incoming, ["ticker", "date"], ARRIVAL).select(*CURRENT_COLUMNS, "path", "line_no")
 
 
 def redelivered_price_rows(parsed: DataFrame) -> DataFrame:

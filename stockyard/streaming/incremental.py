@@ -26,7 +26,8 @@ from stockyard.streaming.sources import read_landed_lines
 CURRENT_PRICES = T.StructType([
     T.StructField("ticker", T.StringType()), T.StructField("date", T.DateType()),
     *[T.StructField(c, T.DoubleType()) for c in ["open", "close", "adj_close", "low", "high", "volume"]],
-    T.StructField("received_at", T.TimestampType()), T.StructField("year", T.IntegerType()),
+    T.StructField("received_at", T.TimestampType()), T.StructField("path", T.StringType()),
+    T.StructField("line_no", T.LongType()), T.StructField("year", T.IntegerType()),
 ])
 
 PARSED_HISTORY = T.StructType([

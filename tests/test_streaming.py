@@ -108,3 +108,14 @@ def test_watermark_drops_late_days(spark, scratch):
     land(f"{scratch}/landing", files[2:])
     got = {(r.sector, r.date): r.total_volume for r in run().collect()}
     assert got == {("Tech", datetime.date(2017, 1, 3)): 10.0, ("Tech", datetime.date(2017, 1, 4)): 20.0}
+
+
+def test_merge_ties_follow_file_order_across_batches(spark, scratch):
+    # made-up files landing at the same instant: the later path wins whichever batch brings it
+    header = "ticker,open,close,adj_close,low,high,volume,date"
+    files = [("p/b.csv", T0, [header, "AAA,1,2,2,1,2,10,2017-01-03"]),
+             ("p/a.csv", T0, [header, "AAA,1,9,9,1,9,10,2017-01-03"])]
+    lines = line_table(spark, files)
+    incremental.merge_price_files(spark, lines.where(F.col("path") == "p/b.csv"), f"{scratch}/t")
+    got = incremental.merge_price_files(spark, lines.where(F.col("path") == "p/a.csv"), f"{scratch}/t").collect()
+    assert [r.close for r in got] == [2.0]
