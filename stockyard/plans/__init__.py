@@ -11,11 +11,11 @@ from pathlib import Path
 _SQL = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def query_sql(name: str) -> str:
     """The SQL text stating what query ``name`` returns."""
     return (_SQL / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
-    """Queries that have reference SQL."""
+def query_sql_names() -> list[str]:
+    """Queries whose result is stated by SQL."""
     return sorted(p.stem for p in _SQL.glob("*.sql"))

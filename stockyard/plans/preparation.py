@@ -70,6 +70,19 @@ def duplicate_listings(prices: DataFrame, listings: DataFrame) -> DataFrame:
                     F.coalesce(F.col("has_prices"), F.lit(False)).alias("has_prices")))
 
 
+def duplicate_price_dates(prices: DataFrame) -> DataFrame:
+    """Ticker-days with two or more price rows: row count, distinct closes, lowest and highest close.
+
+    NaN closes count as missing. One partial-aggregated pass keyed by ticker and day.
+    """
+    keyed = prices.where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
+    close = nan_to_null("close")
+    return (keyed.groupBy("ticker", "date")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(close).alias("distinct_closes"),
+                 F.min(close).alias("min_close"), F.max(close).alias("max_close"))
+            .where(F.col("rows") >= 2))
+
+
 def clean_labels(listings: DataFrame) -> DataFrame:
     """Null labels become ``N/A``; every comma in a name becomes one space."""
     filled = fill_missing(listings, LABELS, MISSING)

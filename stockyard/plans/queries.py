@@ -67,13 +67,7 @@ def clean_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_price_dates(spark: SparkSession, folder: str) -> DataFrame:
-    from stockyard.functions.numeric import nan_to_null
-    prices = read_prices(spark, folder).where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
-    close = nan_to_null("close")
-    return (prices.groupBy("ticker", "date")
-            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(close).alias("distinct_closes"),
-                 F.min(close).alias("min_close"), F.max(close).alias("max_close"))
-            .where(F.col("rows") >= 2))
+    return preparation.duplicate_price_dates(read_prices(spark, folder))
 
 
 def prepare_quotes(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ def quotes(spark, small_folder):
 def test_reports_scan_prices_once_without_python(quotes, report):
     plan = plan_text(report(quotes))
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert plan.count("stock_prices.parquet") == 2  # the fact scan and the key set for the listing filter
+    assert plan.count("stock_prices.parquet") == 1  # the listing side comes from its checkpoint
 
 
 def test_ticker_year_stats_partial_aggregation_and_pruned_scan(quotes):

@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as that SQL run by DuckDB on the same tables."""
+"""Each query with stated SQL returns the same rows as that SQL run by DuckDB on the same tables."""
 
 import datetime
 import decimal
@@ -8,10 +8,10 @@ from collections import Counter
 import duckdb
 import pytest
 
-from stockyard.plans import queries, reference_sql, reference_sql_names
+from stockyard.plans import queries, query_sql, query_sql_names
 
 TABLES = ["stock_prices", "stock_listings", "price_lines", "listing_lines"]
-LIBRARY_QUERIES = [n for n in reference_sql_names() if hasattr(queries, n)]
+LIBRARY_QUERIES = [n for n in query_sql_names() if hasattr(queries, n)]
 
 
 def norm(v):
@@ -38,10 +38,10 @@ def duck(small_folder):
 
 
 @pytest.mark.parametrize("name", LIBRARY_QUERIES)
-def test_query_matches_reference_sql(spark, duck, small_folder, name):
+def test_query_matches_its_sql(spark, duck, small_folder, name):
     df = getattr(queries, name)(spark, small_folder)
     got = [tuple(norm(v) for v in r) for r in df.collect()]
-    rel = duck.sql(reference_sql(name))
+    rel = duck.sql(query_sql(name))
     expected = [tuple(norm(v) for v in r) for r in rel.fetchall()]
     assert df.columns == rel.columns
     assert Counter(got) == Counter(expected)
