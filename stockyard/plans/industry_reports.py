@@ -29,7 +29,14 @@ from stockyard.operators.aggregates import (
     leader_struct,
     leader_value,
 )
-from stockyard.operators.ranking import number_rows, sort_by_group_metric, sort_by_metric, top_k, top_per_group
+from stockyard.operators.ranking import (
+    MAX_WINDOW_GROUP_ROWS,
+    number_rows,
+    sort_by_group_metric,
+    sort_by_metric,
+    top_k,
+    top_per_group,
+)
 from stockyard.plans.preparation import clean_measures
 from stockyard.schemas import GROUP
 
@@ -171,14 +178,15 @@ def industry_report_comparison(quotes: DataFrame) -> DataFrame:
     return joined.withColumn("difference", F.col("period_change") - F.col("all_days_change"))
 
 
-def daily_gain_rank(quotes: DataFrame) -> DataFrame:
+def daily_gain_rank(quotes: DataFrame, max_group_rows: int = MAX_WINDOW_GROUP_ROWS) -> DataFrame:
     """Every daily row numbered inside its group by change (largest first, nulls last), ticker, date.
 
-    Uses skew-safe numbering: a large industry is split across partitions by range.
+    Uses skew-safe numbering: an industry-year above ``max_group_rows`` rows is
+    split across partitions by range.
     """
     daily = daily_price_change(quotes).select(*GROUP, "ticker", "date", "percent_change")
     order = [F.col("percent_change").desc_nulls_last(), F.col("ticker").asc(), F.col("date").asc()]
-    ranked = number_rows(daily, GROUP, order, name="gain_rank")
+    ranked = number_rows(daily, GROUP, order, name="gain_rank", max_group_rows=max_group_rows)
     return ranked.select(*GROUP, "gain_rank", "ticker", "date", "percent_change")
 
 
