@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-import pandas as pd
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,46 +20,54 @@ from stockyard.functions.numeric import nan_to_null
 
 
 def _same(a, b) -> bool:
+    """Key tuples equal, with null (None or NaN) equal to null."""
     if len(a) != len(b):
         return False
     for x, y in zip(a, b):
-        if x is None or (isinstance(x, float) and x != x):
-            if not (y is None or (isinstance(y, float) and y != y)):
-                return False
-        elif x != y:
+        x_null = x is None or (isinstance(x, float) and x != x)
+        y_null = y is None or (isinstance(y, float) and y != y)
+        if x_null != y_null or (not x_null and x != y):
             return False
     return True
 
 
 def _run_numbering(keys: list[str]):
-    """Per-partition function for ``mapInPandas``: position of each row within its run of equal keys."""
+    """Per-partition function for ``mapInPandas``: position of each row within its run of equal keys.
+
+    The partition arrives sorted by the keys, so a run starts wherever a key
+    differs from the previous row's (null equal to null). A run may continue
+    from the previous Arrow batch; ``_first_run`` marks the rows of the
+    partition's first run, whose numbers still need the group's earlier rows.
+    """
 
     def number(batches):
-        last_key = None
-        count = 0
-        first_run_open = True
-        first_key = None
+        last_key, count = None, 0
+        first_key, first_run_open = None, True
         for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(_local=pd.Series([], dtype="int64"), _first_run=pd.Series([], dtype="bool"))
+            n = len(pdf)
+            if n == 0:
+                yield pdf.assign(_local=np.zeros(0, dtype="int64"), _first_run=np.zeros(0, dtype=bool))
                 continue
-            key_frame = pdf[keys].astype(object).where(pdf[keys].notna(), None)
-            codes = key_frame.groupby(keys, dropna=False, sort=False).ngroup().to_numpy()
-            local = pd.Series(codes).groupby(codes).cumcount().to_numpy() + 1
-            first_row_key = tuple(key_frame.iloc[0])
-            if last_key is not None and _same(first_row_key, last_key):
-                local[codes == codes[0]] += count
+            starts = np.zeros(n, dtype=bool)
+            starts[0] = True
+            for k in keys:
+                col, prev = pdf[k], pdf[k].shift()
+                starts |= ((col != prev) & ~(col.isna() & prev.isna())).to_numpy()
+            starts[0] = True
+            run = np.cumsum(starts) - 1
+            local = np.arange(n) - np.flatnonzero(starts)[run] + 1
+            head = tuple(pdf[keys].iloc[0])
+            if last_key is not None and _same(head, last_key):
+                local[run == 0] += count
             if first_key is None:
-                first_key = first_row_key
-            first_run = pd.Series(False, index=range(len(pdf)))
+                first_key = head
+            first_run = np.zeros(n, dtype=bool)
             if first_run_open:
-                in_first = codes == codes[0] if _same(first_row_key, first_key) else codes < 0
-                first_run = pd.Series(in_first)
-                if not in_first.all():
-                    first_run_open = False
-            last_key = tuple(key_frame.iloc[-1])
-            count = int(local[-1])
-            yield pdf.assign(_local=local.astype("int64"), _first_run=first_run.to_numpy())
+                if _same(head, first_key):
+                    first_run = run == 0
+                first_run_open = bool(first_run.all())
+            last_key, count = tuple(pdf[keys].iloc[-1]), int(local[-1])
+            yield pdf.assign(_local=local.astype("int64"), _first_run=first_run)
 
     return number
 

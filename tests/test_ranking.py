@@ -35,3 +35,21 @@ def test_number_rows_picks_either_path(spark):
     small = number_rows(df, ["g"], order, name="rn")
     split = number_rows(df, ["g"], order, name="rn", num_partitions=4, max_group_rows=10)
     assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in split.collect())
+
+
+def test_number_rows_across_arrow_batches(spark):
+    # tiny Arrow batches make runs continue from one batch to the next inside a partition
+    df = spark.range(3000).select(
+        F.when(F.col("id") < 2000, F.lit("hot")).when(F.col("id") % 10 == 0, F.lit(None))
+        .otherwise((F.col("id") % 7).cast("string")).alias("g"),
+        (F.col("id") % 17).alias("metric"), F.col("id"))
+    order = [F.col("metric").asc(), F.col("id").desc()]
+    expected = sorted((r.g or "", r.id, r.rn) for r in
+                      df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect())
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = sorted((r.g or "", r.id, r.rn) for r in
+                     number_rows_by_range(df, ["g"], order, name="rn", num_partitions=5).collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == expected
