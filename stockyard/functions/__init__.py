@@ -3,7 +3,7 @@
 from stockyard.functions.numeric import (
     nan_to_null,
     percent_change,
-    round_half_up,
+    round_to,
     to_number,
 )
 from stockyard.functions.text import (
@@ -18,6 +18,6 @@ from stockyard.functions.text import (
 
 __all__ = [
     "format_row", "nan_to_null", "parse_date", "percent_change",
-    "plain_decimal", "replace_text", "round_half_up", "split_fields", "strip_chars",
+    "plain_decimal", "replace_text", "round_to", "split_fields", "strip_chars",
     "to_number", "year_of",
 ]

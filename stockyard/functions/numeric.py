@@ -36,7 +36,7 @@ def percent_change(start: ColumnOrName, end: ColumnOrName, on_zero: str = "null"
     raise ValueError(f"on_zero must be 'null', 'zero' or 'error', not {on_zero!r}")
 
 
-def round_half_up(c: ColumnOrName, digits: int = 2) -> Column:
+def round_to(c: ColumnOrName, digits: int = 2) -> Column:
     """Round half away from zero on the shortest decimal form of the double.
 
     Spark's ``round`` on a double rounds ``BigDecimal.valueOf(x)``, the shortest

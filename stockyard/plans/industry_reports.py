@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.numeric import percent_change, round_half_up
+from stockyard.functions.numeric import percent_change, round_to
 from stockyard.functions.text import year_of
 from stockyard.operators.aggregates import (
     earliest,
@@ -77,9 +77,9 @@ def industry_year_report(quotes: DataFrame) -> DataFrame:
     g = _leaders(_members(quotes), "total_volume")
     return g.select(
         *GROUP,
-        round_half_up(percent_change("sum_open", "sum_close")).alias("industry_percent_change"),
+        round_to(percent_change("sum_open", "sum_close")).alias("industry_percent_change"),
         leader_label("_gain").alias("ticker_max_change"),
-        round_half_up(leader_value("_gain")).alias("max_percent_change"),
+        round_to(leader_value("_gain")).alias("max_percent_change"),
         leader_label("_volume").alias("ticker_max_volume"),
         leader_value("_volume").alias("max_volume"),
     )
@@ -107,7 +107,7 @@ def industry_year_peaks_unsorted(quotes: DataFrame) -> DataFrame:
         *GROUP,
         percent_change("sum_open", "sum_close").alias("industry_percent_change"),
         leader_label("_gain").alias("ticker_max_change"),
-        round_half_up(leader_value("_gain")).alias("max_percent_change"),
+        round_to(leader_value("_gain")).alias("max_percent_change"),
         leader_label("_volume").alias("ticker_max_volume"),
         leader_value("_volume").alias("max_volume"),
     )
@@ -153,9 +153,9 @@ def industry_year_returns(quotes: DataFrame) -> DataFrame:
     g = _period_groups(quotes)
     out = g.select(
         *GROUP,
-        round_half_up(percent_change("sum_open", "sum_close")).alias("industry_percent_change"),
+        round_to(percent_change("sum_open", "sum_close")).alias("industry_percent_change"),
         leader_label("_gain").alias("ticker_max_change"),
-        round_half_up(leader_value("_gain")).alias("max_percent_change"),
+        round_to(leader_value("_gain")).alias("max_percent_change"),
         leader_label("_volume").alias("ticker_max_volume"),
         leader_value("_volume").alias("max_volume"),
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.functions.numeric import percent_change, round_half_up
+from stockyard.functions.numeric import percent_change, round_to
 from stockyard.functions.text import format_row, plain_decimal, year_of
 from stockyard.operators.aggregates import earliest, first_day, last_day, latest, nest_history
 from stockyard.operators.transforms import flatten_history
@@ -33,9 +33,9 @@ def ticker_year_aggregates(quotes: DataFrame, on_zero: str = "null") -> DataFram
     )
     return stats.select(
         "ticker", "name", "year",
-        round_half_up(percent_change("first_close", "last_close", on_zero)).alias("percent_change"),
+        round_to(percent_change("first_close", "last_close", on_zero)).alias("percent_change"),
         "min_price", "max_price",
-        round_half_up("avg_volume").alias("avg_volume"),
+        round_to("avg_volume").alias("avg_volume"),
     )
 
 

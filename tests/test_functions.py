@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockyard.functions.numeric import percent_change, round_half_up
+from stockyard.functions.numeric import percent_change, round_to
 from stockyard.functions.text import parse_date, plain_decimal
 
 @settings(max_examples=30, deadline=None)
@@ -39,9 +39,9 @@ def test_plain_decimal(spark):
         assert "E" not in text and float(text) == v
 
 
-def test_round_half_up_on_shortest_decimal(spark):
+def test_round_to_on_shortest_decimal(spark):
     df = spark.createDataFrame([(1.005,), (2.675,), (-0.125,), (0.125,), (None,)], "x double")
-    assert [r[0] for r in df.select(round_half_up("x")).collect()] == [1.01, 2.68, -0.13, 0.13, None]
+    assert [r[0] for r in df.select(round_to("x")).collect()] == [1.01, 2.68, -0.13, 0.13, None]
 
 
 def test_percent_change_order_and_zero(spark):

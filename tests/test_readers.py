@@ -10,7 +10,7 @@ from stockyard.operators.aggregates import arg_max, group_label, group_totals, m
 from stockyard.operators.joins import join_leaders
 from stockyard.operators.ranking import rank_members, rank_rows
 from stockyard.operators.transforms import drop_header_rows
-from stockyard.functions.numeric import percent_change, round_half_up
+from stockyard.functions.numeric import percent_change, round_to
 from stockyard.plans import industry_reports
 from stockyard.sources.files import scan_csv_inferred, scan_delimited
 
@@ -59,10 +59,10 @@ def test_leader_join_equals_industry_report(spark, small_folder):
     daily = industry_reports.daily_price_change(quotes).where(F.col("percent_change").isNotNull())
     g = ["sector", "industry", "year"]
     totals = group_totals(quotes.where(F.col("date").isNotNull()).withColumn("year", F.year("date").cast("int")), g) \
-        .select(*g, round_half_up(percent_change("sum_open", "sum_close")).alias("industry_percent_change"))
+        .select(*g, round_to(percent_change("sum_open", "sum_close")).alias("industry_percent_change"))
     gainers = rank_rows(daily, g, "percent_change", ["ticker", "date"]) \
         .select(*g, F.col("ticker").alias("ticker_max_change"),
-                round_half_up("percent_change").alias("max_percent_change"), "rank")
+                round_to("percent_change").alias("max_percent_change"), "rank")
     traded = rank_members(quotes.where(F.col("date").isNotNull()).withColumn("year", F.year("date").cast("int")),
                           g, "ticker", "volume") \
         .select(*g, F.col("ticker").alias("ticker_max_volume"), F.col("total_volume").alias("max_volume"), "rank")
