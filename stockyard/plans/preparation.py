@@ -19,6 +19,7 @@ from stockyard.operators.joins import (
     anti_join,
     duplicate_keys,
     lookup_join,
+    measure_lookup,
     semi_join,
 )
 from stockyard.operators.ranking import preview
@@ -98,6 +99,26 @@ def clean_listings(prices: DataFrame, listings: DataFrame) -> DataFrame:
     return cleaned
 
 
+def priced_listings(prices: DataFrame, listings: DataFrame) -> DataFrame:
+    """The clean listing of every priced ticker, checkpointed; fails if a priced ticker repeats.
+
+    One row per listed ticker, so it is far smaller than the prices; the
+    checkpoint keeps later joins from scanning the prices again for it.
+    """
+    checkpoint_root(prices.sparkSession)
+    listed = clean_labels(listings_with_prices(prices, listings)).checkpoint()
+    measured = measure_lookup(listed, "ticker")
+    if measured["max_per_key"] > 1:
+        repeated = [tuple(r) for r in duplicate_keys(listed, ["ticker"]).limit(5).collect()]
+        raise DuplicateKeyError(f"priced tickers listed more than once: {repeated}")
+    return listed
+
+
+def attach_labels(rows: DataFrame, listed: DataFrame, labels: list[str]) -> DataFrame:
+    """Join listing labels onto rows keyed by ticker; rows of unlisted tickers drop out."""
+    return lookup_join(rows, listed.select("ticker", *labels), "ticker", validate=False)
+
+
 def prepare_quotes(prices: DataFrame, listings: DataFrame, extra: list[str] | tuple = ()) -> DataFrame:
     """The quotes table: price rows joined to their clean listing; ``adj_close`` dropped.
 
@@ -107,10 +128,9 @@ def prepare_quotes(prices: DataFrame, listings: DataFrame, extra: list[str] | tu
     measured in one small action to size the broadcast, so the prices are read
     once for their ticker set and once for the join.
     """
-    checkpoint_root(prices.sparkSession)
-    listed = clean_labels(listings_with_prices(prices, listings)).checkpoint()
+    listed = priced_listings(prices, listings)
     facts = drop_columns(prices, ["adj_close"])
-    joined = lookup_join(facts, listed, "ticker", validate=True)
+    joined = attach_labels(facts, listed, LABELS)
     return joined.select(*QUOTE_COLUMNS, *extra)
 
 

@@ -31,6 +31,12 @@ def _quotes(spark: SparkSession, folder: str) -> DataFrame:
     return preparation.prepare_quotes(*_inputs(spark, folder))
 
 
+def _priced(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Prices and the validated listing of every priced ticker, for reports that aggregate first."""
+    prices, listings = _inputs(spark, folder)
+    return prices, preparation.priced_listings(prices, listings)
+
+
 def _lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_price_lines(spark, folder), read_listing_lines(spark, folder)
 
@@ -87,7 +93,7 @@ def export_quotes_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticker_year_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return ticker_reports.ticker_year_stats(_quotes(spark, folder))
+    return ticker_reports.ticker_year_stats_from_tables(*_inputs(spark, folder))
 
 
 def ticker_year_endpoints(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,11 +101,13 @@ def ticker_year_endpoints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticker_yearly_history(spark: SparkSession, folder: str) -> DataFrame:
-    return ticker_reports.ticker_yearly_history(ticker_reports.ticker_year_aggregates(_quotes(spark, folder)))
+    return ticker_reports.ticker_yearly_history(ticker_reports.ticker_year_aggregates_from_tables(
+        *_inputs(spark, folder)))
 
 
 def ticker_year_stats_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return ticker_reports.ticker_year_stats_lines(ticker_reports.ticker_year_aggregates(_quotes(spark, folder)))
+    return ticker_reports.ticker_year_stats_lines(ticker_reports.ticker_year_aggregates_from_tables(
+        *_inputs(spark, folder)))
 
 
 def ticker_year_stats_peek(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,23 +115,28 @@ def ticker_year_stats_peek(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def industry_year_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return industry_reports.industry_year_stats(_quotes(spark, folder))
+    prices, listed = _priced(spark, folder)
+    return industry_reports.industry_year_stats(prices, listed)
 
 
 def industry_year_top10(spark: SparkSession, folder: str) -> DataFrame:
-    return industry_reports.industry_year_top10(_quotes(spark, folder))
+    prices, listed = _priced(spark, folder)
+    return industry_reports.industry_year_top10(prices, listed=listed)
 
 
 def industry_year_peaks(spark: SparkSession, folder: str) -> DataFrame:
-    return industry_reports.industry_year_peaks(_quotes(spark, folder))
+    prices, listed = _priced(spark, folder)
+    return industry_reports.industry_year_peaks(prices, listed)
 
 
 def industry_year_returns(spark: SparkSession, folder: str) -> DataFrame:
-    return industry_reports.industry_year_returns(_quotes(spark, folder))
+    prices, listed = _priced(spark, folder)
+    return industry_reports.industry_year_returns(prices, listed)
 
 
 def industry_year_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return industry_reports.industry_year_totals(_quotes(spark, folder))
+    prices, listed = _priced(spark, folder)
+    return industry_reports.industry_year_totals(prices, listed)
 
 
 def daily_price_change(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,19 +148,23 @@ def daily_gain_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticker_year_returns(spark: SparkSession, folder: str) -> DataFrame:
-    return industry_reports.ticker_year_returns(_quotes(spark, folder))
+    prices, listed = _priced(spark, folder)
+    return industry_reports.ticker_year_returns(prices, listed)
 
 
 def industry_volume_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return industry_reports.industry_volume_ranking(_quotes(spark, folder))
+    prices, listed = _priced(spark, folder)
+    return industry_reports.industry_volume_ranking(prices, listed)
 
 
 def industry_report_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    return industry_reports.industry_report_comparison(_quotes(spark, folder))
+    prices, listed = _priced(spark, folder)
+    return industry_reports.industry_report_comparison(prices, listed)
 
 
 def top_yearly_gainers(spark: SparkSession, folder: str) -> DataFrame:
-    return industry_reports.top_yearly_gainers(_quotes(spark, folder), k=1)
+    prices, listed = _priced(spark, folder)
+    return industry_reports.top_yearly_gainers(prices, k=1, listed=listed)
 
 
 def sample_quotes(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,11 +221,13 @@ def approx_most_traded_tickers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticker_return_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.ticker_return_clusters(ticker_reports.ticker_year_aggregates(_quotes(spark, folder)))
+    return modeling.ticker_return_clusters(ticker_reports.ticker_year_aggregates_from_tables(
+        *_inputs(spark, folder)))
 
 
 def next_year_direction_model(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.next_year_direction_model(ticker_reports.ticker_year_aggregates(_quotes(spark, folder)))
+    return modeling.next_year_direction_model(ticker_reports.ticker_year_aggregates_from_tables(
+        *_inputs(spark, folder)))
 
 
 def parse_price_lines(spark: SparkSession, folder: str) -> DataFrame:

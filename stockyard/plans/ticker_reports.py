@@ -14,23 +14,47 @@ from stockyard.functions.numeric import percent_change, round_to
 from stockyard.functions.text import format_row, plain_decimal, year_of
 from stockyard.operators.aggregates import earliest, first_day, last_day, latest, nest_history
 from stockyard.operators.transforms import flatten_history
-from stockyard.plans.preparation import clean_measures
+from stockyard.plans.preparation import attach_labels, clean_measures, priced_listings
 from stockyard.schemas import QUOTES
 from stockyard.sources.catalog import create_table, define_view, load_table
 
 STATS_COLUMNS = ["ticker", "name", "year", "percent_change", "min_price", "max_price", "avg_volume"]
 
 
-def ticker_year_aggregates(quotes: DataFrame, on_zero: str = "null") -> DataFrame:
-    """Unsorted ticker-year statistics; rows with a null date are ignored, NaN counts as null."""
-    q = clean_measures(quotes.where(F.col("date").isNotNull()))
-    stats = q.groupBy("ticker", "name", year_of("date").alias("year")).agg(
+def _ticker_year_measures(rows: DataFrame, labels: list[str]) -> DataFrame:
+    q = clean_measures(rows.where(F.col("date").isNotNull()))
+    return q.groupBy("ticker", *labels, year_of("date").alias("year")).agg(
         earliest("close", "date").alias("first_close"),
         latest("close", "date").alias("last_close"),
         F.min("low").alias("min_price"),
         F.max("high").alias("max_price"),
         F.avg("volume").alias("avg_volume"),
     )
+
+
+def ticker_year_aggregates(quotes: DataFrame, on_zero: str = "null") -> DataFrame:
+    """Unsorted ticker-year statistics; rows with a null date are ignored, NaN counts as null."""
+    return _finish_stats(_ticker_year_measures(quotes, ["name"]), on_zero)
+
+
+def ticker_year_aggregates_from_tables(prices: DataFrame, listings: DataFrame, on_zero: str = "null") -> DataFrame:
+    """:func:`ticker_year_aggregates` of the prepared quotes, aggregating prices before the join.
+
+    Every priced ticker has exactly one listing, so statistics per ticker and year
+    can be computed from the prices alone and the name joined onto one row per
+    ticker-year instead of onto every daily row.
+    """
+    measures = _ticker_year_measures(prices.where(F.col("ticker").isNotNull()), [])
+    named = attach_labels(measures, priced_listings(prices, listings), ["name"])
+    return _finish_stats(named, on_zero)
+
+
+def ticker_year_stats_from_tables(prices: DataFrame, listings: DataFrame, on_zero: str = "null") -> DataFrame:
+    """:func:`ticker_year_stats` straight from prices and listings (aggregation before the join)."""
+    return ticker_year_aggregates_from_tables(prices, listings, on_zero).orderBy("ticker", "year")
+
+
+def _finish_stats(stats: DataFrame, on_zero: str) -> DataFrame:
     return stats.select(
         "ticker", "name", "year",
         round_to(percent_change("first_close", "last_close", on_zero)).alias("percent_change"),

@@ -5,7 +5,7 @@ from collections import Counter
 import duckdb
 
 from stockyard.plans import industry_reports, query_sql, queries, ticker_reports
-from stockyard.plans.preparation import prepare_quotes
+from stockyard.plans.preparation import prepare_quotes, priced_listings
 from stockyard.sources.tables import read_listings, read_prices
 
 
@@ -42,3 +42,17 @@ def test_peek_recreates_and_loads_table(spark, small_folder, scratch):
     full = {tuple(r) for r in ticker_reports.ticker_year_aggregates(quotes).collect()}
     assert {tuple(r) for r in again.collect()} <= full
     assert spark.sql("SELECT count(*) FROM ticker_year_stats").first()[0] == len(full)
+
+
+def test_aggregating_before_the_join_changes_nothing(spark, small_folder):
+    from tests_support import core_inputs
+    for prices, listings in (core_inputs(spark), (read_prices(spark, small_folder), read_listings(spark, small_folder))):
+        quotes = prepare_quotes(prices, listings)
+        listed = priced_listings(prices, listings)
+        assert rows(ticker_reports.ticker_year_stats(quotes)) == \
+            rows(ticker_reports.ticker_year_stats_from_tables(prices, listings))
+        for report in (industry_reports.industry_year_stats, industry_reports.industry_year_peaks,
+                       industry_reports.industry_year_returns, industry_reports.industry_year_totals,
+                       industry_reports.ticker_year_returns, industry_reports.industry_volume_ranking,
+                       industry_reports.industry_report_comparison, industry_reports.top_yearly_gainers):
+            assert rows(report(quotes)) == rows(report(prices, listed=listed))
