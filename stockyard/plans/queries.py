@@ -97,7 +97,8 @@ def ticker_year_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticker_year_endpoints(spark: SparkSession, folder: str) -> DataFrame:
-    return ticker_reports.ticker_year_endpoints(_quotes(spark, folder))
+    prices, listed = _priced(spark, folder)
+    return ticker_reports.ticker_year_endpoints(prices, listed)
 
 
 def ticker_yearly_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,11 +206,13 @@ def augmented_industry_year_stats(spark: SparkSession, folder: str) -> DataFrame
 
 
 def approx_distinct_tickers(spark: SparkSession, folder: str) -> DataFrame:
-    return approximate.approx_distinct_tickers(_quotes(spark, folder))
+    prices, listed = _priced(spark, folder)
+    return approximate.approx_distinct_tickers(prices, listed=listed)
 
 
 def approx_volume_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return approximate.approx_volume_quantiles(_quotes(spark, folder))
+    prices, listed = _priced(spark, folder)
+    return approximate.approx_volume_quantiles(prices, listed=listed)
 
 
 def approx_daily_change_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,7 +220,8 @@ def approx_daily_change_quantiles(spark: SparkSession, folder: str) -> DataFrame
 
 
 def approx_most_traded_tickers(spark: SparkSession, folder: str) -> DataFrame:
-    return approximate.approx_most_traded_tickers(_quotes(spark, folder))
+    prices, listed = _priced(spark, folder)
+    return approximate.approx_most_traded_tickers(prices, listed=listed)
 
 
 def ticker_return_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,15 +74,21 @@ def ticker_year_stats(quotes: DataFrame, on_zero: str = "null") -> DataFrame:
     return ticker_year_aggregates(quotes, on_zero).orderBy("ticker", "year")
 
 
-def ticker_year_endpoints(quotes: DataFrame) -> DataFrame:
-    """Per ticker and year: the first and last non-null close by date and their dates."""
-    q = clean_measures(quotes.where(F.col("date").isNotNull()))
-    return q.groupBy("ticker", year_of("date").alias("year")).agg(
+def ticker_year_endpoints(quotes: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+    """Per ticker and year: the first and last non-null close by date and their dates.
+
+    With ``listed``, ``quotes`` may be plain prices; listed tickers are kept after aggregating.
+    """
+    q = clean_measures(quotes.where(F.col("date").isNotNull() & F.col("ticker").isNotNull()))
+    out = q.groupBy("ticker", year_of("date").alias("year")).agg(
         first_day("close", "date").alias("first_date"),
         earliest("close", "date").alias("first_close"),
         last_day("close", "date").alias("last_date"),
         latest("close", "date").alias("last_close"),
     )
+    if listed is not None:
+        out = attach_labels(out, listed, [])
+    return out.select("ticker", "year", "first_date", "first_close", "last_date", "last_close")
 
 
 def ticker_yearly_history(stats: DataFrame) -> DataFrame:

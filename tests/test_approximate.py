@@ -67,3 +67,13 @@ def test_most_traded_tickers(spark, small_folder):
     assert all(totals[r.ticker] >= 0.99 * v and abs(r.total_volume - totals[r.ticker]) <= 0.01 * totals[r.ticker]
                for r in got)
     assert {t for t, x in totals.items() if x > 1.01 * v} <= {r.ticker for r in got}
+
+
+def test_aggregate_first_paths_agree(spark, small_folder):
+    from stockyard.plans.preparation import prepare_quotes, priced_listings
+    from stockyard.sources.tables import read_listings, read_prices
+    prices, listings = read_prices(spark, small_folder), read_listings(spark, small_folder)
+    quotes, listed = prepare_quotes(prices, listings), priced_listings(prices, listings)
+    for fn in (approximate.approx_distinct_tickers, approximate.approx_volume_quantiles,
+               approximate.approx_most_traded_tickers):
+        assert sorted(map(tuple, fn(quotes).collect())) == sorted(map(tuple, fn(prices, listed=listed).collect()))
