@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from stockyard.operators.aggregates import dedupe_by_key
 from stockyard.operators.joins import lookup_join
-from stockyard.plans.preparation import prepare_quotes
-from stockyard.plans.ticker_reports import ticker_year_stats
+from stockyard.plans.preparation import prepare_quotes, priced_listings
+from stockyard.plans.ticker_reports import ticker_year_stats_from_tables
 from stockyard.plans.industry_reports import industry_year_stats
 from stockyard.schemas import QUOTES
 from stockyard.session import checkpoint_root
@@ -112,19 +112,24 @@ def prepare_quotes_from_files(price_lines: DataFrame, listing_lines: DataFrame)
 
 
 def ticker_year_stats_from_files(price_lines: DataFrame, listing_lines: DataFrame) -> DataFrame:
-    """Ticker-year statistics over quotes prepared from landed files."""
-    return ticker_year_stats(prepare_quotes_from_files(price_lines, listing_lines))
+    """Ticker-year statistics over quotes prepared from landed files.
+
+    Parsed prices are aggregated per ticker and year before the listing names are
+    joined on, which gives the same rows as aggregating the prepared quotes.
+    """
+    return ticker_year_stats_from_tables(parse_price_lines(price_lines), parse_listing_lines(listing_lines))
 
 
 def industry_year_stats_from_files(price_lines: DataFrame, listing_lines: DataFrame) -> DataFrame:
-    """The industry-year report over quotes prepared from landed files."""
-    return industry_year_stats(prepare_quotes_from_files(price_lines, listing_lines))
+    """The industry-year report over quotes prepared from landed files (aggregating before the join)."""
+    prices = parse_price_lines(price_lines)
+    return industry_year_stats(prices, priced_listings(prices, parse_listing_lines(listing_lines)))
 
 
 def ticker_year_stats_latest(price_lines: DataFrame, listing_lines: DataFrame) -> DataFrame:
     """Ticker-year statistics over the current row of each ticker and day (latest delivery wins)."""
     current = upsert_daily_prices(parse_price_lines(price_lines))
-    return ticker_year_stats(prepare_quotes(current, parse_listing_lines(listing_lines)))
+    return ticker_year_stats_from_tables(current, parse_listing_lines(listing_lines))
 
 
 def quarantine(price_lines: DataFrame, listing_lines: DataFrame, path: str) -> None:
