@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from stockyard.llm import sampling, text_arrays
 
@@ -98,22 +99,29 @@ def train(labelled: DataFrame, size: int = 4000) -> QualityModel:
     return fit(counts, np.array([r.quality for r in sample]))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
-    """Quality of every whole text in ``docs`` (doc_id, text): doc_id, score and predicted.
+def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
+    """All columns of ``docs`` (with text), followed by ``score`` and ``predicted``.
 
     ``score`` is between 0 and 1, higher for better text; ``predicted`` is 1 from
     ``threshold`` on. Null and empty texts share the score of a text without any
-    characters; without labelled texts every score is 0.5. Each row gives one.
+    characters; without labelled texts every score is 0.5. Columns of ``docs`` that
+    bear the names of the new ones are left out. Each row gives one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    kept = docs.select([name for name in docs.columns if name not in ("score", "predicted")])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, rows in text_arrays.blocks(batch.column("text"), most_rows=512):
                 scores = np.clip(shared.value.scores(shape_counts(data, rows)).astype(np.float64), 0, 1)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(row, len(scores)), pa.array(scores),
-                     pa.array((scores >= threshold).astype(np.int32))], names=["doc_id", "score", "predicted"])
+                    [*batch.slice(row, len(scores)).columns, pa.array(scores), pa.array((scores >= threshold).astype(np.int32))],
+                    names=[*batch.schema.names, "score", "predicted"])
+
+    return kept.mapInArrow(predict, StructType([*kept.schema.fields, StructField("score", DoubleType()),
+                                                StructField("predicted", IntegerType())]))
 
-    return docs.select("doc_id", "text").mapInArrow(
-        predict, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double, predicted int")
+
+def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
+    """Quality of every whole text in ``docs`` (doc_id, text), by :func:`with_quality`: doc_id, score, predicted."""
+    return with_quality(docs.select("doc_id", "text"), model, threshold).drop("text")
