@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.llm.id_joins import filter_by_id
 from stockyard.llm.text_columns import ascii_lower, whole_text
 
 SALTS = 64
@@ -49,6 +50,5 @@ def deduplicate(docs: DataFrame, salts: int = SALTS) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
-    """The rows of ``docs`` whose text stays, with all their columns."""
-    kept = deduplicate(docs, salts).filter("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi").select(docs.columns)
+    """The rows of ``docs`` whose text stays, with all their columns; rows without a doc_id stay too."""
+    return filter_by_id(docs, deduplicate(docs, salts).filter("not kept"), "left_anti")

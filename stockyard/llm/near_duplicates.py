@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from stockyard.llm import text_arrays
 from stockyard.llm.components import components
+from stockyard.llm.id_joins import filter_by_id
 
 #: Cells of the table of n-gram frequencies. It only orders n-grams; results don't depend on it.
 CELLS = 1 << 19
@@ -30,8 +31,6 @@ BITMAP = 32
 MOST_MATCHES = 4
 #: Weight of checking one candidate against reading one posting.
 _CHECK_COST = 4.0
-#: Ids are broadcast up to this many; beyond it the join shuffles.
-BROADCAST_IDS = 1_000_000
 
 
 def ngrams(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -125,10 +124,8 @@ def _sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(row, len(grams)), pa.array(grams, pa.list_(pa.int64()))], names=["id", "grams"])
 
-    wanted = ids.select(F.col("id").alias("doc_id"))
-    if ids.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
-    return docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(
+    wanted = filter_by_id(docs.select("doc_id", "text"), ids.select(F.col("id").alias("doc_id")), "left_semi")
+    return wanted.mapInArrow(
         gather, f"id {docs.schema['doc_id'].dataType.simpleString()}, grams array<bigint>")
 
 
@@ -149,7 +146,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, p
         return nodes.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("bitmap").alias(f"bitmap_{name}"))
 
     likely = pairs.join(side("b"), "b").join(side("a"), "a").filter(_could_link(percent)).select("a", "b").checkpoint()
-    ids = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
+    ids = likely.select(F.explode(F.array("a", "b")).alias("id"))
     sets = _sets(docs, ids, words).checkpoint()
     both = likely.join(sets.select(F.col("id").alias("b"), F.col("grams").alias("grams_b")), "b").join(
         sets.select(F.col("id").alias("a"), F.col("grams").alias("grams_a")), "a")
@@ -217,5 +214,5 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` with one document of each near-duplicate group, the one with the smallest doc_id."""
-    dropped = near_duplicates(docs, words, percent).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = near_duplicates(docs, words, percent).filter("doc_id != component_id")
+    return filter_by_id(docs, dropped, "left_anti")
