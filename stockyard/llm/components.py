@@ -27,13 +27,12 @@ def components(links: DataFrame) -> DataFrame:
     """The smallest id reachable from every id in ``links`` (a, b): id and component.
 
     Ids that only link to themselves are left out. Each round at least shortens every
-    path, so few rounds suffice; each is checkpointed and only counts reach the driver.
+    path, so few rounds suffice, the last of which leaves every id linked to its smallest
+    alone. Each round is checkpointed.
     """
     links = links.filter("a != b").select("a", "b").distinct()
-    state = None
     while True:
         links = _small_star(_large_star(links)).checkpoint()
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        inner = links.join(links.select(F.col("b").alias("a")), "a", "left_semi")
+        if inner.isEmpty() and links.groupBy("a").count().filter("count > 1").isEmpty():
             return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        state = now

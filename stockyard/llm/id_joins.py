@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 BROADCAST_IDS = 1_000_000
 
 
-def filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """``docs`` with ("left_semi") or without ("left_anti") those whose doc_id is in ``ids`` (doc_id)."""
-    listed = ids.select("doc_id").distinct().checkpoint()
+def filter_by_id(docs: DataFrame, ids: DataFrame, how: str, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``docs`` with ("left_semi") or without ("left_anti") those whose ``keys`` are in ``ids``."""
+    listed = ids.select(*keys).distinct().checkpoint()
     if listed.count() <= BROADCAST_IDS:
         listed = F.broadcast(listed)
-    return docs.join(listed, "doc_id", how).select(docs.columns)
+    return docs.join(listed, list(keys), how).select(docs.columns)

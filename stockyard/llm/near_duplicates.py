@@ -146,6 +146,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, p
         return nodes.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("bitmap").alias(f"bitmap_{name}"))
 
     likely = pairs.join(side("b"), "b").join(side("a"), "a").filter(_could_link(percent)).select("a", "b").checkpoint()
+    if likely.isEmpty():
+        return likely
     ids = likely.select(F.explode(F.array("a", "b")).alias("id"))
     sets = _sets(docs, ids, words).checkpoint()
     both = likely.join(sets.select(F.col("id").alias("b"), F.col("grams").alias("grams_b")), "b").join(
@@ -155,18 +157,18 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, p
     return both.filter(common * 100 >= union * percent).select("a", "b").distinct()
 
 
-def _star_pairs(postings: DataFrame, hubs: DataFrame) -> DataFrame:
+def _star_pairs(postings: DataFrame) -> DataFrame:
     """Each n-gram's documents paired with the one that is its hub."""
-    return postings.join(hubs, "gram").select(F.col("hub.id").alias("a"), F.col("id").alias("b")).filter("a != b").distinct()
+    return postings.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).filter("a != b").distinct()
 
 
-def _cross_pairs(postings: DataFrame, hubs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+def _cross_pairs(postings: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Pairs in different components that share as many prefix n-grams as either demands.
 
     Of two such documents at least one is outside the component of the n-gram's hub,
     so only those outside are joined with all; a large component is never joined with itself.
     """
-    placed = postings.join(hubs, "gram").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = postings.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     hub_parts = found.select(F.col("id").alias("hub_id"), F.col("component").alias("hub_component"))
     placed = placed.withColumn("hub_id", F.col("hub.id")).join(hub_parts, "hub_id", "left").select(
         "gram", "id", "n", "matches", "component",
@@ -189,27 +191,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     documents link when their sets' intersection is at least ``percent`` % of the union.
     Returns doc_id, n_shingles (set size) and component_id, the smallest doc_id that
     links lead to. Null, empty and blank texts have no n-grams and link with nothing.
-    Rows that share a doc_id count as one document, linked through any of its texts;
-    rows without a doc_id have no component.
+    Rows that share a doc_id are placed by their own texts and may be joined through
+    the shared id; rows without a doc_id take part in no links.
     """
     signed = signatures(docs, frequency_levels(docs, words), words, percent).checkpoint()
     filled = signed.filter("n > 0 and doc_id is not null")
-    groups = filled.groupBy("digest").agg(F.min("doc_id").alias("id"))
-    nodes = filled.join(groups, "digest").filter("doc_id = id").dropDuplicates(["digest"]).select(
-        "id", "n", "matches", "prefix", "bitmap").checkpoint()
+    groups = filled.groupBy("digest").agg(F.min("doc_id").alias("id")).checkpoint()
+    copies = filled.select("doc_id", "digest").join(groups, "digest").filter("doc_id != id")
+    nodes = filter_by_id(filled, copies, "left_anti", ("doc_id", "digest")).withColumnRenamed("doc_id", "id")
     every = nodes.select("id", "n", "matches", F.explode("prefix").alias("gram"))
     hubs = every.groupBy("gram").agg(F.count("*").alias("documents"), F.min(F.struct("n", "id")).alias("hub")).filter(
         "documents > 1").select("gram", "hub")
     postings = every.join(hubs, "gram").checkpoint()
-    hubs = postings.select("gram", "hub").distinct()
-    postings = postings.drop("hub")
-    links = _verified(_star_pairs(postings, hubs), nodes, docs, words, percent).checkpoint()
+    links = _verified(_star_pairs(postings), nodes, docs, words, percent).checkpoint()
     found = components(links)
-    more = _verified(_cross_pairs(postings, hubs, found, percent), nodes, docs, words, percent)
-    same = filled.join(groups, "digest").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    parts = components(links.union(more).union(same))
-    return signed.join(parts, signed["doc_id"] == parts["id"], "left").select(
-        "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+    more = _verified(_cross_pairs(postings, found, percent), nodes, docs, words, percent).checkpoint()
+    if not more.isEmpty():
+        found = components(more.union(found))
+    placed = groups.join(found, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
+    return signed.select("doc_id", "n", "digest").join(placed, "digest", "left").select(
+        "doc_id", F.col("n").cast("long").alias("n_shingles"), F.when(
+            F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
