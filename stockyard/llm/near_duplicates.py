@@ -28,6 +28,7 @@ from stockyard.llm.id_joins import filter_by_id
 CELLS = 1 << 19
 #: Longs in the parity bitmap that bounds how far two sets differ.
 BITMAP = 32
+FOLDS = 4
 MOST_MATCHES = 4
 #: Weight of checking one candidate against reading one posting.
 _CHECK_COST = 4.0
@@ -129,23 +130,30 @@ def _sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
         gather, f"id {docs.schema['doc_id'].dataType.simpleString()}, grams array<bigint>")
 
 
-def _could_link(percent: int) -> Column:
-    """Whether the sizes and bitmaps of a pair leave room for the wanted similarity.
-
-    The bitmaps differ in at most as many bits as the sets differ in n-grams.
-    """
-    differing = F.aggregate(F.zip_with("bitmap_a", "bitmap_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                            F.lit(0), lambda total, bits: total + bits)
+def _could_link(differing: Column, percent: int) -> Column:
+    """Whether the sizes of a pair leave room for the wanted similarity if ``differing`` n-grams are in one set only."""
     return ((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
             & (differing * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)))
 
 
+def _differing_bits() -> Column:
+    """Bits in which the bitmaps of a pair differ: at most the number of n-grams in one set only."""
+    return F.aggregate(F.zip_with("bitmap_a", "bitmap_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                       F.lit(0), lambda total, bits: total + bits)
+
+
+def _folded() -> list[Column]:
+    """The bitmap folded to ``FOLDS`` longs, which bound the difference too, only less closely."""
+    return [F.aggregate(F.slice("bitmap", 1 + i * BITMAP // FOLDS, BITMAP // FOLDS), F.lit(0).cast("long"),
+                        lambda total, bits: total.bitwiseXOR(bits)).alias(f"fold{i}") for i in range(FOLDS)]
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole n-gram sets are similar enough."""
     def side(name: str) -> DataFrame:
         return nodes.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("bitmap").alias(f"bitmap_{name}"))
 
-    likely = pairs.join(side("b"), "b").join(side("a"), "a").filter(_could_link(percent)).select("a", "b").checkpoint()
+    likely = pairs.join(side("b"), "b").join(side("a"), "a").filter(_could_link(_differing_bits(), percent)).select("a", "b").checkpoint()
     if likely.isEmpty():
         return likely
     ids = likely.select(F.explode(F.array("a", "b")).alias("id"))
@@ -162,21 +170,22 @@ def _star_pairs(postings: DataFrame) -> DataFrame:
     return postings.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).filter("a != b").distinct()
 
 
-def _cross_pairs(postings: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+def _cross_pairs(postings: DataFrame, nodes: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Pairs in different components that share as many prefix n-grams as either demands.
 
     Of two such documents at least one is outside the component of the n-gram's hub,
     so only those outside are joined with all; a large component is never joined with itself.
     """
-    placed = postings.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    parts = nodes.select("id", *_folded()).join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     hub_parts = found.select(F.col("id").alias("hub_id"), F.col("component").alias("hub_component"))
-    placed = placed.withColumn("hub_id", F.col("hub.id")).join(hub_parts, "hub_id", "left").select(
-        "gram", "id", "n", "matches", "component",
-        (F.col("component") != F.coalesce("hub_component", "hub_id")).alias("outside")).checkpoint()
-    a = placed.filter("outside").select("gram", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "matches", "component")])
-    b = placed.select("gram", "outside", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "matches", "component")])
-    fits = ((F.col("a.component_a") != F.col("b.component_b")) & (~F.col("b.outside") | (F.col("a.id_a") < F.col("b.id_b")))
-            & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent))
+    placed = postings.withColumn("hub_id", F.col("hub.id")).join(hub_parts, "hub_id", "left").join(parts, "id").withColumn(
+        "outside", F.col("component") != F.coalesce("hub_component", "hub_id"))
+    columns = ["id", "n", "matches", "component", *[f"fold{i}" for i in range(FOLDS)]]
+    a = placed.filter("outside").select("gram", *[F.col(c).alias(f"{c}_a") for c in columns])
+    b = placed.select("gram", "outside", *[F.col(c).alias(f"{c}_b") for c in columns])
+    differing = sum((F.bit_count(F.col(f"fold{i}_a").bitwiseXOR(F.col(f"fold{i}_b"))) for i in range(FOLDS)), F.lit(0))
+    fits = ((F.col("component_a") != F.col("component_b")) & (~F.col("outside") | (F.col("id_a") < F.col("id_b")))
+            & _could_link(differing, percent))
     met = a.alias("a").join(b.alias("b"), (F.col("a.gram") == F.col("b.gram")) & fits)
     return met.groupBy(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).agg(
         F.count("*").alias("shared"), F.first(F.least("matches_a", "matches_b")).alias("demanded")).filter(
@@ -205,7 +214,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     postings = every.join(hubs, "gram").checkpoint()
     links = _verified(_star_pairs(postings), nodes, docs, words, percent).checkpoint()
     found = components(links)
-    more = _verified(_cross_pairs(postings, found, percent), nodes, docs, words, percent).checkpoint()
+    more = _verified(_cross_pairs(postings, nodes, found, percent), nodes, docs, words, percent).checkpoint()
     if not more.isEmpty():
         found = components(more.union(found))
     placed = groups.join(found, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
