@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# A sign, digits with at most one point, and an exponent; casts alone also take forms such as "12d".
+PLAIN_NUMBER = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
+
 
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -46,5 +49,6 @@ def round_to(c: ColumnOrName, digits: int = 2) -> Column:
 
 
 def to_number(c: ColumnOrName, dtype: str = "double") -> Column:
-    """Text to a number; text that is not a number gives null instead of failing."""
-    return _col(c).try_cast(dtype)
+    """Text to a number; text that is not a plain decimal number gives null instead of failing."""
+    text = _col(c).cast("string")
+    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast(dtype))

@@ -47,7 +47,7 @@ def duplicate_keys(df: DataFrame, keys: str | list[str]) -> DataFrame:
     return df.groupBy(*keys).count().where(F.col("count") > 1)
 
 
-# Bytes per value of fixed-width types; other non-text types count as 8.
+# Bytes per value of fixed-width types; nested values count with the length of their JSON, others as 8.
 _FIXED_WIDTH = {T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.DateType: 4,
                 T.FloatType: 4, T.LongType: 8, T.DoubleType: 8, T.TimestampType: 8}
 
@@ -57,6 +57,9 @@ def _row_bytes(df: DataFrame) -> Column:
     for field in df.schema.fields:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             sizes.append(F.coalesce(F.length(F.col(field.name)), F.lit(0)) + F.lit(8))
+        elif isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType)):
+            nested = F.to_json(F.struct(F.col(field.name)), {"ignoreNullFields": "false"})
+            sizes.append(F.length(nested) + F.lit(8))
         else:
             sizes.append(F.lit(_FIXED_WIDTH.get(type(field.dataType), 8)))
     return reduce(lambda a, b: a + b, sizes, F.lit(16)).cast("long")

@@ -1,8 +1,7 @@
 """Enlarge quotes for scaling runs with seeded, disjoint samples scaled by a factor.
 
 Sampling needs a unique identity per row occurrence; identical quote rows are
-still different occurrences. :func:`quotes_with_identity` carries each price
-row's file and row position through preparation for that purpose.
+still different occurrences. :func:`with_identity` numbers them for that purpose.
 """
 
 from __future__ import annotations
@@ -13,27 +12,28 @@ from pyspark.sql import functions as F
 from stockyard.operators.sampling import sample_disjoint, sample_exact, sample_filter
 from stockyard.plans.preparation import QUOTE_COLUMNS, prepare_quotes
 from stockyard.sources.files import write_csv
-from stockyard.sources.tables import read_listings, table_path
+from stockyard.sources.tables import read_listings, read_prices
 
-ROW_IDENTITY = ["source_file", "source_row"]
+ROW_IDENTITY = ["hash_a", "hash_b", "copy"]
 SCALED = ["open", "close", "low", "high", "volume"]
 
 
-def read_prices_with_identity(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily prices plus the file and row index each row was read from."""
-    raw = spark.read.parquet(table_path(folder, "stock_prices"))
-    return raw.select(
-        F.col("ticker").cast("string"), *[F.col(c).cast("double") for c in
-                                          ["open", "close", "adj_close", "low", "high", "volume"]],
-        F.col("date").cast("date"),
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.row_index").alias("source_row"))
+def with_identity(quotes: DataFrame) -> DataFrame:
+    """``quotes`` with columns that tell its row occurrences apart: two hashes of all columns, and a copy number.
+
+    The identity comes from the content alone, so it does not depend on how the
+    table is stored. Equal rows are counted before they are numbered, which keeps a
+    row with very many copies from gathering in one task.
+    """
+    counted = quotes.groupBy(*quotes.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return counted.select(
+        *quotes.columns, F.xxhash64(*quotes.columns).alias("hash_a"), F.xxhash64(F.lit(1), *quotes.columns).alias("hash_b"),
+        F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
 
 
 def quotes_with_identity(spark: SparkSession, folder: str) -> DataFrame:
-    """Prepared quotes with ``source_file`` and ``source_row`` identifying each occurrence."""
-    return prepare_quotes(read_prices_with_identity(spark, folder), read_listings(spark, folder),
-                          extra=ROW_IDENTITY)
+    """Prepared quotes of a data folder with the columns of :func:`with_identity`."""
+    return with_identity(prepare_quotes(read_prices(spark, folder), read_listings(spark, folder)))
 
 
 def sample_quotes(quotes: DataFrame, n: int, seed: int, key: list[str] = ROW_IDENTITY) -> DataFrame:

@@ -132,11 +132,11 @@ def ticker_year_stats_latest(price_lines: DataFrame, listing_lines: DataFrame) -
     return ticker_year_stats_from_tables(current, parse_listing_lines(listing_lines))
 
 
-def quarantine(price_lines: DataFrame, listing_lines: DataFrame, path: str) -> None:
-    """Append rejected price and company lines, with their reasons, below ``path``."""
-    rejected_price_lines(price_lines).write.mode("append").parquet(f"{path}/price_lines")
+def quarantine(price_lines: DataFrame, listing_lines: DataFrame, path: str, mode: str = "append") -> None:
+    """Write rejected price and company lines, with their reasons, below ``path``."""
+    rejected_price_lines(price_lines).write.mode(mode).parquet(f"{path}/price_lines")
     (rejected_listing_lines(listing_lines).withColumn("reason", F.lit("field_count"))
-     .write.mode("append").parquet(f"{path}/listing_lines"))
+     .write.mode(mode).parquet(f"{path}/listing_lines"))
 
 
 def load_quotes_table(spark: SparkSession, price_lines: DataFrame, listing_lines: DataFrame,

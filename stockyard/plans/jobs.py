@@ -60,7 +60,7 @@ def augment(spark, args):
 def from_files(spark, args):
     lines, listings = read_price_lines(spark, args.data), read_listing_lines(spark, args.data)
     quotes = ingestion.prepare_quotes_from_files(lines, listings)
-    ingestion.quarantine(lines, listings, f"{args.output}/quarantine")
+    ingestion.quarantine(lines, listings, f"{args.output}/quarantine", args.mode or "errorifexists")
     write_csv(ticker_reports.ticker_year_stats(quotes), f"{args.output}/ticker_year_stats", args.mode)
     write_csv(industry_reports.industry_year_stats(quotes), f"{args.output}/industry_year_stats", args.mode)
 

@@ -19,6 +19,9 @@ from stockyard.sources.tables import read_listing_lines, read_listings, read_pri
 
 # Sizes, seeds and factor of the two enlarged datasets for scaling runs.
 AUGMENT_SIZES = (200_000, 400_000)
+# Rows of the registered single sample, and of the samples behind the reports on enlarged data.
+SAMPLE_SIZE = 1_000
+TRIAL_SIZES = (500, 1_000)
 AUGMENT_SEEDS = (1, 2)
 AUGMENT_FACTOR = 1.1
 
@@ -41,17 +44,6 @@ def _lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_price_lines(spark, folder), read_listing_lines(spark, folder)
 
 
-def augment_sizes(rows: int) -> tuple[int, int]:
-    """The standard sample sizes when both fit, else a sixth and a third of the rows.
-
-    The standard sizes need at least 600,000 quote rows; smaller inputs keep the
-    shares the standard sizes have in a 1,200,000-row table.
-    """
-    if rows >= sum(AUGMENT_SIZES):
-        return AUGMENT_SIZES
-    return rows // 6, rows // 3
-
-
 def listings_with_prices(spark: SparkSession, folder: str) -> DataFrame:
     return preparation.listings_with_prices(*_inputs(spark, folder))
 
@@ -170,22 +162,23 @@ def top_yearly_gainers(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_quotes(spark: SparkSession, folder: str) -> DataFrame:
     quotes = augmentation.quotes_with_identity(spark, folder)
-    n = augment_sizes(quotes.count())[0]
-    return augmentation.sample_quotes(quotes, n, AUGMENT_SEEDS[0])
+    return augmentation.sample_quotes(quotes, SAMPLE_SIZE, AUGMENT_SEEDS[0])
 
 
 def sample_quotes_disjoint(spark: SparkSession, folder: str) -> DataFrame:
     quotes = augmentation.quotes_with_identity(spark, folder)
-    return augmentation.sample_quotes_disjoint(quotes, augment_sizes(quotes.count()), AUGMENT_SEEDS)
+    return augmentation.sample_quotes_disjoint(quotes, AUGMENT_SIZES, AUGMENT_SEEDS)
 
 
 def augment_quotes(spark: SparkSession, folder: str) -> DataFrame:
     quotes = augmentation.quotes_with_identity(spark, folder)
-    return augmentation.augment_quotes(quotes, augment_sizes(quotes.count()), AUGMENT_SEEDS, AUGMENT_FACTOR)
+    return augmentation.augment_quotes(quotes, AUGMENT_SIZES, AUGMENT_SEEDS, AUGMENT_FACTOR)
 
 
 def _augmented(spark: SparkSession, folder: str) -> DataFrame:
-    return augment_quotes(spark, folder)
+    """Both enlarged datasets with samples small enough for trial runs."""
+    quotes = augmentation.quotes_with_identity(spark, folder)
+    return augmentation.augment_quotes(quotes, TRIAL_SIZES, AUGMENT_SEEDS, AUGMENT_FACTOR)
 
 
 def augmented_ticker_year_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -10,9 +12,12 @@ from stockyard.schemas import ddl
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType, location: str,
                  fmt: str = "parquet") -> None:
-    """Drop table ``name`` if it exists and create it empty with ``schema`` at ``location``."""
+    """Drop table ``name`` if it exists and create it empty with ``schema`` below ``location``.
+
+    Dropping keeps the old files, so every creation uses a new folder there.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({ddl(schema)}) USING {fmt} LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {name} ({ddl(schema)}) USING {fmt} LOCATION '{location.rstrip('/')}/{uuid.uuid4().hex}'")
 
 
 def load_table(df: DataFrame, name: str) -> None:

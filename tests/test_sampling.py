@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockyard.operators import sampling
 from stockyard.operators.sampling import SampleSizeError, sample_disjoint, sample_exact
-from stockyard.plans.augmentation import augment_quotes
+from stockyard.plans.augmentation import augment_quotes, quotes_with_identity, sample_quotes, with_identity
 
 
 def keyed(spark, n=5000):
@@ -53,12 +53,30 @@ def test_disjoint_samples(spark):
 
 
 def test_augment_quotes(spark):
-    rows = [("T", 1.0, 2.0, 1.0, 2.0, 10.0, None, "NYSE", "N", "S", "I", "f", i) for i in range(40)]
+    rows = [("T", 1.0, 2.0, 1.0, 2.0, 10.0, None, "NYSE", "N", "S", "I") for _ in range(40)]
     quotes = spark.createDataFrame(rows, "ticker string, open double, close double, low double, high double, "
                                          "volume double, date date, exchange string, name string, sector string, "
-                                         "industry string, source_file string, source_row long")
-    out = augment_quotes(quotes, (5, 10), (1, 2), 1.1)
+                                         "industry string")
+    out = augment_quotes(with_identity(quotes), (5, 10), (1, 2), 1.1)
     counts = {(r.dataset, r.sampled): r["count"] for r in out.groupBy("dataset", "sampled").count().collect()}
     assert counts == {(1, False): 40, (1, True): 5, (2, False): 40, (2, True): 10}
     scaled = out.where("sampled").select("open", "volume").distinct().collect()
     assert [(round(r.open, 9), round(r.volume, 9)) for r in scaled] == [(1.1, 11.0)]
+
+
+def test_sample_does_not_depend_on_file_layout(spark, small_folder, scratch):
+    drawn = []
+    for files in (1, 4):
+        folder = f"{scratch}/{files}"
+        for table in ("stock_prices", "stock_listings"):
+            spark.read.parquet(f"{small_folder}/{table}.parquet").repartition(files).write.parquet(f"{folder}/{table}.parquet")
+        drawn.append(sorted(map(str, sample_quotes(quotes_with_identity(spark, folder), 300, 1).collect())))
+    assert len(drawn[0]) == 300 and drawn[0] == drawn[1]
+
+
+def test_augment_quotes_draws_the_full_sizes(spark):
+    quotes = spark.range(620_000).selectExpr(
+        "concat('T', id % 900) ticker", "double(id) open", "double(id) close", "1D low", "2D high", "10D volume",
+        "date'2017-01-03' date", "'NYSE' exchange", "'N' name", "'S' sector", "'I' industry")
+    out = augment_quotes(with_identity(quotes)).where("sampled").groupBy("dataset").count()
+    assert {r.dataset: r["count"] for r in out.collect()} == {1: 200_000, 2: 400_000}
