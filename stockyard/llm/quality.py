@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from stockyard.llm import sampling, text_arrays
 
-BUCKETS = 2048
+BUCKETS = 1024
 #: Letters by case, digits and every other ASCII mark by itself.
 _SHAPES = np.array([97 if b >= 128 or 97 <= b <= 122 else 65 if 65 <= b <= 90 else 48 if 48 <= b <= 57 else b
                     for b in range(256)], dtype=np.uint32)
@@ -36,7 +36,7 @@ def shape_counts(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
             break
         grams = grams[:-1] * np.uint32(131) + codes[size - 1:]
         inside = base[:len(grams)] == base[size - 1:]
-        hashed = ((grams * np.uint32(2654435761)) >> np.uint32(21)).astype(np.int64)
+        hashed = ((grams * np.uint32(2654435761)) >> np.uint32(22)).astype(np.int64)
         counts += np.bincount((base[:len(grams)] + hashed)[inside], minlength=len(counts))
     return counts.reshape(n, BUCKETS)
 
@@ -79,7 +79,7 @@ def fit(counts: np.ndarray, labels: np.ndarray, rank: int = 48, sharpness: float
     return QualityModel(weights, axes, _unit(weighted @ axes).astype(np.float32), labels.astype(np.float32), sharpness)
 
 
-def train(labelled: DataFrame, size: int = 4000) -> QualityModel:
+def train(labelled: DataFrame, size: int = 2000) -> QualityModel:
     """Learn from about ``size`` rows of ``labelled`` (doc_id, text, quality); null labels are left out."""
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,7 +96,9 @@ def train(labelled: DataFrame, size: int = 4000) -> QualityModel:
         features, f"doc_id {kinds['doc_id']}, quality {kinds['quality']}, counts binary").collect()
     sample.sort(key=lambda r: (str(r.doc_id), r.quality, bytes(r.counts)))
     counts = np.frombuffer(b"".join(bytes(r.counts) for r in sample), np.float32).reshape(len(sample), BUCKETS)
-    return fit(counts, np.array([r.quality for r in sample]))
+    labels = np.array([r.quality for r in sample])
+    del sample  # the counts are a copy; the rows would double what the driver holds
+    return fit(counts, labels)
 
 
 def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
