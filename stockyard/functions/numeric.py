@@ -32,10 +32,10 @@ def percent_change(start: ColumnOrName, end: ColumnOrName, on_zero: str = "null"
     if on_zero == "null":
         return change
     if on_zero == "zero":
-        return F.when(start == 0, F.lit(0.0)).otherwise(change)
+        return F.when((start == 0) & end.isNotNull(), F.lit(0.0)).otherwise(change)
     if on_zero == "error":
-        return F.when(start == 0, F.raise_error(F.lit("percent change from a zero base")).cast("double")) \
-            .otherwise(change)
+        return F.when((start == 0) & end.isNotNull(),
+                      F.raise_error(F.lit("percent change from a zero base")).cast("double")).otherwise(change)
     raise ValueError(f"on_zero must be 'null', 'zero' or 'error', not {on_zero!r}")
 
 

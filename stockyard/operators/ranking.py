@@ -2,136 +2,47 @@
 
 :func:`number_rows` numbers rows inside groups without putting a group into one
 task: rows are range-partitioned on (group, order), so a hot group is spread over
-many partitions; each partition numbers its rows in one streaming pass; and the
-rows a group has in earlier partitions are added as an offset taken from a
-per-partition summary whose size is bounded by the number of partitions.
+many partitions; a window numbers each partition's share of a group; and the rows
+a group has in earlier partitions are added as an offset.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stockyard.functions.numeric import nan_to_null
-
-
-def _same(a, b) -> bool:
-    """Key tuples equal, with null (None or NaN) equal to null."""
-    if len(a) != len(b):
-        return False
-    for x, y in zip(a, b):
-        x_null = x is None or (isinstance(x, float) and x != x)
-        y_null = y is None or (isinstance(y, float) and y != y)
-        if x_null != y_null or (not x_null and x != y):
-            return False
-    return True
-
-
-def _run_numbering(keys: list[str]):
-    """Per-partition function for ``mapInPandas``: position of each row within its run of equal keys.
-
-    The partition arrives sorted by the keys, so a run starts wherever a key
-    differs from the previous row's (null equal to null). A run may continue
-    from the previous Arrow batch; ``_first_run`` marks the rows of the
-    partition's first run, whose numbers still need the group's earlier rows.
-    """
-
-    def number(batches):
-        last_key, count = None, 0
-        first_key, first_run_open = None, True
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                yield pdf.assign(_local=np.zeros(0, dtype="int64"), _first_run=np.zeros(0, dtype=bool))
-                continue
-            starts = np.zeros(n, dtype=bool)
-            starts[0] = True
-            for k in keys:
-                col, prev = pdf[k], pdf[k].shift()
-                starts |= ((col != prev) & ~(col.isna() & prev.isna())).to_numpy()
-            starts[0] = True
-            run = np.cumsum(starts) - 1
-            local = np.arange(n) - np.flatnonzero(starts)[run] + 1
-            head = tuple(pdf[keys].iloc[0])
-            if last_key is not None and _same(head, last_key):
-                local[run == 0] += count
-            if first_key is None:
-                first_key = head
-            first_run = np.zeros(n, dtype=bool)
-            if first_run_open:
-                if _same(head, first_key):
-                    first_run = run == 0
-                first_run_open = bool(first_run.all())
-            last_key, count = tuple(pdf[keys].iloc[-1]), int(local[-1])
-            yield pdf.assign(_local=local.astype("int64"), _first_run=first_run)
-
-    return number
-
-
-# Largest group, in rows, that one window task may hold; larger groups are split by range.
-MAX_WINDOW_GROUP_ROWS = 2_000_000
-
-
-def largest_group(df: DataFrame, partition_by: list[str]) -> int:
-    """Rows in the largest group (one small aggregate with map-side partial counts)."""
-    sizes = df.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("_n"))
-    return int(sizes.agg(F.coalesce(F.max("_n"), F.lit(0))).first()[0])
+from stockyard.session import checkpoint_root
 
 
 def number_rows(df: DataFrame, partition_by: list[str], order_by: list[Column], name: str = "row_number",
-                num_partitions: int | None = None, max_group_rows: int = MAX_WINDOW_GROUP_ROWS) -> DataFrame:
+                num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: 1, 2, 3 ... inside each group of ``partition_by`` in ``order_by`` order.
 
-    Rows tied on every order column get consecutive numbers in either order.
-    Group sizes are measured first: when no group exceeds ``max_group_rows`` a
-    plain window does the work; otherwise :func:`number_rows_by_range` splits the
-    large groups across tasks.
-    """
-    if largest_group(df, partition_by) <= max_group_rows:
-        w = Window.partitionBy(*partition_by).orderBy(*order_by)
-        return df.withColumn(name, F.row_number().over(w))
-    return number_rows_by_range(df, partition_by, order_by, name, num_partitions)
-
-
-def number_rows_by_range(df: DataFrame, partition_by: list[str], order_by: list[Column],
-                         name: str = "row_number", num_partitions: int | None = None) -> DataFrame:
-    """:func:`number_rows` for groups too large for one task.
-
-    Rows are range-partitioned on (group, order), numbered per partition in one
-    pass, checkpointed to the shared checkpoint folder so that the summary pass and
-    the final pass read the same partitions, and shifted by the rows their group
-    has in earlier partitions.
+    Rows tied on every order column get consecutive numbers in either order. The
+    range-partitioned rows are checkpointed, so that their numbers and the offsets
+    come from the same partitions. Only a partition's first group can have rows in
+    earlier partitions, so there is at most one offset per partition to broadcast.
     """
-    from stockyard.session import checkpoint_root
-
     spark = df.sparkSession
     checkpoint_root(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(c).asc_nulls_first() for c in partition_by] + list(order_by)
-    ranged = (df.repartitionByRange(parts, *sort_cols)
-                .sortWithinPartitions(*sort_cols)
-                .withColumn("_pid", F.spark_partition_id()))
-    out_schema = T.StructType(ranged.schema.fields + [
-        T.StructField("_local", T.LongType()), T.StructField("_first_run", T.BooleanType())])
-    numbered = ranged.mapInPandas(_run_numbering(partition_by), out_schema).checkpoint()
-
-    same_key = [F.col(f"r.{k}").eqNullSafe(F.col(f"f.{k}")) for k in partition_by]
-    runs = numbered.groupBy("_pid", *partition_by).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*partition_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    firsts = numbered.where("_first_run").select("_pid", *partition_by).distinct()
-    offsets = (runs.alias("r").join(firsts.alias("f"),
-                                    reduce(lambda a, b: a & b, same_key, F.col("r._pid") == F.col("f._pid")))
-               .select(F.col("r._pid").alias("_pid"), "_before"))
-    # one row per partition: its size is bounded by the number of partitions
-    out = numbered.join(F.broadcast(offsets), "_pid", "left")
-    out = out.withColumn(name, (F.col("_local") + F.when(F.col("_first_run"), F.col("_before"))
-                                .otherwise(F.lit(0))).cast("int"))
-    return out.drop("_pid", "_local", "_first_run", "_before")
+    ranged = (df.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in partition_by], *order_by)
+                .withColumn("_part", F.spark_partition_id()).checkpoint())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part", *partition_by).orderBy(*order_by)))
+
+    before = Window.partitionBy(*partition_by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    keys = [f"_key{i}" for i in range(len(partition_by))]
+    offsets = (ranged.groupBy("_part", *partition_by).agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_before", F.sum("_n").over(before)).where("_before > 0")
+               .select(F.col("_part").alias("_offset_part"), "_before",
+                       *[F.col(c).alias(k) for c, k in zip(partition_by, keys)]))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(partition_by, keys)],
+                  F.col("_part") == F.col("_offset_part"))
+    number = (F.col("_local") + F.coalesce("_before", F.lit(0))).cast("int")
+    return local.join(F.broadcast(offsets), same, "left").select(*df.columns, number.alias(name))
 
 
 def number_both_ends(df: DataFrame, keys: list[str], order: str = "date") -> DataFrame:

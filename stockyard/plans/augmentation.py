@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockyard.operators.sampling import sample_disjoint, sample_exact, sample_filter
 from stockyard.plans.preparation import QUOTE_COLUMNS, prepare_quotes
-from stockyard.sources.files import write_csv
+from stockyard.sources.files import read_csv, write_csv
 from stockyard.sources.tables import read_listings, read_prices
 
 ROW_IDENTITY = ["hash_a", "hash_b", "copy"]
@@ -71,12 +71,7 @@ def augment_quotes(quotes: DataFrame, sizes=(200_000, 400_000), seeds=(1, 2), fa
                       *QUOTE_COLUMNS)
 
 
-def write_augmented(augmented: DataFrame, path: str, mode: str | None = None) -> list[str]:
-    """Write each dataset as its own CSV folder with a header; returns the folders."""
-    datasets = sorted(r[0] for r in augmented.select("dataset").distinct().collect())
-    folders = []
-    for i in datasets:
-        folder = f"{path.rstrip('/')}/dataset_{i}"
-        write_csv(augmented.where(F.col("dataset") == i).select(*QUOTE_COLUMNS), folder, mode)
-        folders.append(folder)
-    return folders
+def write_augmented(augmented: DataFrame, path: str, mode: str | None = None) -> DataFrame:
+    """Write each dataset as its own CSV folder with a header, in one pass; returns the files read back."""
+    write_csv(augmented, path, mode, partition_by=("dataset",))
+    return read_csv(augmented.sparkSession, path, augmented.schema).select(augmented.columns)

@@ -7,6 +7,8 @@ the reports read plain prices and join the labels onto the member rows, so the
 join touches one row per ticker-year instead of every daily row. Leaders are
 chosen on unrounded values with ties to the smallest ticker.
 
+``on_zero`` says what a change from a zero base gives: null, 0 or a failure.
+
 * ``industry_year_stats``: summed daily opens to summed closes, the best single
   day, and the ticker with the largest yearly volume (the warehouse variant).
 * ``industry_year_peaks``: as above but unrounded, and the volume leader is the
@@ -18,6 +20,8 @@ chosen on unrounded values with ties to the smallest ticker.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +36,6 @@ from stockyard.operators.aggregates import (
     leader_value,
 )
 from stockyard.operators.ranking import (
-    MAX_WINDOW_GROUP_ROWS,
     number_rows,
     sort_by_group_metric,
     sort_by_metric,
@@ -67,12 +70,12 @@ def _labelled(rows: DataFrame, listed: DataFrame | None, per_member) -> DataFram
     return attach_labels(measures, listed, ["sector", "industry"])
 
 
-def _member_totals(grouped):
+def _member_totals(grouped, on_zero="null"):
     return grouped.agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("open").alias("sum_open"),
         F.sum("close").alias("sum_close"),
-        F.max(percent_change("open", "close")).alias("best_day"),
+        F.max(percent_change("open", "close", on_zero)).alias("best_day"),
         F.max("volume").alias("max_day_volume"),
         F.sum("volume").alias("total_volume"),
     )
@@ -86,9 +89,9 @@ def _member_returns(grouped):
     )
 
 
-def _members(quotes: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+def _members(quotes: DataFrame, listed: DataFrame | None = None, on_zero: str = "null") -> DataFrame:
     """Per (sector, industry, year, ticker): rows, sums, best day, largest day volume, yearly volume."""
-    return _labelled(quotes, listed, _member_totals)
+    return _labelled(quotes, listed, partial(_member_totals, on_zero=on_zero))
 
 
 def _leaders(members: DataFrame, volume: str) -> DataFrame:
@@ -100,12 +103,12 @@ def _leaders(members: DataFrame, volume: str) -> DataFrame:
     )
 
 
-def industry_year_report(quotes: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+def industry_year_report(quotes: DataFrame, listed: DataFrame | None = None, on_zero: str = "null") -> DataFrame:
     """Unsorted rows of :func:`industry_year_stats`; with ``listed``, ``quotes`` may be plain prices."""
-    g = _leaders(_members(quotes, listed), "total_volume")
+    g = _leaders(_members(quotes, listed, on_zero), "total_volume")
     return g.select(
         *GROUP,
-        round_to(percent_change("sum_open", "sum_close")).alias("industry_percent_change"),
+        round_to(percent_change("sum_open", "sum_close", on_zero)).alias("industry_percent_change"),
         leader_label("_gain").alias("ticker_max_change"),
         round_to(leader_value("_gain")).alias("max_percent_change"),
         leader_label("_volume").alias("ticker_max_volume"),
@@ -113,12 +116,12 @@ def industry_year_report(quotes: DataFrame, listed: DataFrame | None = None) ->
     )
 
 
-def industry_year_stats(quotes: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+def industry_year_stats(quotes: DataFrame, listed: DataFrame | None = None, on_zero: str = "null") -> DataFrame:
     """Industry change from summed opens to summed closes, best single day, largest yearly volume.
 
     Sorted by sector, industry change descending (nulls last), industry, year.
     """
-    return sort_by_group_metric(industry_year_report(quotes, listed), ["sector"], "industry_percent_change",
+    return sort_by_group_metric(industry_year_report(quotes, listed, on_zero), ["sector"], "industry_percent_change",
                                 ["industry", "year"])
 
 
@@ -129,11 +132,11 @@ def industry_year_top10(quotes: DataFrame, k: int = 10, listed: DataFrame | None
     return top_k(industry_year_report(quotes, listed), order, k)
 
 
-def industry_year_peaks_unsorted(quotes: DataFrame, listed: DataFrame | None = None) -> DataFrame:
-    g = _leaders(_members(quotes, listed), "max_day_volume")
+def industry_year_peaks_unsorted(quotes: DataFrame, listed: DataFrame | None = None, on_zero: str = "null") -> DataFrame:
+    g = _leaders(_members(quotes, listed, on_zero), "max_day_volume")
     return g.select(
         *GROUP,
-        percent_change("sum_open", "sum_close").alias("industry_percent_change"),
+        percent_change("sum_open", "sum_close", on_zero).alias("industry_percent_change"),
         leader_label("_gain").alias("ticker_max_change"),
         round_to(leader_value("_gain")).alias("max_percent_change"),
         leader_label("_volume").alias("ticker_max_volume"),
@@ -141,25 +144,25 @@ def industry_year_peaks_unsorted(quotes: DataFrame, listed: DataFrame | None = N
     )
 
 
-def industry_year_peaks(quotes: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+def industry_year_peaks(quotes: DataFrame, listed: DataFrame | None = None, on_zero: str = "null") -> DataFrame:
     """Unrounded industry change, best single day, and the largest single-day volume.
 
     Sorted by sector, industry change descending (nulls last), industry, year.
     """
-    return sort_by_group_metric(industry_year_peaks_unsorted(quotes, listed), ["sector"],
+    return sort_by_group_metric(industry_year_peaks_unsorted(quotes, listed, on_zero), ["sector"],
                                 "industry_percent_change", ["industry", "year"])
 
 
-def ticker_year_returns(quotes: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+def ticker_year_returns(quotes: DataFrame, listed: DataFrame | None = None, on_zero: str = "null") -> DataFrame:
     """Per ticker in each group: first open, last close by date, their change and yearly volume."""
     members = _labelled(quotes, listed, _member_returns)
     return members.select(*GROUP, "ticker", "first_open", "last_close",
-                          percent_change("first_open", "last_close").alias("percent_change"),
+                          percent_change("first_open", "last_close", on_zero).alias("percent_change"),
                           "total_volume")
 
 
-def _period_groups(quotes: DataFrame, listed: DataFrame | None = None) -> DataFrame:
-    members = ticker_year_returns(quotes, listed)
+def _period_groups(quotes: DataFrame, listed: DataFrame | None = None, on_zero: str = "null") -> DataFrame:
+    members = ticker_year_returns(quotes, listed, on_zero)
     return members.groupBy(*GROUP).agg(
         F.sum("first_open").alias("sum_open"),
         F.sum("last_close").alias("sum_close"),
@@ -168,15 +171,15 @@ def _period_groups(quotes: DataFrame, listed: DataFrame | None = None) -> DataFr
     )
 
 
-def industry_year_returns(quotes: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+def industry_year_returns(quotes: DataFrame, listed: DataFrame | None = None, on_zero: str = "null") -> DataFrame:
     """Change from the tickers' summed first opens to summed last closes; best and most traded ticker.
 
     Sorted by industry change descending (nulls last), then sector, industry, year.
     """
-    g = _period_groups(quotes, listed)
+    g = _period_groups(quotes, listed, on_zero)
     out = g.select(
         *GROUP,
-        round_to(percent_change("sum_open", "sum_close")).alias("industry_percent_change"),
+        round_to(percent_change("sum_open", "sum_close", on_zero)).alias("industry_percent_change"),
         leader_label("_gain").alias("ticker_max_change"),
         round_to(leader_value("_gain")).alias("max_percent_change"),
         leader_label("_volume").alias("ticker_max_volume"),
@@ -210,15 +213,14 @@ def industry_report_comparison(quotes: DataFrame, listed: DataFrame | None = Non
     return joined.withColumn("difference", F.col("period_change") - F.col("all_days_change"))
 
 
-def daily_gain_rank(quotes: DataFrame, max_group_rows: int = MAX_WINDOW_GROUP_ROWS) -> DataFrame:
+def daily_gain_rank(quotes: DataFrame) -> DataFrame:
     """Every daily row numbered inside its group by change (largest first, nulls last), ticker, date.
 
-    Uses skew-safe numbering: an industry-year above ``max_group_rows`` rows is
-    split across partitions by range.
+    An industry-year of any size is split across partitions by range.
     """
     daily = daily_price_change(quotes).select(*GROUP, "ticker", "date", "percent_change")
     order = [F.col("percent_change").desc_nulls_last(), F.col("ticker").asc(), F.col("date").asc()]
-    ranked = number_rows(daily, GROUP, order, name="gain_rank", max_group_rows=max_group_rows)
+    ranked = number_rows(daily, GROUP, order, name="gain_rank")
     return ranked.select(*GROUP, "gain_rank", "ticker", "date", "percent_change")
 
 

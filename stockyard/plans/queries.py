@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockyard import schemas
+from stockyard.functions.text import split_line
+from stockyard.operators.ranking import sort_by_group_metric, sort_by_keys, sort_by_metric
 from stockyard.plans import approximate, augmentation, industry_reports, ingestion, modeling, preparation
-from stockyard.plans import ticker_reports
-from stockyard.session import scratch_path
+from stockyard.plans import price_history, ticker_reports
+from stockyard.session import checkpoint_root, scratch_path
 from stockyard.sources import landed
+from stockyard.sources.files import read_csv, write_csv, write_text
 from stockyard.sources.tables import read_listing_lines, read_listings, read_price_lines, read_prices
 
 # Sizes, seeds and factor of the two enlarged datasets for scaling runs.
@@ -44,6 +48,23 @@ def _lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_price_lines(spark, folder), read_listing_lines(spark, folder)
 
 
+def _ticker_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticker-year statistics, computed once for jobs that read them repeatedly."""
+    checkpoint_root(spark)
+    return ticker_reports.ticker_year_aggregates_from_tables(*_inputs(spark, folder)).checkpoint()
+
+
+def _written_csv(report: DataFrame, path: str) -> DataFrame:
+    """Write a report as CSV with a header, in its order, and read the files back."""
+    write_csv(report, path)
+    return read_csv(report.sparkSession, path, report.schema)
+
+
+def _by_sector(report: DataFrame) -> DataFrame:
+    """Rows in the order of the industry reports."""
+    return sort_by_group_metric(report, ["sector"], "industry_percent_change", ["industry", "year"])
+
+
 def listings_with_prices(spark: SparkSession, folder: str) -> DataFrame:
     return preparation.listings_with_prices(*_inputs(spark, folder))
 
@@ -69,7 +90,10 @@ def duplicate_price_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    return _quotes(spark, folder)
+    """Write the quotes table and read it back."""
+    path = scratch_path(spark, "quotes")
+    _quotes(spark, folder).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def quotes_shape(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +109,8 @@ def export_quotes_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticker_year_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return ticker_reports.ticker_year_stats_from_tables(*_inputs(spark, folder))
+    stats = ticker_reports.ticker_year_stats_from_tables(*_inputs(spark, folder))
+    return sort_by_keys(_written_csv(stats, scratch_path(spark, "ticker-year-stats")), ["ticker", "year"])
 
 
 def ticker_year_endpoints(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,8 +124,10 @@ def ticker_yearly_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticker_year_stats_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return ticker_reports.ticker_year_stats_lines(ticker_reports.ticker_year_aggregates_from_tables(
-        *_inputs(spark, folder)))
+    path = scratch_path(spark, "ticker-year-lines")
+    write_text(ticker_reports.ticker_year_stats_lines(ticker_reports.ticker_year_aggregates_from_tables(
+        *_inputs(spark, folder))), path)
+    return spark.read.text(path).select(F.col("value").alias("line"))
 
 
 def ticker_year_stats_peek(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +136,8 @@ def ticker_year_stats_peek(spark: SparkSession, folder: str) -> DataFrame:
 
 def industry_year_stats(spark: SparkSession, folder: str) -> DataFrame:
     prices, listed = _priced(spark, folder)
-    return industry_reports.industry_year_stats(prices, listed)
+    return _by_sector(_written_csv(industry_reports.industry_year_stats(prices, listed),
+                                   scratch_path(spark, "industry-year-stats")))
 
 
 def industry_year_top10(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,12 +147,16 @@ def industry_year_top10(spark: SparkSession, folder: str) -> DataFrame:
 
 def industry_year_peaks(spark: SparkSession, folder: str) -> DataFrame:
     prices, listed = _priced(spark, folder)
-    return industry_reports.industry_year_peaks(prices, listed)
+    return _by_sector(_written_csv(industry_reports.industry_year_peaks(prices, listed),
+                                   scratch_path(spark, "industry-year-peaks")))
 
 
 def industry_year_returns(spark: SparkSession, folder: str) -> DataFrame:
     prices, listed = _priced(spark, folder)
-    return industry_reports.industry_year_returns(prices, listed)
+    path = scratch_path(spark, "industry-year-returns")
+    write_text(industry_reports.industry_year_returns(prices, listed), path)
+    report = spark.read.text(path).select(split_line("value", "\t", schemas.INDUSTRY_REPORT).alias("row")).select("row.*")
+    return sort_by_metric(report, "industry_percent_change", schemas.GROUP)
 
 
 def industry_year_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,7 +204,8 @@ def sample_quotes_disjoint(spark: SparkSession, folder: str) -> DataFrame:
 
 def augment_quotes(spark: SparkSession, folder: str) -> DataFrame:
     quotes = augmentation.quotes_with_identity(spark, folder)
-    return augmentation.augment_quotes(quotes, AUGMENT_SIZES, AUGMENT_SEEDS, AUGMENT_FACTOR)
+    augmented = augmentation.augment_quotes(quotes, AUGMENT_SIZES, AUGMENT_SEEDS, AUGMENT_FACTOR)
+    return augmentation.write_augmented(augmented, scratch_path(spark, "augmented-quotes"))
 
 
 def _augmented(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,13 +251,11 @@ def approx_most_traded_tickers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticker_return_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.ticker_return_clusters(ticker_reports.ticker_year_aggregates_from_tables(
-        *_inputs(spark, folder)))
+    return modeling.ticker_return_clusters(_ticker_years(spark, folder))
 
 
 def next_year_direction_model(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.next_year_direction_model(ticker_reports.ticker_year_aggregates_from_tables(
-        *_inputs(spark, folder)))
+    return modeling.next_year_direction_model(_ticker_years(spark, folder))
 
 
 def parse_price_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,12 +295,58 @@ def prepare_quotes_from_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticker_year_stats_from_files(spark: SparkSession, folder: str) -> DataFrame:
-    return ingestion.ticker_year_stats_from_files(*_lines(spark, folder))
+    base, lines = scratch_path(spark, "stats-from-files"), _lines(spark, folder)
+    stats = _written_csv(ingestion.ticker_year_stats_from_files(*lines), f"{base}/report")
+    ingestion.quarantine(*lines, f"{base}/quarantine")
+    return sort_by_keys(stats, ["ticker", "year"])
 
 
 def industry_year_stats_from_files(spark: SparkSession, folder: str) -> DataFrame:
-    return ingestion.industry_year_stats_from_files(*_lines(spark, folder))
+    base, lines = scratch_path(spark, "industries-from-files"), _lines(spark, folder)
+    report = _written_csv(ingestion.industry_year_stats_from_files(*lines), f"{base}/report")
+    ingestion.quarantine(*lines, f"{base}/quarantine")
+    return _by_sector(report)
 
 
 def ticker_year_stats_latest(spark: SparkSession, folder: str) -> DataFrame:
     return ingestion.ticker_year_stats_latest(*_lines(spark, folder))
+
+
+def _returns(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Daily returns of all listed tickers, and the listings."""
+    prices, listed = _priced(spark, folder)
+    return price_history.ticker_daily_returns(prices, listed), listed
+
+
+def ticker_daily_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return _returns(spark, folder)[0]
+
+
+def ticker_drawdowns(spark: SparkSession, folder: str) -> DataFrame:
+    return price_history.ticker_drawdowns(_returns(spark, folder)[0])
+
+
+def ticker_market_betas(spark: SparkSession, folder: str) -> DataFrame:
+    return price_history.ticker_market_betas(_returns(spark, folder)[0])
+
+
+def sector_daily_index(spark: SparkSession, folder: str) -> DataFrame:
+    return price_history.sector_daily_index(*_returns(spark, folder))
+
+
+def trading_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_root(spark)
+    return price_history.trading_gaps(read_prices(spark, folder))
+
+
+def shared_trend_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return price_history.shared_trend_groups(ticker_reports.ticker_year_aggregates_from_tables(*_inputs(spark, folder)))
+
+
+def ticker_year_stats_by_exchange(spark: SparkSession, folder: str) -> DataFrame:
+    return price_history.ticker_year_stats_by_exchange(*_priced(spark, folder))
+
+
+def sample_prices_by_ticker_year(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the prices that keeps every ticker and year."""
+    return price_history.sample_prices_by_ticker_year(read_prices(spark, folder))

@@ -7,7 +7,7 @@ it and fail when the target exists unless a ``mode`` is given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,13 +39,14 @@ def scan_delimited(spark: SparkSession, path: str, schema: T.StructType | str,
     return spark.read.options(**_READ_OPTIONS).csv(path, schema=schema, sep=sep, header=header)
 
 
-def write_csv(df: DataFrame, path: str, mode: str | None = None) -> None:
+def write_csv(df: DataFrame, path: str, mode: str | None = None, partition_by: tuple[str, ...] = ()) -> None:
     """CSV files with one header line each; fails if ``path`` exists unless ``mode`` is given.
 
     Null is written as an empty field and the empty string as ``""``, so the two
-    stay apart when read back with :func:`read_csv`.
+    stay apart when read back with :func:`read_csv`. Each value of ``partition_by``
+    gets a folder of its own.
     """
-    (df.write.mode(mode or "errorifexists")
+    (df.write.mode(mode or "errorifexists").partitionBy(*partition_by)
        .option("header", True)
        .option("quote", '"')
        .option("escape", '"')
@@ -65,17 +66,31 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
     An unquoted empty field is null; a quoted empty field (``""``) is the empty string.
     """
-    df = (spark.read
-          .option("header", True)
-          .option("quote", '"')
-          .option("escape", '"')
-          .option("nullValue", "")
-          .option("emptyValue", _EMPTY_MARK)
-          .option("ignoreLeadingWhiteSpace", False)
-          .option("ignoreTrailingWhiteSpace", False)
-          .option("mode", "FAILFAST")
-          .schema(schema)
-          .csv(path))
+    return _restore_empty(_marked_reader(spark).schema(schema).csv(path), schema)
+
+
+def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Like :func:`read_csv`, for files whose header names the columns of ``schema`` in any order.
+
+    Further columns are ignored, a missing one fails, and so does a value that is not of its type.
+    """
+    text = _marked_reader(spark).csv(path)
+    return _restore_empty(text.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), schema)
+
+
+def _marked_reader(spark: SparkSession) -> DataFrameReader:
+    return (spark.read
+            .option("header", True)
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("nullValue", "")
+            .option("emptyValue", _EMPTY_MARK)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("mode", "FAILFAST"))
+
+
+def _restore_empty(df: DataFrame, schema: T.StructType) -> DataFrame:
     strings = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
     return df.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
                        if c in strings else F.col(c) for c in df.columns])

@@ -23,8 +23,7 @@ def test_reports_ignore_partitioning(spark, small_folder):
 
 
 def test_gain_rank_split_by_range_matches_sql(spark, small_folder):
-    quotes = queries._quotes(spark, small_folder)
-    got = industry_reports.daily_gain_rank(quotes, max_group_rows=10)
+    got = industry_reports.daily_gain_rank(queries._quotes(spark, small_folder))
     con = duckdb.connect()
     for t in ["stock_prices", "stock_listings"]:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{small_folder}/{t}.parquet'")

@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stockyard.operators.ranking import number_rows, number_rows_by_range
+from stockyard.operators.ranking import number_rows
 
 
 def test_number_rows_matches_window(spark):
@@ -14,7 +14,7 @@ def test_number_rows_matches_window(spark):
         (F.col("id") % 113).cast("double").alias("metric"),
         F.col("id"))
     order = [F.col("metric").desc_nulls_last(), F.col("id").asc()]
-    got = number_rows_by_range(df, ["g"], order, name="rn", num_partitions=9)
+    got = number_rows(df, ["g"], order, name="rn", num_partitions=9)
     w = Window.partitionBy("g").orderBy(*order)
     expected = df.withColumn("rn", F.row_number().over(w))
     a = sorted((r.g or "", r.id, r.rn) for r in got.collect())
@@ -24,32 +24,14 @@ def test_number_rows_matches_window(spark):
 
 def test_number_rows_ties_take_consecutive_numbers(spark):
     df = spark.createDataFrame([("a", 1.0)] * 5 + [("a", 2.0)] * 3 + [("b", 1.0)], "g string, m double")
-    got = number_rows_by_range(df, ["g"], [F.col("m").desc()], name="rn", num_partitions=3).collect()
+    got = number_rows(df, ["g"], [F.col("m").desc()], name="rn", num_partitions=3).collect()
     assert sorted(r.rn for r in got if r.g == "a") == list(range(1, 9))
     assert sorted(r.rn for r in got if r.g == "a" and r.m == 2.0) == [1, 2, 3]
 
 
-def test_number_rows_picks_either_path(spark):
-    df = spark.range(500).select((F.col("id") % 3).alias("g"), F.col("id"))
-    order = [F.col("id").desc()]
-    small = number_rows(df, ["g"], order, name="rn")
-    split = number_rows(df, ["g"], order, name="rn", num_partitions=4, max_group_rows=10)
-    assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in split.collect())
-
-
-def test_number_rows_across_arrow_batches(spark):
-    # tiny Arrow batches make runs continue from one batch to the next inside a partition
-    df = spark.range(3000).select(
-        F.when(F.col("id") < 2000, F.lit("hot")).when(F.col("id") % 10 == 0, F.lit(None))
-        .otherwise((F.col("id") % 7).cast("string")).alias("g"),
-        (F.col("id") % 17).alias("metric"), F.col("id"))
-    order = [F.col("metric").asc(), F.col("id").desc()]
-    expected = sorted((r.g or "", r.id, r.rn) for r in
-                      df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect())
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    try:
-        got = sorted((r.g or "", r.id, r.rn) for r in
-                     number_rows_by_range(df, ["g"], order, name="rn", num_partitions=5).collect())
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    assert got == expected
+def test_numbering_changes_no_value(spark):
+    rows = [("hot", float("nan"), 9007199254740993), ("hot", None, None), ("hot", 1.0, 9007199254740991)] * 40
+    df = spark.createDataFrame(rows, "g string, m double, big long")
+    got = number_rows(df, ["g"], [F.col("m").asc(), F.col("big").asc()], name="rn", num_partitions=6).collect()
+    assert sorted(r.rn for r in got) == list(range(1, 121))
+    assert sorted((repr(r.m), repr(r.big)) for r in got) == sorted((repr(m), repr(big)) for _, m, big in rows)
