@@ -23,6 +23,14 @@ def _small_star(links: DataFrame) -> DataFrame:
     return _contract(down, least).union(least.select("a", F.col("least").alias("b"))).distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every id has one link at most, none of which leads to an id that has one itself."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("starts"), F.lit(0).alias("ends")).union(
+        links.select("b", F.lit(0), F.lit(1)))
+    met = ends.groupBy("id").agg(F.sum("starts").alias("starts"), F.max("ends").alias("ends"))
+    return met.filter("starts > 0 and starts + ends > 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest id reachable from every id in ``links`` (a, b): id and component.
 
@@ -33,6 +41,5 @@ def components(links: DataFrame) -> DataFrame:
     links = links.filter("a != b").select("a", "b").distinct()
     while True:
         links = _small_star(_large_star(links)).checkpoint()
-        inner = links.join(links.select(F.col("b").alias("a")), "a", "left_semi")
-        if inner.isEmpty() and links.groupBy("a").count().filter("count > 1").isEmpty():
+        if _settled(links):
             return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
