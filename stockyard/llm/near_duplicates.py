@@ -6,7 +6,7 @@ candidates is high it offers a longer prefix and in return demands that a partne
 shares several of its n-grams, not just one.
 
 Large groups of similar texts are joined without comparing all their pairs: every
-shared n-gram first links its documents to one of them, and only documents that are
+shared n-gram first links its documents to a few of them, and only documents that are
 then still in different components are compared with each other.
 """
 
@@ -29,6 +29,9 @@ CELLS = 1 << 19
 #: Longs in the parity bitmap that bounds how far two sets differ.
 BITMAP = 32
 FOLDS = 4
+#: Documents of each n-gram that all its others are compared with first. In a group whose members are
+#: only partly similar to any one of them, a single hub would leave many apart.
+HUBS = 3
 MOST_MATCHES = 4
 #: Weight of checking one candidate against reading one posting.
 _CHECK_COST = 4.0
@@ -165,20 +168,28 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, p
     return both.filter(common * 100 >= union * percent).select("a", "b").distinct()
 
 
+def _hubs(postings: DataFrame) -> DataFrame:
+    """The hubs (hub0, hub1, ...) of each n-gram: the documents that come first in as many random orders."""
+    return postings.groupBy("gram").agg(
+        *[F.min(F.struct(F.xxhash64(F.lit(i), "id"), "id"))["id"].alias(f"hub{i}") for i in range(HUBS)])
+
+
 def _star_pairs(postings: DataFrame) -> DataFrame:
-    """Each n-gram's documents paired with the one that is its hub."""
-    return postings.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).filter("a != b").distinct()
+    """Each n-gram's documents paired with those that are its hubs."""
+    hubs = F.explode(F.array(*[f"hub{i}" for i in range(HUBS)])).alias("hub")
+    return postings.select("id", "gram").join(_hubs(postings), "gram").select("id", hubs).filter("id != hub").select(
+        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
 
 
 def _cross_pairs(postings: DataFrame, nodes: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Pairs in different components that share as many prefix n-grams as either demands.
 
-    Of two such documents at least one is outside the component of the n-gram's hub,
+    Of two such documents at least one is outside the component of the n-gram's first hub,
     so only those outside are joined with all; a large component is never joined with itself.
     """
     parts = nodes.select("id", *_folded()).join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     hub_parts = found.select(F.col("id").alias("hub_id"), F.col("component").alias("hub_component"))
-    placed = postings.withColumn("hub_id", F.col("hub.id")).join(hub_parts, "hub_id", "left").join(parts, "id").withColumn(
+    placed = postings.join(_hubs(postings).select("gram", F.col("hub0").alias("hub_id")), "gram").join(hub_parts, "hub_id", "left").join(parts, "id").withColumn(
         "outside", F.col("component") != F.coalesce("hub_component", "hub_id"))
     columns = ["id", "n", "matches", "component", *[f"fold{i}" for i in range(FOLDS)]]
     a = placed.filter("outside").select("gram", *[F.col(c).alias(f"{c}_a") for c in columns])
@@ -209,9 +220,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     copies = filled.select("doc_id", "digest").join(groups, "digest").filter("doc_id != id")
     nodes = filter_by_id(filled, copies, "left_anti", ("doc_id", "digest")).withColumnRenamed("doc_id", "id")
     every = nodes.select("id", "n", "matches", F.explode("prefix").alias("gram"))
-    hubs = every.groupBy("gram").agg(F.count("*").alias("documents"), F.min(F.struct("n", "id")).alias("hub")).filter(
-        "documents > 1").select("gram", "hub")
-    postings = every.join(hubs, "gram").checkpoint()
+    shared = every.groupBy("gram").agg(F.count("*").alias("documents")).filter("documents > 1").select("gram")
+    postings = every.join(shared, "gram").checkpoint()
     links = _verified(_star_pairs(postings), nodes, docs, words, percent).checkpoint()
     found = components(links)
     more = _verified(_cross_pairs(postings, nodes, found, percent), nodes, docs, words, percent).checkpoint()
