@@ -57,6 +57,15 @@ TICKER_YEAR_STATS = T.StructType([
     T.StructField("avg_volume", T.DoubleType()),
 ])
 
+DAILY_VOLUMES = T.StructType([
+    T.StructField("sector", T.StringType()),
+    T.StructField("industry", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("total_volume", T.DoubleType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("year", T.IntegerType()),
+])
+
 INDUSTRY_REPORT = T.StructType([
     T.StructField("sector", T.StringType()),
     T.StructField("industry", T.StringType()),

@@ -102,12 +102,21 @@ def stream_daily_prices(spark: SparkSession, landing: str, table: str, checkpoin
     return read_table(spark, table, CURRENT_PRICES).select(*CURRENT_COLUMNS)
 
 
-def replace_ticker_years(spark: SparkSession, table: str, changed: DataFrame) -> None:
-    """Replace the ticker-years of ``changed`` in the statistics table; other rows stay."""
+def replace_rows(spark: SparkSession, table: str, schema: T.StructType, keys: list[str], changed: DataFrame) -> None:
+    """Replace the rows of a year-partitioned table whose ``keys`` are in ``changed``; other rows stay.
+
+    ``changed`` is checkpointed first, so a streaming batch is computed once.
+    """
     def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return anti_join(stored, new, ["ticker", "year"]).unionByName(new)
+        return anti_join(stored, new, keys).unionByName(new)
 
-    rewrite_years(spark, table, TICKER_YEAR_STATS, changed, merge)
+    checkpoint_root(spark)
+    rewrite_years(spark, table, schema, changed.checkpoint(), merge)
+
+
+def replace_ticker_years(spark: SparkSession, table: str, changed: DataFrame) -> None:
+    """Replace the ticker-years of ``changed`` in the statistics table."""
+    replace_rows(spark, table, TICKER_YEAR_STATS, ["ticker", "year"], changed)
 
 
 def update_ticker_year_stats(spark: SparkSession, state: str, batch: DataFrame, batch_id: int,

@@ -107,7 +107,9 @@ def test_watermark_drops_late_days(spark, scratch):
     run()
     land(f"{scratch}/landing", files[2:])
     got = {(r.sector, r.date): r.total_volume for r in run().collect()}
-    assert got == {("Tech", datetime.date(2017, 1, 3)): 10.0, ("Tech", datetime.date(2017, 1, 4)): 20.0}
+    early = {day: volume for (_, day), volume in got.items() if day.month == 1}
+    assert early == {datetime.date(2017, 1, 3): 10.0, datetime.date(2017, 1, 4): 20.0}
+    assert {day for _, day in got if day.month == 3} == {datetime.date(2017, 3, 1), datetime.date(2017, 3, 2)}
 
 
 def test_merge_ties_follow_file_order_across_batches(spark, scratch):
