@@ -1,8 +1,8 @@
 """Command-line jobs: read a data folder, run a workload, write its result.
 
-Run with ``spark-submit`` (or ``python -m stockyard.plans.jobs``)::
+Run as a module, or give this file to ``spark-submit``::
 
-    spark-submit -m stockyard.plans.jobs ticker-year-stats --data /data/stocks --output /out/stats
+    python -m stockyard.plans.jobs ticker-year-stats --data /data/stocks --output /out/stats
 
 The data folder holds the tables as parquet datasets (``stock_prices``,
 ``stock_listings``, ``price_lines``, ``listing_lines``). Outputs fail if they
