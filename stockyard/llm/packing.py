@@ -8,10 +8,13 @@ tried best first, and branches that waste more than the best packing so far are
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import math
 import os
 import struct
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -106,96 +109,133 @@ def tokenised_pieces(docs: DataFrame, capacity: int, end_id: int, folder: str |
                   "piece int, start long, length long, ids_crc32 long")
 
 
-def completions(counts: np.ndarray, room: int, width: int = 4) -> list[tuple[int, ...]]:
+def _reachable(lengths: list[int], counts: list[int], room: int) -> list[int]:
+    """Bit sets of the sums up to ``room`` that the first 0, 1, 2, ... of ``lengths`` can make."""
+    sums, within = [1], (1 << room + 1) - 1
+    for length, count in zip(lengths, counts, strict=True):
+        made, left, together = sums[-1], min(count, room // length), 1
+        while left:
+            together = min(together, left)
+            made |= made << together * length
+            left -= together
+            together *= 2
+        sums.append(made & within)
+    return sums
+
+
+def _fillings(lengths: list[int], counts: list[int], sums: list[int], total: int) -> Iterator[tuple[int, ...]]:
+    """All ways to make ``total``, those with the largest pieces first."""
+    if not total:
+        yield ()
+        return
+    for at in range(bisect.bisect_right(lengths, total, hi=len(sums) - 1) - 1, -1, -1):
+        if not sums[at + 1] >> total & 1:
+            return
+        length = lengths[at]
+        for times in range(min(counts[at], total // length), 0, -1):
+            if sums[at] >> total - times * length & 1:
+                for rest in _fillings(lengths, counts, sums[:at + 1], total - times * length):
+                    yield (length,) * times + rest
+
+
+def _is_dominated(filling: tuple[int, ...], counts: np.ndarray, lengths: int, room: int) -> bool:
+    """Whether a piece left out could take the place of none, one or several in ``filling`` and waste no more.
+
+    ``lengths`` is the bit set of the lengths in ``counts``.
+    """
+    single = several = 0
+    for length in filling:
+        several |= (single | several) << length
+        single |= 1 << length
+    spare = lengths & ~sum(1 << length for length, used in Counter(filling).items() if counts[length] == used)
+    smaller = single | several | 1
+    return bool(spare & several) or any(spare & smaller << more for more in range(1, room - sum(filling) + 1))
+
+
+def completions(counts: np.ndarray, room: int, looked_at: int = 16) -> Iterator[tuple[int, ...]]:
     """Undominated ways to fill ``room`` with pieces of the lengths in ``counts``, least waste first.
 
     A single piece dominates any pieces that fit in its place, so an exact single
-    comes alone; then follow exact pairs and triples led by the largest piece, and
-    if nothing fits exactly, the fillings with the least waste.
+    comes alone; then follow exact pairs, and then fillings of any number of pieces.
+    The first filling always has the least waste possible; of the alternatives to it,
+    ``looked_at`` are examined.
     """
-    if room <= 0:
-        return [()]
-    if counts[room]:
-        return [(room,)]
+    if room <= 0 or counts[room]:
+        yield (room,) if room > 0 else ()
+        return
     here = np.flatnonzero(counts[:room + 1])
     if not len(here):
-        return [()]
-    found: list[tuple[int, ...]] = []
+        yield ()
+        return
     rest = room - here
-    pairs = here[(counts[rest] > (rest == here)) & (rest > 0) & (here >= rest)][::-1]
-    found += [(int(a), int(room - a)) for a in pairs[:width]]
-    if not found:
-        for a in here[::-1][:32].tolist():
-            left = room - a
-            fit = here[here <= min(a, left)]
-            fit = fit[counts[fit] > (fit == a)]
-            if not len(fit):
-                found.append((a,))
-                continue
-            other = left - fit
-            usable = (other > 0) & (other <= fit)
-            exact = fit[usable][counts[other[usable]] > (other[usable] == fit[usable]).astype(int) + (other[usable] == a)]
-            if len(exact):
-                found.append((a, int(exact[-1]), int(left - exact[-1])))
-                break
-            found.append((a, int(fit[-1])))
-        found.sort(key=lambda filling: (room - sum(filling), -filling[0]))
-    return found[:width]
-
-
-def plan_sequences(lengths: np.ndarray, capacity: int, budget: int = 20_000) -> list[tuple[int, ...]]:
+    for a in here[(counts[rest] > (rest == here)) & (here >= rest)][::-1].tolist():
+        yield a, room - a
+    lengths, numbers = here.tolist(), counts[here].tolist()
+    sums = _reachable(lengths, numbers, room)
+    bits = int.from_bytes(np.packbits(counts[:room + 1] > 0, bitorder="little").tobytes(), "little")
+    possible = (total for total in range(room, 0, -1) if sums[-1] >> total & 1)
+    others = (filling for total in possible for filling in _fillings(lengths, numbers, sums, total))
+    for filling in itertools.islice(others, looked_at):
+        if (len(filling) != 2 or sum(filling) < room) and not _is_dominated(filling, counts, bits, room):
+            yield filling
+
+
+def plan_sequences(lengths: np.ndarray, capacity: int, budget: int = 20_000, width: int = 4) -> list[tuple[int, ...]]:
     """Lengths per sequence, covering all of ``lengths`` with as few sequences as found.
 
-    Depth-first over the completions of each sequence. The first descent takes the
-    best fit everywhere; further ones revise its last choices while ``budget`` steps
-    remain and the packing is not yet proven optimal by the total length.
+    Depth-first over the first ``width`` completions of each sequence. The first descent
+    takes the best fit everywhere; further ones revise its last choices while ``budget``
+    steps remain and the packing is not yet proven optimal by the total length.
     """
     counts = np.bincount(lengths, minlength=capacity + 1)
-    allowed_waste = capacity * math.ceil(lengths.sum() / capacity) - int(lengths.sum())
+    total = int(lengths.sum())
+    fewest = math.ceil(total / capacity)
     best: list[tuple[int, ...]] | None = None
-    stack: list[tuple[list, int]] = []
+    stack: list[tuple[int, list | None]] = []
     taken: list[tuple[int, ...]] = []
     left, wasted, steps = len(lengths), 0, 0
     top = capacity
 
-    def put(filling: tuple[int, ...], sign: int) -> None:
+    def best_fillings(start: int, stop: int) -> list[tuple[int, ...]]:
+        counts[top] -= 1
+        found = [(top, *rest) for rest in itertools.islice(completions(counts, capacity - top), start, stop)]
+        counts[top] += 1
+        return found
+
+    def take(filling: tuple[int, ...], others: list[tuple[int, ...]] | None) -> None:
+        nonlocal left, wasted
         for length in filling:
-            counts[length] += sign
+            counts[length] -= 1
+        taken.append(filling)
+        stack.append((top, others))
+        left -= len(filling)
+        wasted += capacity - sum(filling)
 
     while True:
-        while left and (best is None or wasted < (len(best) * capacity - int(lengths.sum()))):
+        while left and (best is None or wasted < len(best) * capacity - total):
             while not counts[top]:
                 top -= 1
-            counts[top] -= 1
-            options = [(top, *filling) for filling in completions(counts, capacity - top)]
-            counts[top] += 1
-            filling, others = options[0], options[1:]
-            put(filling, -1)
-            taken.append(filling)
-            stack.append((others, top))
-            left -= len(filling)
-            room = capacity - sum(filling)
-            wasted += room
+            take(best_fillings(0, 1)[0], None)
             steps += 1
         if not left and (best is None or len(taken) < len(best)):
             best = list(taken)
-            if len(best) * capacity - int(lengths.sum()) <= allowed_waste:
+            if len(best) <= fewest:
                 return best
         # Return to the last sequence that still has another filling to try.
         while stack:
-            others, top = stack.pop()
+            top, others = stack.pop()
             filling = taken.pop()
-            put(filling, 1)
+            for length in filling:
+                counts[length] += 1
             left += len(filling)
             wasted -= capacity - sum(filling)
             steps += 1
-            if others and steps < budget + 2 * len(lengths):
-                filling = others[0]
-                put(filling, -1)
-                taken.append(filling)
-                stack.append((others[1:], top))
-                left -= len(filling)
-                wasted += capacity - sum(filling)
+            if steps >= budget + 2 * len(lengths):
+                return best or []
+            if others is None:
+                others = best_fillings(1, width)
+            if others:
+                take(others[0], others[1:])
                 break
         else:
             return best or []

@@ -134,6 +134,18 @@ def test_bin_completion_is_optimal_on_small_cases(lengths):
     assert max(map(sum, plan)) <= 10 and len(plan) == -(-sum(lengths) // 10)
 
 
+@pytest.mark.parametrize(("length", "number", "sequences"), [(50, 1000, 50), (1, 3000, 3)])
+def test_short_pieces_fill_their_sequences(length, number, sequences):
+    plan = packing.plan_sequences(np.full(number, length), 1024)
+    assert len(plan) == sequences and sum(map(len, plan)) == number
+
+
+def test_completions_are_the_undominated_fillings():
+    counts = np.bincount([2, 3, 3, 4, 9], minlength=21)
+    assert list(packing.completions(counts, 12)) == [(9, 3)]
+    assert list(packing.completions(counts, 10)) == [(4, 3, 3), (9,)]
+
+
 @pytest.mark.parametrize("window", [3, 4, 10])
 def test_contamination_equals_window_lookup(spark, window):
     random = np.random.default_rng(window)
