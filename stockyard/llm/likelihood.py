@@ -91,9 +91,9 @@ class WindowNetwork:
     output_bias: np.ndarray
 
     def hidden(self, around: np.ndarray) -> np.ndarray:
-        total = self.bias + self.tables[0][around[0]]
+        total = self.bias + self.tables[0].take(around[0], axis=0)
         for table, classes in zip(self.tables[1:], around[1:], strict=True):
-            total += table[classes]
+            total += table.take(classes, axis=0)
         return np.tanh(total, out=total)
 
     def log_probabilities(self, around: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -104,36 +104,36 @@ class WindowNetwork:
         return chosen - np.log(np.exp(logits, out=logits).sum(axis=1))
 
 
-def train_network(around: np.ndarray, classes: np.ndarray, width: int = 24, passes: int = 4,
-                  rate: float = 0.01, seed: int = 7) -> WindowNetwork:
-    """Fit the network to (neighbours, class) examples with Adam on small batches."""
+def first_network(classes: np.ndarray, width: int = 24, seed: int = 7) -> WindowNetwork:
+    """An untrained network that gives each class its share of ``classes``, counts per class."""
     random = np.random.default_rng(seed)
-    shares = np.bincount(classes, minlength=CLASSES) + 1.0
-    weights = [random.normal(0, 0.1, (len(_OFFSETS), CLASSES + 1, width)), np.zeros(width),
-               random.normal(0, 0.1, (width, CLASSES)), np.log(shares / shares.sum())]
-    weights = [w.astype(np.float32) for w in weights]
+    shares = classes + 1.0
+    weights = (random.normal(0, 0.1, (len(_OFFSETS), CLASSES + 1, width)), np.zeros(width),
+               random.normal(0, 0.1, (width, CLASSES)), np.log(shares / shares.sum()))
+    return WindowNetwork(*[w.astype(np.float32) for w in weights])
+
+
+def train_network(start: WindowNetwork, around: np.ndarray, classes: np.ndarray, rate: float = 0.01,
+                  seed: int = 7) -> WindowNetwork:
+    """Take ``start`` once through all (neighbours, class) examples, with Adam on small batches."""
+    weights = [w.copy() for w in (start.tables, start.bias, start.output, start.output_bias)]
     means, squares = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    step = 0
-    for _ in range(passes):
-        order = random.permutation(len(classes))
-        for batch in np.array_split(order, max(1, len(order) // 1024)) if len(order) else []:
-            network = WindowNetwork(*weights)
-            near, target = around[:, batch], classes[batch]
-            hidden = network.hidden(near)
-            logits = hidden @ weights[2] + weights[3]
-            error = np.exp(logits - logits.max(axis=1, keepdims=True))
-            error /= error.sum(axis=1, keepdims=True)
-            error[np.arange(len(batch)), target] -= 1
-            error /= len(batch)
-            back = (error @ weights[2].T) * (1 - hidden ** 2)
-            tables = np.zeros_like(weights[0])
-            for k in range(len(_OFFSETS)):
-                np.add.at(tables[k], near[k], back)
-            step += 1
-            for i, gradient in enumerate((tables, back.sum(axis=0), hidden.T @ error, error.sum(axis=0))):
-                means[i] += 0.1 * (gradient - means[i])
-                squares[i] += 0.001 * (gradient ** 2 - squares[i])
-                weights[i] -= rate * (means[i] / (1 - 0.9 ** step)) / (np.sqrt(squares[i] / (1 - 0.999 ** step)) + 1e-8)
+    order = np.random.default_rng(seed).permutation(len(classes))
+    marks = np.arange(CLASSES + 1, dtype=np.uint8)[:, None]
+    for step, batch in enumerate(np.array_split(order, max(1, len(order) // 1024)) if len(order) else [], 1):
+        near, target = around[:, batch], classes[batch]
+        hidden = WindowNetwork(*weights).hidden(near)
+        logits = hidden @ weights[2] + weights[3]
+        error = np.exp(logits - logits.max(axis=1, keepdims=True))
+        error /= error.sum(axis=1, keepdims=True)
+        error[np.arange(len(batch)), target] -= 1
+        error /= len(batch)
+        back = (error @ weights[2].T) * (1 - hidden ** 2)
+        tables = np.stack([(marks == row).astype(np.float32) @ back for row in near])
+        for i, gradient in enumerate((tables, back.sum(axis=0), hidden.T @ error, error.sum(axis=0))):
+            means[i] += 0.1 * (gradient - means[i])
+            squares[i] += 0.001 * (gradient ** 2 - squares[i])
+            weights[i] -= rate * (means[i] / (1 - 0.9 ** step)) / (np.sqrt(squares[i] / (1 - 0.999 ** step)) + 1e-8)
     return WindowNetwork(*weights)
 
 
@@ -156,31 +156,69 @@ class LikelihoodModel:
         return np.diff(np.r_[0, np.cumsum(found)][firsts])
 
 
-def train(docs: DataFrame, examples: int = 400_000) -> LikelihoodModel:
-    """Learn from all texts of ``docs`` (text): counts of every word, and a network.
+def class_shards(docs: DataFrame, classes: np.ndarray, shards: int) -> DataFrame:
+    """The classes of all words of ``docs`` (doc_id, text), dealt by document into about ``shards`` rows.
 
-    The counts cover the whole corpus. The network sees about ``examples`` word
-    positions, spread over all texts and chosen by a hash of the words around them.
+    Two edge marks stand before, between and after the documents of a shard. What a
+    shard holds depends on the documents alone, not on how the table is partitioned.
     """
-    counts = word_counts(docs)
-    classes, shares = word_classes(counts)
     shared = docs.sparkSession.sparkContext.broadcast(classes)
-    every = max(1, int(counts.sum()) // examples)
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, words, firsts in _words(batch.column("text")):
+                seen = shared.value[words].tobytes()
+                found = [seen[a:b] for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column("shard").slice(row, len(found)), pa.array(found, pa.binary())],
+                                                 names=["shard", "classes"])
+
+    def join(shard: pa.Table) -> pa.Table:
+        edge = bytes([_EDGE, _EDGE])
+        texts = sorted(text for text in shard.column("classes").to_pylist() if text)
+        return pa.table({"classes": pa.array([edge + b"".join(text + edge for text in texts)], pa.binary())})
+
+    dealt = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"), "text")
+    return dealt.mapInArrow(encode, "shard long, classes binary").groupBy("shard").applyInArrow(join, "classes binary")
+
+
+def train_pass(shards: DataFrame, start: WindowNetwork) -> WindowNetwork:
+    """Train on every word of ``shards``, each from ``start``, and average the networks by their numbers of words."""
+    weights = (start.tables, start.bias, start.output, start.output_bias)
+    shared = shards.sparkSession.sparkContext.broadcast(start)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 + sum(w.size for w in weights))
         for batch in batches:
-            for _, words, firsts in _words(batch.column("text")):
-                seen = shared.value[words]
-                near = np.r_[words[-1:], words[:-1]].astype(np.uint64) * np.uint64(BUCKETS) + words.astype(np.uint64)
-                chosen = np.flatnonzero(text_arrays.mix(near) % np.uint64(every) == 0)
-                rows = np.vstack([_windows(seen, firsts)[:, chosen], seen[chosen]])
-                yield pa.RecordBatch.from_arrays([pa.array([rows.tobytes()], pa.binary())], names=["examples"])
-
-    found = [np.frombuffer(bytes(r.examples), np.uint8).reshape(len(_OFFSETS) + 1, -1)
-             for r in docs.select("text").mapInArrow(choose, "examples binary").toLocalIterator()]
-    gathered = np.hstack([*found, np.empty((len(_OFFSETS) + 1, 0), np.uint8)])
-    gathered = gathered[:, np.lexsort(gathered)]
-    return LikelihoodModel(classes, shares, train_network(gathered[:-1], gathered[-1]))
+            for shard in batch.column("classes"):
+                seen = np.frombuffer(shard.as_py(), np.uint8)
+                at = np.flatnonzero(seen != _EDGE)
+                learned = train_network(shared.value, np.stack([seen[at + offset] for offset in _OFFSETS]), seen[at])
+                parts = (learned.tables, learned.bias, learned.output, learned.output_bias)
+                total += len(at) * np.concatenate([[1.0], *map(np.ravel, parts)])
+        if total[0]:
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["place", "value"])
+
+    sums = shards.mapInArrow(learn, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+    if sums.empty:
+        return start
+    values = sums.sort_values("place")["value"].to_numpy()
+    parts = np.split(values[1:] / values[0], np.cumsum([w.size for w in weights])[:-1])
+    return WindowNetwork(*[part.reshape(w.shape).astype(np.float32) for part, w in zip(parts, weights, strict=True)])
+
+
+def train(docs: DataFrame, passes: int = 4, words_per_shard: int = 2_000_000) -> LikelihoodModel:
+    """Learn from all texts of ``docs`` (doc_id, text): counts of every word, and a network.
+
+    The network sees every word of the corpus in each of the ``passes``. Shards of about
+    ``words_per_shard`` words are learned side by side and combined after each pass.
+    """
+    counts = word_counts(docs)
+    classes, shares = word_classes(counts)
+    network = first_network(np.bincount(classes, counts, CLASSES))
+    shards = class_shards(docs, classes, max(1, round(int(counts.sum()) / words_per_shard))).checkpoint()
+    for _ in range(passes):
+        network = train_pass(shards, network)
+    return LikelihoodModel(classes, shares, network)
 
 
 def score_likelihood(docs: DataFrame, model: LikelihoodModel) -> DataFrame:

@@ -218,3 +218,11 @@ def test_likelihood_prefers_seen_word_order(spark, odd_docs, no_docs):
     seen, mixed, empty = likelihood.score_likelihood(probes, model).orderBy("doc_id").collect()
     assert seen.log_likelihood > mixed.log_likelihood + 5 and (empty.n_words, empty.log_likelihood, empty.per_word) == (0, 0, None)
     assert likelihood.score_likelihood(odd_docs, likelihood.train(no_docs)).count() == odd_docs.count()
+
+
+def test_likelihood_learns_every_frequent_word_pair(spark):
+    words = [f"word{i}" for i in range(20)]
+    docs = spark.range(100).select(F.col("id").alias("doc_id"), F.repeat(F.lit(" ".join(words) + " "), 600).alias("text"))
+    model = likelihood.train(docs, words_per_shard=400_000)
+    score = likelihood.score_likelihood(docs.limit(1), model).first()
+    assert score.n_words == 12_000 and score.per_word > -0.1
