@@ -3,11 +3,10 @@
 Strict patterns give the base findings. Looser generators then propose further,
 overlapping spans: numbers inside longer digit chains, phone numbers without a
 country code, addresses spelled with "(at)". Boosted trees over each span's format
-and surroundings, fitted to the base findings of the whole table, score these; a
-threshold per kind, set for high precision, decides which are added.
+and surroundings, fitted to the labelled ``EXAMPLES``, score these; a threshold per
+kind, set for high precision, decides which are added.
 
-Everything but the fitting runs as column expressions. The trees are fitted to counts
-per combination of features, a table of at most a few hundred rows.
+Everything but the fitting runs as column expressions.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.llm.text_columns import whole_text
@@ -40,6 +39,33 @@ LOOSE = {
 }
 #: Words that often stand before personal data, in the four languages of the corpus.
 CUES = r"(?i)(?:e-?mail|correo|tel|phone|call|fax|mobil|handy|card|carte|karte|tarjeta|visa|server|host|ip)[^A-Za-z]*$"
+#: Made-up texts with one candidate of a kind each, and whether it is personal data. They
+#: show the forms that the strict patterns miss, and what only looks like them.
+EXAMPLES = (
+    ("email", "ask jane.roe (at) mail (dot) example (dot) org today", True),
+    ("email", "e-mail: jane.roe [at] example [dot] org", True),
+    ("email", "e-mail: jane.roe @ example.org", True),
+    ("email", "lunch @ example.org at noon", False),
+    ("email", "scores @ 3.50 each", False),
+    ("email", "look (at) figure.7 again", False),
+    ("ip", "the host 10.20.30.40 answers", True),
+    ("ip", "it came from 10.20.30.40 again", True),
+    ("ip", "see section 10.20.30.400 there", False),
+    ("ip", "the host 10.20.30.400 answers", False),
+    ("card", "my card 4111 1111 1111 1111 expires", True),
+    ("card", "paid with 4111-1111-1111-1111 then", True),
+    ("card", "paid with 4111111111111111 then", True),
+    ("card", "my card 4111 1111 1111 1112 expires", False),
+    ("card", "order 4111-1111-1111-1112 came", False),
+    ("card", "order 4111111111111112 came", False),
+    ("phone", "reach us at (555) 123-4567 today", True),
+    ("phone", "phone: (555) 123-4567", True),
+    ("phone", "phone: 555-123-4567", True),
+    ("phone", "reach us at +1 555 123 4567 today", True),
+    ("phone", "values 555 123 4567 in the table", False),
+    ("phone", "part X-555-123-4567 is sold out", False),
+    ("phone", "part X-(555) 123-4567 is sold out", False),
+)
 FEATURES = ("valid", "plus", "separated", "cue", "joined", "usual_size", "spelled")
 
 
@@ -88,7 +114,7 @@ def _features(kind: str, span: Column) -> Column:
     """The span's format and surroundings as one bit per name in ``FEATURES``."""
     match = span["match"]
     size = F.length(_digits(match))
-    usual = {"email": match.rlike(r"\.[A-Za-z]{2,}$"), "ip": size >= 7, "card": size == 16, "phone": size >= 10}[kind]
+    usual = {"email": match.rlike(r"(?:\.|\(dot\)|\[dot\]) ?[A-Za-z]{2,}$"), "ip": size >= 7, "card": size == 16, "phone": size >= 10}[kind]
     bits = [VALID[kind](match), match.startswith("+"), match.rlike(r"[0-9][ ().-]+[0-9]"), span["before"].rlike(CUES),
             span["before"].rlike("[A-Za-z0-9@._-]$") | span["after"].rlike("^[A-Za-z0-9@_]"), usual,
             match.rlike(r"\(|\[")]
@@ -108,17 +134,14 @@ def _proposed_spans(number: int, kind: str) -> Column:
 def find_spans(docs: DataFrame) -> DataFrame:
     """Base findings and candidate spans of every text: doc_id, base and proposed.
 
-    ``base`` holds (start, kind number, end); ``proposed`` adds the features and
-    whether the same span is a base finding.
+    ``base`` holds (start, kind number, end); ``proposed`` adds the features.
     """
     text = whole_text(F.col("text"))
     found = docs.select("doc_id", *[_matches(text, BASE[kind]).alias(f"base_{kind}") for kind in KINDS],
                         *[_matches(text, LOOSE[kind]).alias(f"loose_{kind}") for kind in KINDS])
     base = [_valid_spans(n, kind) for n, kind in enumerate(KINDS)]
     proposed = [_proposed_spans(n, kind) for n, kind in enumerate(KINDS)]
-    return found.select("doc_id", F.array_sort(F.concat(*base)).alias("base"), F.concat(*proposed).alias("proposed")).select(
-        "doc_id", "base", F.transform("proposed", lambda s: s.withField("known", F.array_contains(
-            F.col("base"), F.struct(s["start"], s["kind"], s["end"])))).alias("proposed"))
+    return found.select("doc_id", F.array_sort(F.concat(*base)).alias("base"), F.concat(*proposed).alias("proposed"))
 
 
 @dataclass
@@ -147,14 +170,14 @@ def _code(kind: int, features: int) -> int:
 
 
 def fit(counts: list[tuple[int, int, bool, int]], rounds: int = 30, rate: float = 0.5, precision: float = 0.98) -> SpanModel:
-    """Boost trees on (kind, features, known, count) rows and calibrate each kind's threshold.
+    """Boost trees on (kind, features, personal, count) rows and calibrate each kind's threshold.
 
-    The threshold is the lowest score from which on at least ``precision`` of a kind's
-    spans are known findings; without any such score the kind gets no further spans.
+    From the threshold on, at least ``precision`` of a kind's spans are personal data at
+    every single score; without any such score the kind gets no further spans.
     """
     cells: dict[int, list[float]] = {}
-    for kind, features, known, n in counts:
-        cells.setdefault(_code(kind, features), [0.0, 0.0])[bool(known)] += n
+    for kind, features, personal, n in counts:
+        cells.setdefault(_code(kind, features), [0.0, 0.0])[bool(personal)] += n
     positive, total = sum(c[1] for c in cells.values()), sum(map(sum, cells.values()))
     model = SpanModel(math.log((positive + 1) / (total - positive + 1)), [], [math.inf] * len(KINDS))
     bits = range(len(FEATURES) + len(KINDS))
@@ -176,15 +199,26 @@ def fit(counts: list[tuple[int, int, bool, int]], rounds: int = 30, rate: float
                     best = (gain, a, b, tuple(rate * g / h for g, h in sums))
         model.trees.append(best[1:])
     for kind in range(len(KINDS)):
-        own = sorted(((model.score(code), c) for code, c in cells.items() if code >> (len(FEATURES) + kind) & 1), reverse=True)
-        yes = no = 0.0
-        for score, cell in own:
-            no, yes = no + cell[0], yes + cell[1]
-            if yes >= precision * (yes + no):
-                model.thresholds[kind] = score
+        levels: dict[float, list[float]] = {}
+        for code, cell in cells.items():
+            if code >> (len(FEATURES) + kind) & 1:
+                level = levels.setdefault(model.score(code), [0.0, 0.0])
+                level[0] += cell[0]
+                level[1] += cell[1]
+        for score, (no, yes) in sorted(levels.items(), reverse=True):
+            if yes < precision * (yes + no):
+                break
+            model.thresholds[kind] = score
     return model
 
 
+def learn(spark: SparkSession) -> SpanModel:
+    """The model fitted to ``EXAMPLES``."""
+    texts = spark.createDataFrame([(i, text) for i, (_, text, _) in enumerate(EXAMPLES)], "doc_id int, text string")
+    spans = find_spans(texts).select("doc_id", F.explode("proposed").alias("s")).select("doc_id", "s.kind", "s.features")
+    return fit([(kind, features, EXAMPLES[i][2], 1) for i, kind, features in spans.collect() if KINDS[kind] == EXAMPLES[i][0]])
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Personal data in every whole text of ``docs`` (doc_id, text), as code-point spans.
 
@@ -194,8 +228,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     texts have no spans, and each row gives one, repeated rows included.
     """
     found = find_spans(docs).checkpoint()
-    counts = found.select(F.explode("proposed").alias("s")).groupBy("s.kind", "s.features", "s.known").count()
-    model = fit([tuple(row) for row in counts.collect()])
+    model = learn(docs.sparkSession)
     limits = F.array(*[F.lit(limit) for limit in model.thresholds])
 
     def added(span: Column) -> Column:

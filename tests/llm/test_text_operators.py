@@ -191,6 +191,15 @@ def test_personal_data_trees_separate_known_from_unknown():
     assert personal_data.fit([]).thresholds[0] == float("inf")
 
 
+def test_personal_data_adds_common_loose_forms(spark):
+    # Made-up addresses and numbers.
+    loose = ["write to bob (at) host (dot) org soon", "we are on (555) 987-6543 now", "tel 555-987-6543"]
+    other = ["rows 555 987 6543 of it", "dinner @ example.com tonight"]
+    docs = spark.createDataFrame(list(enumerate([*loose * 20, *other * 20, *["a.b@example.com"] * 5])), "doc_id long, text string")
+    found = {r.doc_id: len(r.spans) for r in personal_data.find_personal_data(docs).collect()}
+    assert found == {i: int(i < 60 or i >= 100) for i in range(105)}
+
+
 def test_language_and_quality_on_held_out_rows(spark, data_root, odd_docs, no_docs):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
