@@ -12,15 +12,19 @@ from pyspark.sql import functions as F
 from stockyard.llm import (
     decontamination,
     exact_dedup,
+    hard_negatives,
     language_id,
     likelihood,
     line_dedup,
     near_duplicates as near,
     packing,
     personal_data,
+    prefix_trie,
     quality,
+    simhash,
     token_counts,
 )
+from stockyard.llm.list_digests import EMPTY, list_digests
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -102,3 +106,27 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     model = language_id.train(docs.filter(~_in_fold(3, 1)))
     return language_id.identify(docs, model).select("doc_id", _in_fold(3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints over three-word shingles differ in 3 bits at most."""
+    found = simhash.similar_fingerprints(read(spark, folder, "documents"), words=3, distance=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The trie of conversation beginnings, with a digest of the conversations that end at each node."""
+    trie, ends = prefix_trie.prefix_trie(turns, conversations)
+
+    def key(node: Column) -> Column:
+        return F.unhex(F.concat(*[F.lpad(F.hex(node[part]), 16, "0") for part in ("depth", "a", "b")]))
+
+    digests = list_digests(ends.select(key(F.col("node")).alias("group"), F.col("conv_id").alias("id")))
+    return trie.withColumn("group", key(F.col("node"))).join(digests, "group", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("sha256", F.lit(EMPTY)).alias("ends_sha256"))
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every vector whose id is divisible by 50, against all vectors."""
+    return hard_negatives.hard_negatives(vectors, vectors.filter("vec_id % 50 = 0"))
