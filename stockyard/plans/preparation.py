@@ -8,7 +8,10 @@ written. Labels that are null become ``N/A`` and commas in names become spaces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.numeric import nan_to_null
@@ -153,3 +156,31 @@ def export_quotes_csv(quotes: DataFrame, path: str, mode: str | None = None) ->
 def clean_measures(quotes: DataFrame) -> DataFrame:
     """NaN prices and volumes become null so that aggregates skip them."""
     return quotes.withColumns({c: nan_to_null(c) for c in ["open", "close", "low", "high", "volume"]})
+
+
+def with_faults(prices: DataFrame) -> DataFrame:
+    """``prices`` with ``reasons``: what makes a row implausible, judged by that row alone; empty for sound rows.
+
+    NaN counts as null. Comparisons with a null value are skipped.
+    """
+    value = {c: nan_to_null(c) for c in ["open", "close", "low", "high", "volume"]}
+    traded = [value[c] for c in ("open", "close", "low", "high")]
+    missing = reduce(or_, [c.isNull() for c in value.values()], F.col("ticker").isNull() | F.col("date").isNull())
+    outside = [value[c] < value["low"] for c in ("open", "close")] + [value[c] > value["high"] for c in ("open", "close", "low")]
+    faults = {"missing": missing, "not_positive": _any(c <= 0 for c in traded), "negative_volume": _any([value["volume"] < 0]),
+              "outside_range": _any(outside)}
+    return prices.withColumn("reasons", F.array_compact(F.array(*[F.when(found, name) for name, found in faults.items()])))
+
+
+def _any(conditions) -> Column:
+    return reduce(or_, [F.coalesce(c, F.lit(False)) for c in conditions])
+
+
+def split_suspect_prices(prices: DataFrame, sound: str, quarantine: str) -> None:
+    """Write plausible price rows to the folder ``sound`` and the others, with their reasons, to ``quarantine``.
+
+    Together they hold every row once.
+    """
+    judged = with_faults(prices)
+    judged.where(F.size("reasons") == 0).drop("reasons").write.parquet(sound)
+    judged.where(F.size("reasons") > 0).write.parquet(quarantine)

@@ -15,7 +15,7 @@ from stockyard import schemas
 from stockyard.functions.text import split_line
 from stockyard.operators.ranking import sort_by_group_metric, sort_by_keys, sort_by_metric
 from stockyard.plans import approximate, augmentation, industry_reports, ingestion, modeling, preparation
-from stockyard.plans import price_history, ticker_reports
+from stockyard.plans import deliveries, overviews, price_history, price_patterns, ticker_reports
 from stockyard.session import checkpoint_root, scratch_path
 from stockyard.sources import landed
 from stockyard.sources.files import read_csv, write_csv, write_text
@@ -350,3 +350,52 @@ def ticker_year_stats_by_exchange(spark: SparkSession, folder: str) -> DataFrame
 def sample_prices_by_ticker_year(spark: SparkSession, folder: str) -> DataFrame:
     """A tenth of the prices that keeps every ticker and year."""
     return price_history.sample_prices_by_ticker_year(read_prices(spark, folder))
+
+
+def returns_as_delivered(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_root(spark)
+    return deliveries.returns_as_delivered(landed.parse_price_lines(read_price_lines(spark, folder)))
+
+
+def resent_file_changes(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_root(spark)
+    return deliveries.resent_file_changes(read_price_lines(spark, folder))
+
+
+def ticker_rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    return price_patterns.ticker_rolling_volatility(_returns(spark, folder)[0])
+
+
+def overlapping_drawdowns(spark: SparkSession, folder: str) -> DataFrame:
+    returns, listed = _returns(spark, folder)
+    return price_patterns.overlapping_drawdowns(price_history.ticker_drawdowns(returns), listed)
+
+
+def momentum_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return price_patterns.momentum_backtest(_returns(spark, folder)[0].checkpoint())
+
+
+def ticker_count_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return overviews.ticker_count_cube(*_priced(spark, folder))
+
+
+def trailing_year_change_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one summary per trading day, then answer every trailing year from the stored table."""
+    path = scratch_path(spark, "daily-change-summaries")
+    overviews.daily_change_summaries(industry_reports.daily_price_change(_quotes(spark, folder))).write.parquet(path)
+    return overviews.trailing_year_quantiles(spark.read.parquet(path))
+
+
+def suspect_price_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the prices into a table of sound rows and a quarantine, and return the quarantine."""
+    base = scratch_path(spark, "checked-prices")
+    preparation.split_suspect_prices(read_prices(spark, folder), f"{base}/sound", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/quarantine")
+
+
+def correlated_ticker_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return price_patterns.correlated_ticker_pairs(_returns(spark, folder)[0].checkpoint())
+
+
+def price_level_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return price_patterns.price_level_segments(_returns(spark, folder)[0])

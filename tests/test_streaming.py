@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockyard.plans import ingestion
 from stockyard.sources.landed import parse_price_lines
-from stockyard.streaming import incremental, price_files
+from stockyard.streaming import deliveries, incremental, price_files
 
 T0 = datetime.datetime(2019, 1, 2)
 
@@ -121,3 +121,50 @@ def test_merge_ties_follow_file_order_across_batches(spark, scratch):
     incremental.merge_price_files(spark, lines.where(F.col("path") == "p/b.csv"), f"{scratch}/t")
     got = incremental.merge_price_files(spark, lines.where(F.col("path") == "p/a.csv"), f"{scratch}/t").collect()
     assert [r.close for r in got] == [2.0]
+
+
+def test_bursts_go_on_after_a_restart_and_can_be_joined(spark, scratch):
+    hours = [0, 24, 24 + 7 * 24, 400, 1000]  # a pause of exactly seven days doesn't end a burst
+    files = [(f"p{i}.csv", T0 + datetime.timedelta(hours=h), FILES[0][2] if i != 1 else [""]) for i, h in enumerate(hours)]
+    late = ("late.csv", T0 + datetime.timedelta(hours=300), FILES[1][2])
+
+    def run():
+        return deliveries.stream_delivery_bursts(spark, f"{scratch}/landing", f"{scratch}/bursts", f"{scratch}/ck", files_per_trigger=2)
+
+    def bursts(landed):
+        out = []
+        for _, when, lines in sorted(landed, key=lambda f: f[1]):
+            if not out or when - out[-1][1] > datetime.timedelta(days=7):
+                out.append([when, when, 0, 0, 0, 0])
+            good = sum(line[:4] in ("AAA,", "BBB,") for line in lines)
+            bad = sum(line.startswith("BAD") for line in lines)
+            out[-1] = [out[-1][0], when, *(x + y for x, y in zip(out[-1][2:], (1, len(lines), good, bad)))]
+        return [tuple(b) for b in out]
+
+    land(f"{scratch}/landing", files[:4])
+    assert sorted(tuple(r) for r in run().collect()) == bursts(files[:4])
+    land(f"{scratch}/landing", [files[4], late])
+    assert len(bursts(files)) == 3 and len(bursts([*files, late])) == 2
+    assert sorted(tuple(r) for r in run().collect()) == bursts([*files, late])
+
+
+def test_prices_meet_companies_whichever_lands_first(spark, scratch):
+    def run():
+        got = deliveries.stream_match_companies(spark, f"{scratch}/prices", f"{scratch}/companies", f"{scratch}/out", f"{scratch}/ck", 1)
+        return sorted((r.path, r.line_no, r.ticker, r.listing_path, r.listing_line_no, r.name, r.matched_at) for r in got.collect())
+
+    later = T0 + datetime.timedelta(days=900)
+    header = LISTINGS[0]
+    nameless = ("prices/d.csv", T0, [",1,1,1,1,1,1,2017-01-03"])
+    land(f"{scratch}/prices", [FILES[0], nameless])
+    land(f"{scratch}/companies", [("one.csv", T0, [header, "AAA,NYSE,Alder,,"])])
+    a, b, c = "prices/a.csv", "prices/b.csv", "one.csv"
+    alone = ("prices/d.csv", 1, None, None, None, None, None)
+    assert run() == [(a, 2, "AAA", c, 2, "Alder", T0), (a, 3, "AAA", c, 2, "Alder", T0), (a, 5, "BBB", None, None, None, None), alone]
+    land(f"{scratch}/prices", [FILES[1]])
+    land(f"{scratch}/companies", [("two.csv", later, [header, "BBB,NYSE,Birch,,", "BBB,NASDAQ,Birch 2,,", "CCC,NYSE,Cedar,,"])])
+    second = FILES[1][1]
+    assert run() == [
+        (a, 2, "AAA", c, 2, "Alder", T0), (a, 3, "AAA", c, 2, "Alder", T0),
+        (a, 5, "BBB", "two.csv", 2, "Birch", later), (a, 5, "BBB", "two.csv", 3, "Birch 2", later), (b, 2, "AAA", c, 2, "Alder", second),
+        (b, 3, "BBB", "two.csv", 2, "Birch", later), (b, 3, "BBB", "two.csv", 3, "Birch 2", later), alone]
