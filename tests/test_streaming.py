@@ -125,7 +125,7 @@ def test_merge_ties_follow_file_order_across_batches(spark, scratch):
 
 def test_bursts_go_on_after_a_restart_and_can_be_joined(spark, scratch):
     hours = [0, 24, 24 + 7 * 24, 400, 1000]  # a pause of exactly seven days doesn't end a burst
-    files = [(f"p{i}.csv", T0 + datetime.timedelta(hours=h), FILES[0][2] if i != 1 else [""]) for i, h in enumerate(hours)]
+    files = [(f"p{i}.csv", T0 + datetime.timedelta(hours=h), FILES[0][2] if i != 1 else ["", ""]) for i, h in enumerate(hours)]
     late = ("late.csv", T0 + datetime.timedelta(hours=300), FILES[1][2])
 
     def run():
