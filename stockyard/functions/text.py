@@ -6,7 +6,6 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 ColumnOrName = Column | str
 
@@ -49,12 +48,6 @@ def split_fields(c: ColumnOrName, sep: str, names: list[str]) -> Column:
     return F.struct(*[F.get(parts, i).alias(name) for i, name in enumerate(names)])
 
 
-def split_line(c: ColumnOrName, sep: str, schema: T.StructType) -> Column:
-    """A line of :func:`format_row` as a struct with the fields of ``schema``; an empty field is null."""
-    parts = F.split(_col(c), re.escape(sep), -1)
-    return F.struct(*[F.nullif(F.get(parts, i), F.lit("")).cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
-
-
 def format_row(cols: list[ColumnOrName], sep: str = "\t") -> Column:
     """Join fields into one line; a null field is written as an empty field."""
     return F.concat_ws(sep, *[F.coalesce(_col(c).cast("string"), F.lit("")) for c in cols])

@@ -32,8 +32,11 @@ def with_identity(quotes: DataFrame) -> DataFrame:
 
 
 def quotes_with_identity(spark: SparkSession, folder: str) -> DataFrame:
-    """Prepared quotes of a data folder with the columns of :func:`with_identity`."""
-    return with_identity(prepare_quotes(read_prices(spark, folder), read_listings(spark, folder)))
+    """Prepared quotes of a data folder with the columns of :func:`with_identity`.
+
+    Drawing samples reads them several times, so they are prepared once and checkpointed.
+    """
+    return with_identity(prepare_quotes(read_prices(spark, folder), read_listings(spark, folder))).checkpoint()
 
 
 def sample_quotes(quotes: DataFrame, n: int, seed: int, key: list[str] = ROW_IDENTITY) -> DataFrame:

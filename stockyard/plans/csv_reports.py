@@ -12,20 +12,23 @@ from stockyard.plans.ticker_reports import ticker_year_stats
 from stockyard.sources.files import read_csv, read_csv_by_header, write_csv
 
 
-def quotes_from_csv(spark: SparkSession, prices_path: str, listings_path: str) -> DataFrame:
-    """Prepared quotes of two raw CSV files, whose columns are found by their headers."""
+def quotes_from_csv(spark: SparkSession, prices_path: str, listings_path: str, line_breaks: bool = False) -> DataFrame:
+    """Prepared quotes of two raw CSV files, whose columns are found by their headers.
+
+    Set ``line_breaks`` if names or labels may hold some; prices never do.
+    """
     return prepare_quotes(read_csv_by_header(spark, prices_path, schemas.PRICES),
-                          read_csv_by_header(spark, listings_path, schemas.LISTINGS))
+                          read_csv_by_header(spark, listings_path, schemas.LISTINGS, line_breaks))
 
 
 def reports_from_csv(spark: SparkSession, prices_path: str, listings_path: str, output: str,
-                     on_zero: str = "zero", mode: str | None = None) -> DataFrame:
+                     on_zero: str = "zero", mode: str | None = None, line_breaks: bool = False) -> DataFrame:
     """Write ``quotes``, ``ticker_year`` and ``industry_year`` as CSV folders below ``output``.
 
     Both reports are computed from the written quotes. Returns the rows of both, read
     back, with ``report`` naming theirs and null in the columns that it lacks.
     """
-    quotes = export_quotes_csv(quotes_from_csv(spark, prices_path, listings_path), f"{output}/quotes", mode)
+    quotes = export_quotes_csv(quotes_from_csv(spark, prices_path, listings_path, line_breaks), f"{output}/quotes", mode)
     reports = {"ticker_year": (ticker_year_stats(quotes, on_zero), schemas.TICKER_YEAR_STATS),
                "industry_year": (industry_year_peaks(quotes, on_zero=on_zero), schemas.INDUSTRY_REPORT)}
     written = []

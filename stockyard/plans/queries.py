@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard import schemas
-from stockyard.functions.text import split_line
 from stockyard.operators.ranking import sort_by_group_metric, sort_by_keys, sort_by_metric
 from stockyard.plans import approximate, augmentation, industry_reports, ingestion, modeling, preparation
 from stockyard.plans import deliveries, overviews, price_history, price_patterns, ticker_reports
@@ -60,6 +59,18 @@ def _written_csv(report: DataFrame, path: str) -> DataFrame:
     return read_csv(report.sparkSession, path, report.schema)
 
 
+def _written_text(report: DataFrame, path: str) -> DataFrame:
+    """Write a report as text lines, in its order, and return its rows.
+
+    Lines can't tell an empty label from a missing one, or a tab in a name from a separator, so the
+    rows come from what was written, not from reading it.
+    """
+    checkpoint_root(report.sparkSession)
+    report = report.checkpoint()
+    write_text(report, path)
+    return report
+
+
 def _by_sector(report: DataFrame) -> DataFrame:
     """Rows in the order of the industry reports."""
     return sort_by_group_metric(report, ["sector"], "industry_percent_change", ["industry", "year"])
@@ -124,10 +135,8 @@ def ticker_yearly_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticker_year_stats_lines(spark: SparkSession, folder: str) -> DataFrame:
-    path = scratch_path(spark, "ticker-year-lines")
-    write_text(ticker_reports.ticker_year_stats_lines(ticker_reports.ticker_year_aggregates_from_tables(
-        *_inputs(spark, folder))), path)
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    lines = ticker_reports.ticker_year_stats_lines(ticker_reports.ticker_year_aggregates_from_tables(*_inputs(spark, folder)))
+    return _written_text(lines, scratch_path(spark, "ticker-year-lines"))
 
 
 def ticker_year_stats_peek(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,9 +162,7 @@ def industry_year_peaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def industry_year_returns(spark: SparkSession, folder: str) -> DataFrame:
     prices, listed = _priced(spark, folder)
-    path = scratch_path(spark, "industry-year-returns")
-    write_text(industry_reports.industry_year_returns(prices, listed), path)
-    report = spark.read.text(path).select(split_line("value", "\t", schemas.INDUSTRY_REPORT).alias("row")).select("row.*")
+    report = _written_text(industry_reports.industry_year_returns(prices, listed), scratch_path(spark, "industry-year-returns"))
     return sort_by_metric(report, "industry_percent_change", schemas.GROUP)
 
 

@@ -65,16 +65,18 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read files written by :func:`write_csv` back with declared types.
 
     An unquoted empty field is null; a quoted empty field (``""``) is the empty string.
+    Text may hold line breaks, so each file is read whole, by one task.
     """
-    return _restore_empty(_marked_reader(spark).schema(schema).csv(path), schema)
+    return _restore_empty(_marked_reader(spark).option("multiLine", True).schema(schema).csv(path), schema)
 
 
-def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = False) -> DataFrame:
     """Like :func:`read_csv`, for files whose header names the columns of ``schema`` in any order.
 
     Further columns are ignored, a missing one fails, and so does a value that is not of its type.
+    Large files are split over tasks; set ``line_breaks`` if text may hold some, which reads each file whole.
     """
-    text = _marked_reader(spark).csv(path)
+    text = _marked_reader(spark).option("multiLine", line_breaks).csv(path)
     return _restore_empty(text.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), schema)
 
 

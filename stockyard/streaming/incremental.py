@@ -1,10 +1,9 @@
 """Keyed tables kept current as files land: merged daily prices and ticker-year statistics.
 
-Both tables are parquet folders partitioned by year. A batch of new rows only
-rewrites the years it touches: the stored rows of those years are merged with
-the batch, the merge is checkpointed (cutting it loose from the files it is
-about to replace) and written back with dynamic partition overwrite. Merging is
-idempotent, so replaying a batch after a stop leaves the same table.
+A batch of new rows only rewrites the months (prices) or years (statistics) it touches:
+their stored rows are merged with the batch into new folders, which then replace the old
+ones in one step (see ``tables``). Merging is idempotent, so replaying a batch after a stop
+leaves the same table.
 """
 
 from __future__ import annotations
@@ -22,12 +21,13 @@ from stockyard.schemas import TICKER_YEAR_STATS
 from stockyard.session import checkpoint_root
 from stockyard.sources.landed import parse_listing_lines, parse_price_lines
 from stockyard.streaming.sources import read_landed_lines
+from stockyard.streaming.tables import read_table, rewrite_periods
 
 CURRENT_PRICES = T.StructType([
     T.StructField("ticker", T.StringType()), T.StructField("date", T.DateType()),
     *[T.StructField(c, T.DoubleType()) for c in ["open", "close", "adj_close", "low", "high", "volume"]],
     T.StructField("received_at", T.TimestampType()), T.StructField("path", T.StringType()),
-    T.StructField("line_no", T.LongType()), T.StructField("year", T.IntegerType()),
+    T.StructField("line_no", T.LongType()), T.StructField("month", T.IntegerType()),
 ])
 
 PARSED_HISTORY = T.StructType([
@@ -39,44 +39,16 @@ PARSED_HISTORY = T.StructType([
 ])
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a year-partitioned table with at least one year exists at ``path``."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return False
-    return any(s.isDirectory() and s.getPath().getName().startswith("year=") for s in fs.listStatus(root))
-
-
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A year-partitioned table, or an empty frame with ``schema`` if nothing was written yet."""
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
-
-
-def rewrite_years(spark: SparkSession, path: str, schema: T.StructType, changed: DataFrame, merge) -> None:
-    """Replace the years of ``changed`` in the table at ``path`` with ``merge(stored rows, changed)``."""
-    checkpoint_root(spark)
-    years = [r[0] for r in changed.select("year").distinct().collect()]  # a few calendar years per batch
-    if not years:
-        return
-    stored = read_table(spark, path, schema).where(F.col("year").isin(years))
-    merged = merge(stored, changed).select(*[f.name for f in schema.fields]).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year").parquet(path))
-
-
 def merge_into_current_prices(spark: SparkSession, table: str, parsed: DataFrame) -> None:
     """Merge parsed price rows into the current-prices table; the latest arrival wins."""
-    batch = parsed.where(F.col("ticker").isNotNull() & F.col("date").isNotNull()) \
-        .withColumn("year", year_of("date")).checkpoint()
+    checkpoint_root(spark)
+    month = F.year("date") * 100 + F.month("date")
+    batch = parsed.where(F.col("ticker").isNotNull() & F.col("date").isNotNull()).withColumn("month", month).checkpoint()
 
     def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return merge_daily_prices(stored.drop("year"), changed.drop("year")).withColumn("year", year_of("date"))
+        return merge_daily_prices(stored, changed).withColumn("month", month)
 
-    rewrite_years(spark, table, CURRENT_PRICES, batch, merge)
+    rewrite_periods(spark, table, CURRENT_PRICES, "month", batch, merge)
 
 
 def merge_price_files(spark: SparkSession, price_lines: DataFrame, table: str) -> DataFrame:
@@ -111,7 +83,7 @@ def replace_rows(spark: SparkSession, table: str, schema: T.StructType, keys: li
         return anti_join(stored, new, keys).unionByName(new)
 
     checkpoint_root(spark)
-    rewrite_years(spark, table, schema, changed.checkpoint(), merge)
+    rewrite_periods(spark, table, schema, "year", changed.checkpoint(), merge)
 
 
 def replace_ticker_years(spark: SparkSession, table: str, changed: DataFrame) -> None:

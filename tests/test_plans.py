@@ -2,7 +2,7 @@
 
 import pytest
 
-from stockyard.plans import industry_reports, ticker_reports
+from stockyard.plans import augmentation, industry_reports, ticker_reports
 from stockyard.plans.preparation import prepare_quotes
 from stockyard.sources.tables import read_listings, read_prices
 
@@ -31,3 +31,10 @@ def test_ticker_year_stats_partial_aggregation_and_pruned_scan(quotes):
     assert "BroadcastHashJoin" in plan
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "close#" in line]
     assert scans and all("adj_close" not in line and "open#" not in line for line in scans)
+
+
+def test_samples_are_drawn_from_quotes_prepared_once(spark, small_folder):
+    quotes = augmentation.quotes_with_identity(spark, small_folder)
+    drawn = augmentation.augment_quotes(quotes, (50, 100))
+    assert "parquet" not in drawn._jdf.queryExecution().executedPlan().toString()
+    assert drawn.count() == 2 * quotes.count() + 150

@@ -3,11 +3,12 @@
 import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockyard.plans import ingestion
 from stockyard.sources.landed import parse_price_lines
-from stockyard.streaming import deliveries, incremental, price_files
+from stockyard.streaming import deliveries, incremental, price_files, tables
 
 T0 = datetime.datetime(2019, 1, 2)
 
@@ -90,6 +91,25 @@ def test_merge_is_order_and_grouping_free(spark, scratch):
     assert revised.close == 3.5
 
 
+@pytest.mark.parametrize("step", ["_switch", "_files"])
+def test_a_merge_that_stops_changes_nothing_and_can_be_repeated(spark, scratch, monkeypatch, step):
+    lines = line_table(spark, FILES)
+    resent = lines.where(F.col("path") == "prices/c.csv")
+    before = incremental.merge_price_files(spark, lines.where(F.col("path") != "prices/c.csv"), f"{scratch}/t")
+    rows_before = rows(before, before.columns)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(tables, step, stop)
+        incremental.merge_price_files(spark, resent, f"{scratch}/t")
+    now = tables.read_table(spark, f"{scratch}/t", incremental.CURRENT_PRICES).select(before.columns)
+    assert rows(now, now.columns) == rows_before
+    after = incremental.merge_price_files(spark, resent, f"{scratch}/t")
+    assert rows(after, after.columns) == rows(ingestion.upsert_daily_prices(parse_price_lines(lines)), after.columns) != rows_before
+
+
 def test_watermark_drops_late_days(spark, scratch):
     # made-up files: January days, then March days that move the watermark, then a late January re-send
     header = "ticker,open,close,adj_close,low,high,volume,date"
