@@ -32,6 +32,8 @@ FOLDS = 4
 #: Documents of each n-gram that all its others are compared with first. In a group whose members are
 #: only partly similar to any one of them, a single hub would leave many apart.
 HUBS = 3
+#: N-grams with more holders than this get all ``HUBS``, others one. It changes the cost, not the result.
+MANY_HOLDERS = 16
 MOST_MATCHES = 4
 #: Weight of checking one candidate against reading one posting.
 _CHECK_COST = 4.0
@@ -67,9 +69,9 @@ def frequency_levels(docs: DataFrame, words: int) -> np.ndarray:
         met = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(met, pa.int32()), pa.array(total[met])], names=["cell", "n"])
 
-    found = docs.select("text").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    found = docs.select("text").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(CELLS)
-    counts[found["cell"].to_numpy(dtype=np.int64)] = found["n"].to_numpy(dtype=np.float64)
+    counts[found.column("cell").to_numpy()] = found.column("n").to_numpy()
     usual = np.median(counts)
     above = (counts - usual) / (1 + 4 * np.sqrt(usual))
     return np.log2(np.maximum(above, 1)).astype(np.uint8)
@@ -152,9 +154,12 @@ def _folded() -> list[Column]:
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole n-gram sets are similar enough."""
+    """The ``pairs`` (a, b) whose whole n-gram sets are similar enough; bitmaps and sets of other documents stay where they are."""
+    pairs = pairs.checkpoint()
+    met = filter_by_id(nodes.select("id", "n", "bitmap"), pairs.select(F.explode(F.array("a", "b")).alias("id")), "left_semi", ("id",))
+
     def side(name: str) -> DataFrame:
-        return nodes.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("bitmap").alias(f"bitmap_{name}"))
+        return met.select(*[F.col(c).alias(name if c == "id" else f"{c}_{name}") for c in met.columns])
 
     likely = pairs.join(side("b"), "b").join(side("a"), "a").filter(_could_link(_differing_bits(), percent)).select("a", "b").checkpoint()
     if likely.isEmpty():
@@ -168,16 +173,22 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, p
     return both.filter(common * 100 >= union * percent).select("a", "b").distinct()
 
 
-def _hubs(postings: DataFrame) -> DataFrame:
-    """The hubs (hub0, hub1, ...) of each n-gram: the documents that come first in as many random orders."""
-    return postings.groupBy("gram").agg(
-        *[F.min(F.struct(F.xxhash64(F.lit(i), "id"), "id"))["id"].alias(f"hub{i}") for i in range(HUBS)])
+def _with_hubs(every: DataFrame) -> DataFrame:
+    """The postings (id, gram, ...) of n-grams that several documents offer, with each n-gram's hubs.
+
+    Hubs are the documents that come first in as many random orders; n-grams with few holders get one.
+    """
+    shared = every.groupBy("gram").agg(F.count("*").alias("documents")).filter("documents > 1")
+    postings = every.join(shared, "gram").checkpoint()
+    first = [F.min(F.struct(F.xxhash64(F.lit(i), "id"), "id"))["id"] for i in range(HUBS)]
+    hubs = postings.groupBy("gram").agg(F.array(*first).alias("hubs"))
+    wanted = F.when(F.col("documents") > MANY_HOLDERS, HUBS).otherwise(1)
+    return postings.join(hubs, "gram").withColumn("hubs", F.slice("hubs", F.lit(1), wanted)).drop("documents").checkpoint()
 
 
 def _star_pairs(postings: DataFrame) -> DataFrame:
     """Each n-gram's documents paired with those that are its hubs."""
-    hubs = F.explode(F.array(*[f"hub{i}" for i in range(HUBS)])).alias("hub")
-    return postings.select("id", "gram").join(_hubs(postings), "gram").select("id", hubs).filter("id != hub").select(
+    return postings.select("id", F.explode("hubs").alias("hub")).filter("id != hub").select(
         F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
 
 
@@ -189,8 +200,8 @@ def _cross_pairs(postings: DataFrame, nodes: DataFrame, found: DataFrame, percen
     """
     parts = nodes.select("id", *_folded()).join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     hub_parts = found.select(F.col("id").alias("hub_id"), F.col("component").alias("hub_component"))
-    placed = postings.join(_hubs(postings).select("gram", F.col("hub0").alias("hub_id")), "gram").join(hub_parts, "hub_id", "left").join(parts, "id").withColumn(
-        "outside", F.col("component") != F.coalesce("hub_component", "hub_id"))
+    placed = postings.withColumn("hub_id", F.get("hubs", F.lit(0))).drop("hubs").join(hub_parts, "hub_id", "left").join(
+        parts, "id").withColumn("outside", F.col("component") != F.coalesce("hub_component", "hub_id"))
     columns = ["id", "n", "matches", "component", *[f"fold{i}" for i in range(FOLDS)]]
     a = placed.filter("outside").select("gram", *[F.col(c).alias(f"{c}_a") for c in columns])
     b = placed.select("gram", "outside", *[F.col(c).alias(f"{c}_b") for c in columns])
@@ -219,9 +230,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     groups = filled.groupBy("digest").agg(F.min("doc_id").alias("id")).checkpoint()
     copies = filled.select("doc_id", "digest").join(groups, "digest").filter("doc_id != id")
     nodes = filter_by_id(filled, copies, "left_anti", ("doc_id", "digest")).withColumnRenamed("doc_id", "id")
-    every = nodes.select("id", "n", "matches", F.explode("prefix").alias("gram"))
-    shared = every.groupBy("gram").agg(F.count("*").alias("documents")).filter("documents > 1").select("gram")
-    postings = every.join(shared, "gram").checkpoint()
+    postings = _with_hubs(nodes.select("id", "n", "matches", F.explode("prefix").alias("gram")))
     links = _verified(_star_pairs(postings), nodes, docs, words, percent).checkpoint()
     found = components(links)
     more = _verified(_cross_pairs(postings, nodes, found, percent), nodes, docs, words, percent).checkpoint()
