@@ -183,7 +183,7 @@ def _with_hubs(every: DataFrame) -> DataFrame:
     first = [F.min(F.struct(F.xxhash64(F.lit(i), "id"), "id"))["id"] for i in range(HUBS)]
     hubs = postings.groupBy("gram").agg(F.array(*first).alias("hubs"))
     wanted = F.when(F.col("documents") > MANY_HOLDERS, HUBS).otherwise(1)
-    return postings.join(hubs, "gram").withColumn("hubs", F.slice("hubs", F.lit(1), wanted)).drop("documents").checkpoint()
+    return postings.join(hubs, "gram").withColumn("hubs", F.slice("hubs", F.lit(1), wanted)).checkpoint()
 
 
 def _star_pairs(postings: DataFrame) -> DataFrame:
@@ -197,10 +197,12 @@ def _cross_pairs(postings: DataFrame, nodes: DataFrame, found: DataFrame, percen
 
     Of two such documents at least one is outside the component of the n-gram's first hub,
     so only those outside are joined with all; a large component is never joined with itself.
+    Pairs with a hub were compared before, so hubs and n-grams without two other holders are left out.
     """
+    postings = postings.filter((F.col("documents") > F.size("hubs") + 1) & ~F.array_contains("hubs", F.col("id")))
     parts = nodes.select("id", *_folded()).join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     hub_parts = found.select(F.col("id").alias("hub_id"), F.col("component").alias("hub_component"))
-    placed = postings.withColumn("hub_id", F.get("hubs", F.lit(0))).drop("hubs").join(hub_parts, "hub_id", "left").join(
+    placed = postings.withColumn("hub_id", F.get("hubs", F.lit(0))).drop("hubs", "documents").join(hub_parts, "hub_id", "left").join(
         parts, "id").withColumn("outside", F.col("component") != F.coalesce("hub_component", "hub_id"))
     columns = ["id", "n", "matches", "component", *[f"fold{i}" for i in range(FOLDS)]]
     a = placed.filter("outside").select("gram", *[F.col(c).alias(f"{c}_a") for c in columns])
