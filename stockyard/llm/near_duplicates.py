@@ -180,15 +180,17 @@ def _with_hubs(every: DataFrame) -> DataFrame:
     """
     shared = every.groupBy("gram").agg(F.count("*").alias("documents")).filter("documents > 1")
     postings = every.join(shared, "gram").checkpoint()
-    first = [F.min(F.struct(F.xxhash64(F.lit(i), "id"), "id"))["id"] for i in range(HUBS)]
+    first = [F.min(F.struct(F.xxhash64(F.lit(i), "id"), F.struct("id", "n").alias("hub")))["hub"] for i in range(HUBS)]
     hubs = postings.groupBy("gram").agg(F.array(*first).alias("hubs"))
     wanted = F.when(F.col("documents") > MANY_HOLDERS, HUBS).otherwise(1)
     return postings.join(hubs, "gram").withColumn("hubs", F.slice("hubs", F.lit(1), wanted)).checkpoint()
 
 
-def _star_pairs(postings: DataFrame) -> DataFrame:
-    """Each n-gram's documents paired with those that are its hubs."""
-    return postings.select("id", F.explode("hubs").alias("hub")).filter("id != hub").select(
+def _star_pairs(postings: DataFrame, percent: int) -> DataFrame:
+    """Each n-gram's documents paired with those of its hubs whose n-gram sets are of similar size."""
+    met = postings.select("id", F.col("n").alias("n_a"), F.explode("hubs").alias("hub")).select(
+        "id", "n_a", F.col("hub.id").alias("hub"), F.col("hub.n").alias("n_b"))
+    return met.filter((F.col("id") != F.col("hub")) & _could_link(F.lit(0), percent)).select(
         F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
 
 
@@ -199,10 +201,10 @@ def _cross_pairs(postings: DataFrame, nodes: DataFrame, found: DataFrame, percen
     so only those outside are joined with all; a large component is never joined with itself.
     Pairs with a hub were compared before, so hubs and n-grams without two other holders are left out.
     """
-    postings = postings.filter((F.col("documents") > F.size("hubs") + 1) & ~F.array_contains("hubs", F.col("id")))
+    postings = postings.filter((F.col("documents") > F.size("hubs") + 1) & ~F.array_contains("hubs.id", F.col("id")))
     parts = nodes.select("id", *_folded()).join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     hub_parts = found.select(F.col("id").alias("hub_id"), F.col("component").alias("hub_component"))
-    placed = postings.withColumn("hub_id", F.get("hubs", F.lit(0))).drop("hubs", "documents").join(hub_parts, "hub_id", "left").join(
+    placed = postings.withColumn("hub_id", F.get("hubs", F.lit(0))["id"]).drop("hubs", "documents").join(hub_parts, "hub_id", "left").join(
         parts, "id").withColumn("outside", F.col("component") != F.coalesce("hub_component", "hub_id"))
     columns = ["id", "n", "matches", "component", *[f"fold{i}" for i in range(FOLDS)]]
     a = placed.filter("outside").select("gram", *[F.col(c).alias(f"{c}_a") for c in columns])
@@ -233,7 +235,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     copies = filled.select("doc_id", "digest").join(groups, "digest").filter("doc_id != id")
     nodes = filter_by_id(filled, copies, "left_anti", ("doc_id", "digest")).withColumnRenamed("doc_id", "id")
     postings = _with_hubs(nodes.select("id", "n", "matches", F.explode("prefix").alias("gram")))
-    links = _verified(_star_pairs(postings), nodes, docs, words, percent).checkpoint()
+    links = _verified(_star_pairs(postings, percent), nodes, docs, words, percent).checkpoint()
     found = components(links)
     more = _verified(_cross_pairs(postings, nodes, found, percent), nodes, docs, words, percent).checkpoint()
     if not more.isEmpty():
