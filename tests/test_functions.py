@@ -4,7 +4,6 @@ import datetime
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockyard.functions.numeric import percent_change, round_to
