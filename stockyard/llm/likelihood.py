@@ -1,13 +1,15 @@
 """Masked pseudo-likelihood of documents under a bidirectional window network.
 
 Every word is hidden in turn and predicted from the two words on either side; the
-log-probabilities of a document's words add up to its score. A word's probability
-is that of its class, given by the network, times the word's share of the class,
-counted over the whole corpus. The network is trained here, in numpy.
+log-probabilities of a document's words add up to its score. The network is trained
+here, in numpy, on all words of the corpus. It reaches a word by going down a binary
+tree whose leaves are the words: at each node the context decides between left and
+right, so the probabilities of all words add up to one at the cost of a few nodes.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,210 +20,225 @@ from pyspark.sql import functions as F
 
 from stockyard.llm import text_arrays
 
-#: Words are counted in this many hashed buckets, which bounds what a model holds.
-BUCKETS = 1 << 18
-CLASSES = 64
-_EDGE = CLASSES
+WIDTH = 16
 _OFFSETS = (-2, -1, 1, 2)
 _BLOCK = 1 << 20
+#: Nodes of so many levels from the root have many words below them, and are summed as one matrix product.
+_TOP_LEVELS = 7
 
 
-def _words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For runs of rows: the first row, the bucket of every word, and each row's first word."""
+def vocabulary_size(docs: DataFrame) -> int:
+    """Number of word ids, which grows with the cube root of all text, as words are hashed to ids."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return 64 + round(32 * size ** (1 / 3))
+
+
+def _words(texts: pa.Array, n_ids: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For runs of rows: the first row, the id of every word, and each row's first word."""
     for row, data, rows in text_arrays.blocks(texts, _BLOCK):
         starts, ends, firsts = text_arrays.word_bounds(data, rows, text_arrays.NON_SPACE)
-        hashes = text_arrays.word_hashes(data, starts, ends)
-        yield row, (hashes % np.uint64(BUCKETS)).astype(np.int64), firsts
+        yield row, (text_arrays.word_hashes(data, starts, ends) % np.uint64(n_ids)).astype(np.int32), firsts
 
 
-def word_counts(docs: DataFrame) -> np.ndarray:
-    """How often the words of each bucket occur in all texts of ``docs``."""
+def word_counts(docs: DataFrame, n_ids: int) -> np.ndarray:
+    """How often the words of each id occur in all texts of ``docs``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, dtype=np.int64)
+        total = np.zeros(n_ids, dtype=np.int64)
         for batch in batches:
-            for _, words, _ in _words(batch.column("text")):
-                total += np.bincount(words, minlength=BUCKETS)
+            for _, words, _ in _words(batch.column("text"), n_ids):
+                total += np.bincount(words, minlength=n_ids)
         met = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(total[met])], names=["bucket", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(total[met])], names=["id", "n"])
 
-    totals = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    found = totals.toPandas()
-    counts = np.zeros(BUCKETS, dtype=np.int64)
-    counts[found["bucket"].to_numpy(dtype=np.int64)] = found["n"].to_numpy(dtype=np.int64)
+    found = docs.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(n_ids, dtype=np.int64)
+    counts[found["id"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 
-def word_classes(counts: np.ndarray, own: int = 48) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each bucket, and the log share of its words in the class.
-
-    The ``own`` most frequent buckets are classes of their own. The others are split
-    by falling frequency into classes of about equal total count. One is added to
-    every count, so that unseen words have a probability too.
-    """
-    order = np.argsort(-counts, kind="stable")
-    smoothed = counts + 1.0
-    rest = np.cumsum(smoothed[order[own:]])
-    classes = np.empty(BUCKETS, dtype=np.uint8)
-    classes[order[:own]] = np.arange(own)
-    classes[order[own:]] = own + np.minimum((rest / rest[-1] * (CLASSES - own)).astype(int), CLASSES - own - 1)
-    totals = np.bincount(classes, smoothed, CLASSES)
-    return classes, (np.log(smoothed) - np.log(totals[classes])).astype(np.float32)
-
-
-def _windows(classes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """Classes of the neighbours of every word; beyond the ends of a row stands an edge mark."""
-    n = len(classes)
-    owner = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
-    at = np.arange(n)
-    around = np.full((len(_OFFSETS), n), _EDGE, dtype=np.uint8)
-    for k, offset in enumerate(_OFFSETS):
-        other = at + offset
-        inside = (other >= firsts[owner]) & (other < firsts[owner + 1])
-        around[k, inside] = classes[other[inside]]
-    return around
-
-
 @dataclass
 class WindowNetwork:
-    """One input table per neighbour position, a hidden layer, and an output per class."""
-
-    tables: np.ndarray
-    bias: np.ndarray
-    output: np.ndarray
-    output_bias: np.ndarray
-
-    def hidden(self, around: np.ndarray) -> np.ndarray:
-        total = self.bias + self.tables[0].take(around[0], axis=0)
-        for table, classes in zip(self.tables[1:], around[1:], strict=True):
-            total += table.take(classes, axis=0)
-        return np.tanh(total, out=total)
-
-    def log_probabilities(self, around: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Log-probability of each word's class given its neighbours."""
-        logits = self.hidden(around) @ self.output + self.output_bias
-        logits -= logits.max(axis=1, keepdims=True)
-        chosen = logits[np.arange(len(classes)), classes]
-        return chosen - np.log(np.exp(logits, out=logits).sum(axis=1))
+    """All weights as rows of one table: word vectors, tree nodes, and a matrix for each neighbour position.
 
+    Word ``w`` is leaf ``w + n_ids`` of a tree in which node ``i`` has the children
+    ``2 i`` and ``2 i + 1``. The word vector after the last stands for the ends of a text.
+    """
 
-def first_network(classes: np.ndarray, width: int = 24, seed: int = 7) -> WindowNetwork:
-    """An untrained network that gives each class its share of ``classes``, counts per class."""
+    n_ids: int
+    weights: np.ndarray
+
+    def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Word vectors, nodes and position matrices, as views of the weights."""
+        vectors, nodes, positions = np.split(self.weights, [self.n_ids + 1, 2 * self.n_ids + 1])
+        return vectors, nodes, positions.reshape(len(_OFFSETS), WIDTH, WIDTH)
+
+    def hidden(self, stream: np.ndarray) -> np.ndarray:
+        """What the neighbours say about each word of ``stream`` but the first two and last two."""
+        vectors, _, positions = self.parts()
+        near, n = vectors.take(stream, axis=0), len(stream) - 4
+        state = np.tanh(sum(near[2 + k:2 + k + n] @ matrix for k, matrix in zip(_OFFSETS, positions, strict=True)))
+        state[:, -1] = 1  # the last weight of a node is its bias
+        return state
+
+    def paths(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes above each word, from the lowest (0 past the root), and the turns taken: 1 right, -1 left, 0 none."""
+        steps = (words[:, None] + np.int32(self.n_ids)) >> np.arange((2 * self.n_ids - 1).bit_length(), dtype=np.int32)
+        return steps[:, 1:], np.where(steps[:, 1:] > 0, 2 * (steps[:, :-1] & 1) - 1, 0).astype(np.float32)
+
+    def log_probabilities(self, stream: np.ndarray) -> np.ndarray:
+        """Log-probability of each word of ``stream`` given its neighbours, 0 for ends; without the first two and last two."""
+        found = np.zeros(len(stream) - 4)
+        real = np.flatnonzero(stream[2:-2] != self.n_ids)
+        nodes, turns = self.paths(stream[2:-2][real])
+        against = -turns * np.matmul(self.parts()[1].take(nodes, axis=0), self.hidden(stream)[real][:, :, None])[:, :, 0]
+        surprise = np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
+        found[real] = -(surprise * np.abs(turns)).sum(axis=1)
+        return found
+
+
+def first_network(counts: np.ndarray, seed: int = 7) -> WindowNetwork:
+    """An untrained network that gives each word its share of ``counts``, one added to each, in any context."""
+    n_ids = len(counts)
+    below = np.r_[np.zeros(n_ids), counts + 1.0]
+    high = n_ids
+    while high > 1:
+        low = (high + 1) // 2
+        below[low:high] = below[2 * low:2 * high:2] + below[2 * low + 1:2 * high:2]
+        high = low
+    network = WindowNetwork(n_ids, np.zeros((2 * n_ids + 1 + len(_OFFSETS) * WIDTH, WIDTH), np.float32))
+    vectors, nodes, positions = network.parts()
     random = np.random.default_rng(seed)
-    shares = classes + 1.0
-    weights = (random.normal(0, 0.1, (len(_OFFSETS), CLASSES + 1, width)), np.zeros(width),
-               random.normal(0, 0.1, (width, CLASSES)), np.log(shares / shares.sum()))
-    return WindowNetwork(*[w.astype(np.float32) for w in weights])
-
-
-def train_network(start: WindowNetwork, around: np.ndarray, classes: np.ndarray, rate: float = 0.01,
-                  seed: int = 7) -> WindowNetwork:
-    """Take ``start`` once through all (neighbours, class) examples, with Adam on small batches."""
-    weights = [w.copy() for w in (start.tables, start.bias, start.output, start.output_bias)]
-    means, squares = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    order = np.random.default_rng(seed).permutation(len(classes))
-    marks = np.arange(CLASSES + 1, dtype=np.uint8)[:, None]
-    for step, batch in enumerate(np.array_split(order, max(1, len(order) // 1024)) if len(order) else [], 1):
-        near, target = around[:, batch], classes[batch]
-        hidden = WindowNetwork(*weights).hidden(near)
-        logits = hidden @ weights[2] + weights[3]
-        error = np.exp(logits - logits.max(axis=1, keepdims=True))
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(batch)), target] -= 1
-        error /= len(batch)
-        back = (error @ weights[2].T) * (1 - hidden ** 2)
-        tables = np.stack([(marks == row).astype(np.float32) @ back for row in near])
-        for i, gradient in enumerate((tables, back.sum(axis=0), hidden.T @ error, error.sum(axis=0))):
-            means[i] += 0.1 * (gradient - means[i])
-            squares[i] += 0.001 * (gradient ** 2 - squares[i])
-            weights[i] -= rate * (means[i] / (1 - 0.9 ** step)) / (np.sqrt(squares[i] / (1 - 0.999 ** step)) + 1e-8)
-    return WindowNetwork(*weights)
-
+    vectors[:] = random.normal(0, 0.5, vectors.shape)
+    positions[:] = random.normal(0, 0.5 / np.sqrt(WIDTH), positions.shape)
+    nodes[1:, -1] = np.log(below[3::2] / below[2::2])
+    return network
 
-@dataclass
-class LikelihoodModel:
-    """Classes and in-class log shares of all word buckets, and the network over classes."""
 
-    classes: np.ndarray
-    shares: np.ndarray
-    network: WindowNetwork
+def _group_sums(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct sorted ``keys``, the sums of their ``rows`` and their numbers."""
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return keys[starts], np.add.reduceat(rows, starts, axis=0), np.diff(np.r_[starts, len(keys)])
 
-    def score(self, words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        """Summed log-probability of each row's words."""
-        classes = self.classes[words]
-        found = self.shares[words].astype(np.float64)
-        around = _windows(classes, firsts)
-        for at in range(0, len(words), 65536):
-            part = slice(at, at + 65536)
-            found[part] += self.network.log_probabilities(around[:, part], classes[part])
-        return np.diff(np.r_[0, np.cumsum(found)][firsts])
 
+def train_network(start: WindowNetwork, stream: np.ndarray, rate: float = 0.15) -> tuple[WindowNetwork, np.ndarray]:
+    """Take ``start`` once through ``stream``; returns the new network and how often each row of weights was used.
 
-def class_shards(docs: DataFrame, classes: np.ndarray, shards: int) -> DataFrame:
-    """The classes of all words of ``docs`` (doc_id, text), dealt by document into about ``shards`` rows.
-
-    Two edge marks stand before, between and after the documents of a shard. What a
+    Every row of weights has its own step size, which shrinks with the gradients it has seen.
+    There are at least about 500 steps, unless these would hold fewer than 64 words each.
+    """
+    batch = min(8192, max(64, len(stream) // 512))
+    network = WindowNetwork(start.n_ids, start.weights.copy())
+    vectors, nodes, positions = network.parts()
+    seen = np.full(len(network.weights), 1e-8, np.float32)
+    uses = np.zeros(len(network.weights), np.int64)
+
+    def step(rows: np.ndarray, gradients: np.ndarray, n: np.ndarray | int) -> None:
+        seen[rows] += np.einsum("ij,ij->i", gradients, gradients) / WIDTH
+        network.weights[rows] += gradients * (rate / np.sqrt(seen[rows]))[:, None]
+        uses[rows] += n
+
+    for at in range(2, len(stream) - 2, batch):
+        part = stream[at - 2:at + batch + 2]
+        n = len(part) - 4
+        state = network.hidden(part)
+        order = np.argsort(part[2:-2], kind="stable")
+        order = order[:np.searchsorted(part[2:-2], network.n_ids, sorter=order)]
+        path, turns = network.paths(part[2:-2][order])
+        above, told = nodes.take(path, axis=0), state[order]
+        miss = turns / (1 + np.exp(turns * np.matmul(above, told[:, :, None])[:, :, 0]))
+        back = np.zeros_like(state)
+        back[order] = np.matmul(miss[:, None, :], above)[:, 0]
+        back *= 1 - state ** 2
+        near, moved = vectors.take(part, axis=0), np.zeros((len(part), WIDTH), np.float32)
+        turned = np.empty_like(positions)
+        for k, offset in enumerate(_OFFSETS):
+            here = slice(2 + offset, 2 + offset + n)
+            moved[here] += back @ positions[k].T
+            turned[k] = near[here].T @ back
+        high = max(0, path.shape[1] - _TOP_LEVELS)
+        for level in range(high):
+            step(*_group_sums(path[:, level] + (network.n_ids + 1), miss[:, level, None] * told))
+        top = np.zeros((len(order), 1 << _TOP_LEVELS), np.float32)
+        np.put_along_axis(top, path[:, high:], miss[:, high:], axis=1)
+        numbers = np.bincount(path[:, high:].ravel(), minlength=top.shape[1])
+        rows = 1 + np.flatnonzero(numbers[1:])
+        step(rows + network.n_ids + 1, (top.T @ told)[rows], numbers[rows])
+        order = np.argsort(part, kind="stable")
+        step(*_group_sums(part[order], moved[order]))
+        step(np.arange(2 * network.n_ids + 1, len(seen)), turned.reshape(-1, WIDTH), n)
+    return network, uses
+
+
+def _between_ends(words: np.ndarray, firsts: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all rows with two end marks before, between and after them, and where each word stands."""
+    rows = len(firsts) - 1
+    at = np.arange(len(words)) + 2 * np.repeat(np.arange(1, rows + 1), np.diff(firsts))
+    stream = np.full(len(words) + 2 * rows + 2, end, np.int32)
+    stream[at] = words
+    return stream, at
+
+
+def word_shards(docs: DataFrame, n_ids: int, shards: int) -> DataFrame:
+    """The word ids of all ``docs`` (doc_id, text), dealt by document into about ``shards`` rows.
+
+    Two end marks stand before, between and after the documents of a shard. What a
     shard holds depends on the documents alone, not on how the table is partitioned.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(classes)
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, words, firsts in _words(batch.column("text")):
-                seen = shared.value[words].tobytes()
-                found = [seen[a:b] for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist(), strict=True)]
+            for row, words, firsts in _words(batch.column("text"), n_ids):
+                found = [words[a:b].tobytes() for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column("shard").slice(row, len(found)), pa.array(found, pa.binary())],
-                                                 names=["shard", "classes"])
+                                                 names=["shard", "words"])
 
     def join(shard: pa.Table) -> pa.Table:
-        edge = bytes([_EDGE, _EDGE])
-        texts = sorted(text for text in shard.column("classes").to_pylist() if text)
-        return pa.table({"classes": pa.array([edge + b"".join(text + edge for text in texts)], pa.binary())})
+        ends = np.full(2, n_ids, np.int32).tobytes()
+        texts = sorted((text for text in shard.column("words").to_pylist() if text), key=lambda text: (zlib.crc32(text), text))
+        return pa.table({"words": pa.array([ends + b"".join(text + ends for text in texts)], pa.binary())})
 
     dealt = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"), "text")
-    return dealt.mapInArrow(encode, "shard long, classes binary").groupBy("shard").applyInArrow(join, "classes binary")
+    return dealt.mapInArrow(encode, "shard long, words binary").groupBy("shard").applyInArrow(join, "words binary")
 
 
 def train_pass(shards: DataFrame, start: WindowNetwork) -> WindowNetwork:
-    """Train on every word of ``shards``, each from ``start``, and average the networks by their numbers of words."""
-    weights = (start.tables, start.bias, start.output, start.output_bias)
+    """Train on every word of ``shards``, each from ``start``, and average each row of weights by its uses."""
     shared = shards.sparkSession.sparkContext.broadcast(start)
+    names = [f"w{i}" for i in range(WIDTH)]
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 + sum(w.size for w in weights))
         for batch in batches:
-            for shard in batch.column("classes"):
-                seen = np.frombuffer(shard.as_py(), np.uint8)
-                at = np.flatnonzero(seen != _EDGE)
-                learned = train_network(shared.value, np.stack([seen[at + offset] for offset in _OFFSETS]), seen[at])
-                parts = (learned.tables, learned.bias, learned.output, learned.output_bias)
-                total += len(at) * np.concatenate([[1.0], *map(np.ravel, parts)])
-        if total[0]:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["place", "value"])
-
-    sums = shards.mapInArrow(learn, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
-    if sums.empty:
-        return start
-    values = sums.sort_values("place")["value"].to_numpy()
-    parts = np.split(values[1:] / values[0], np.cumsum([w.size for w in weights])[:-1])
-    return WindowNetwork(*[part.reshape(w.shape).astype(np.float32) for part, w in zip(parts, weights, strict=True)])
-
-
-def train(docs: DataFrame, passes: int = 4, words_per_shard: int = 2_000_000) -> LikelihoodModel:
-    """Learn from all texts of ``docs`` (doc_id, text): counts of every word, and a network.
+            for shard in batch.column("words"):
+                learned, uses = train_network(shared.value, np.frombuffer(shard.as_buffer(), np.int32))
+                rows = np.flatnonzero(uses)
+                change = (learned.weights[rows] - shared.value.weights[rows]) * uses[rows, None]
+                yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(uses[rows]), *[
+                    pa.array(c, pa.float32()) for c in change.T.astype(np.float32)]], names=["row", "uses", *names])
+
+    learned = shards.mapInArrow(learn, ", ".join(["row long, uses long", *[f"{name} float" for name in names]]))
+    sums = learned.groupBy("row").agg(*[F.sum(name).alias(name) for name in ["uses", *names]]).toArrow()
+    weights = start.weights.copy()
+    if sums.num_rows:
+        change = np.stack([sums[name].to_numpy() for name in names], axis=1) / sums["uses"].to_numpy()[:, None]
+        weights[sums["row"].to_numpy()] += change.astype(np.float32)
+    return WindowNetwork(start.n_ids, weights)
+
+
+def train(docs: DataFrame, passes: int = 1, words_per_shard: int = 4_000_000) -> WindowNetwork:
+    """Learn from all texts of ``docs`` (doc_id, text): first the counts of every word, then their contexts.
 
     The network sees every word of the corpus in each of the ``passes``. Shards of about
     ``words_per_shard`` words are learned side by side and combined after each pass.
     """
-    counts = word_counts(docs)
-    classes, shares = word_classes(counts)
-    network = first_network(np.bincount(classes, counts, CLASSES))
-    shards = class_shards(docs, classes, max(1, round(int(counts.sum()) / words_per_shard))).checkpoint()
+    n_ids = vocabulary_size(docs)
+    counts = word_counts(docs, n_ids)
+    network = first_network(counts)
+    shards = word_shards(docs, n_ids, max(1, round(int(counts.sum()) / words_per_shard))).checkpoint()
     for _ in range(passes):
         network = train_pass(shards, network)
-    return LikelihoodModel(classes, shares, network)
+    return network
 
 
-def score_likelihood(docs: DataFrame, model: LikelihoodModel) -> DataFrame:
+def score_likelihood(docs: DataFrame, model: WindowNetwork) -> DataFrame:
     """Pseudo-likelihood of every whole text in ``docs`` (doc_id, text).
 
     Returns doc_id, n_words, log_likelihood (sum over the words, natural logarithm) and
@@ -232,8 +249,11 @@ def score_likelihood(docs: DataFrame, model: LikelihoodModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, words, firsts in _words(batch.column("text")):
-                n, sums = np.diff(firsts), shared.value.score(words, firsts)
+            for row, words, firsts in _words(batch.column("text"), shared.value.n_ids):
+                stream, at = _between_ends(words, firsts, shared.value.n_ids)
+                found = np.concatenate([shared.value.log_probabilities(stream[i:i + 8196])
+                                        for i in range(0, len(stream) - 4, 8192)] or [np.zeros(0)])
+                n, sums = np.diff(firsts), np.diff(np.r_[0, np.cumsum(found[at - 2])][firsts])
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(row, len(n)), pa.array(n, pa.int64()), pa.array(sums, pa.float64()),
                     pa.array(sums / np.maximum(n, 1), pa.float64(), mask=n == 0)],

@@ -229,6 +229,44 @@ def test_likelihood_prefers_seen_word_order(spark, odd_docs, no_docs):
     assert likelihood.score_likelihood(odd_docs, likelihood.train(no_docs)).count() == odd_docs.count()
 
 
+def test_likelihood_gives_every_word_a_probability_by_context():
+    network = likelihood.first_network(np.arange(90))
+    network.weights += np.random.default_rng(1).normal(0, 0.3, network.weights.shape).astype(np.float32)
+    end = network.n_ids
+    context = [end, end, 3, 50, 7, 9, end, end]
+
+    def chance(word, at):
+        return float(np.exp(network.log_probabilities(np.array(context[:at] + [word] + context[at + 1:], np.int32))[at - 2]))
+
+    for at in (2, 3, 5):
+        assert sum(chance(word, at) for word in range(end)) == pytest.approx(1, abs=1e-5)
+    vectors, nodes, positions = network.parts()
+    state = np.tanh(sum(vectors[context[3 + k]] @ positions[i] for i, k in enumerate((-2, -1, 1, 2))))
+    state[-1] = 1
+    node, expected = 50 + end, 1.0
+    while node > 1:
+        right = 1 / (1 + np.exp(-nodes[node // 2] @ state))
+        expected *= right if node % 2 else 1 - right
+        node //= 2
+    assert chance(50, 3) == pytest.approx(expected, rel=1e-4)
+
+
+def test_likelihood_untrained_is_each_words_share():
+    counts = np.random.default_rng(2).integers(0, 50, 77)
+    network = likelihood.first_network(counts)
+    stream = np.r_[77, 77, np.arange(77), 77, 77].astype(np.int32)
+    assert np.exp(network.log_probabilities(stream)) == pytest.approx((counts + 1) / (counts + 1).sum(), rel=1e-3)
+
+
+def test_likelihood_tells_apart_words_of_equal_frequency(spark):
+    docs = spark.createDataFrame([(i, "the cat drinks milk . the dog eats meat . " * 30) for i in range(100)], "doc_id long, text string")
+    model = likelihood.train(docs)
+    probes = spark.createDataFrame([(0, "the cat drinks milk . the dog eats meat ."), (1, "the dog drinks milk . the cat eats meat .")],
+                                   "doc_id long, text string")
+    usual, swapped = (r.log_likelihood for r in likelihood.score_likelihood(probes, model).orderBy("doc_id").collect())
+    assert usual > swapped + 3
+
+
 def test_likelihood_learns_every_frequent_word_pair(spark):
     words = [f"word{i}" for i in range(20)]
     docs = spark.range(100).select(F.col("id").alias("doc_id"), F.repeat(F.lit(" ".join(words) + " "), 600).alias("text"))
