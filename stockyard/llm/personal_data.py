@@ -3,8 +3,8 @@
 Strict patterns give the base findings. Looser generators then propose further,
 overlapping spans: numbers inside longer digit chains, phone numbers without a
 country code, addresses spelled with "(at)". Boosted trees over each span's format
-and surroundings, fitted to the labelled ``EXAMPLES``, score these; a threshold per
-kind, set for high precision, decides which are added.
+and surroundings, fitted to generated labelled examples, score these; a threshold per
+kind, set for high precision on further examples, decides which are added.
 
 Everything but the fitting runs as column expressions.
 """
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockyard.llm.personal_data_examples import examples
 from stockyard.llm.text_columns import whole_text
 
 KINDS = ("email", "ip", "card", "phone")
@@ -37,55 +38,63 @@ LOOSE = {
     "card": r"(?<![0-9])[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{2,7}(?![0-9])",
     "phone": r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
 }
-#: Words that often stand before personal data, in the four languages of the corpus.
-CUES = r"(?i)(?:e-?mail|correo|tel|phone|call|fax|mobil|handy|card|carte|karte|tarjeta|visa|server|host|ip)[^A-Za-z]*$"
-#: Made-up texts with one candidate of a kind each, and whether it is personal data. They
-#: show the forms that the strict patterns miss, and what only looks like them.
-EXAMPLES = (
-    ("email", "ask jane.roe (at) mail (dot) example (dot) org today", True),
-    ("email", "e-mail: jane.roe [at] example [dot] org", True),
-    ("email", "e-mail: jane.roe @ example.org", True),
-    ("email", "lunch @ example.org at noon", False),
-    ("email", "scores @ 3.50 each", False),
-    ("email", "look (at) figure.7 again", False),
-    ("ip", "the host 10.20.30.40 answers", True),
-    ("ip", "it came from 10.20.30.40 again", True),
-    ("ip", "see section 10.20.30.400 there", False),
-    ("ip", "the host 10.20.30.400 answers", False),
-    ("card", "my card 4111 1111 1111 1111 expires", True),
-    ("card", "paid with 4111-1111-1111-1111 then", True),
-    ("card", "paid with 4111111111111111 then", True),
-    ("card", "my card 4111 1111 1111 1112 expires", False),
-    ("card", "order 4111-1111-1111-1112 came", False),
-    ("card", "order 4111111111111112 came", False),
-    ("phone", "reach us at (555) 123-4567 today", True),
-    ("phone", "phone: (555) 123-4567", True),
-    ("phone", "phone: 555-123-4567", True),
-    ("phone", "reach us at +1 555 123 4567 today", True),
-    ("phone", "values 555 123 4567 in the table", False),
-    ("phone", "part X-555-123-4567 is sold out", False),
-    ("phone", "part X-(555) 123-4567 is sold out", False),
-)
+#: Words that often stand before personal data, in the four languages of the corpus, perhaps with "is" after them.
+CUES = (r"(?i)(?:e-?mail|correo|tel|phone|call|fax|mobil|handy|card|carte|karte|tarjeta|visa|server|host|ip)"
+        r"(?:[^A-Za-z]+(?:is|es|ist|est))?[^A-Za-z]*$")
 FEATURES = ("valid", "plus", "separated", "cue", "joined", "usual_size", "spelled")
 
 
+_SPANS = "array<struct<start:int,end:int,match:string,before:string,after:string>>"
+
+
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _scan(items: Column, first: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """Walk over an array with a running state; ``step`` gives the next state and what to return for an item.
+
+    Results of type ``kind`` (an array) are gathered in blocks, as appending copies the array appended to.
+    """
+    block = 256
+    none = F.array().cast(kind)
+
+    def one(done: Column, item: Column) -> Column:
+        state, out = step(done["state"], item)
+        return F.struct(state.alias("state"), F.concat(done["out"], F.array(out)).alias("out"))
+
+    def many(done: Column, part: Column) -> Column:
+        return _with(F.aggregate(part, F.struct(done["state"].alias("state"), none.alias("out")), one), lambda new: F.struct(
+            new["state"].alias("state"), F.concat(done["out"], F.array(new["out"])).alias("out")))
+
+    parts = _with(items, lambda all_items: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(all_items) - 1) / block).cast("int")),
+        lambda i: F.slice(all_items, i * block + 1, F.lit(block))))
+    start = F.struct(first.alias("state"), F.array().cast(f"array<{kind}>").alias("out"))
+    return F.flatten(F.aggregate(F.filter(parts, lambda part: F.size(part) > 0), start, many, lambda done: done["out"]))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """All leftmost non-overlapping matches with their start, end and the text just before."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    empty = F.array().cast("array<struct<start:int,end:int,match:string,before:string,after:string>>")
 
-    def append(done: Column, i: Column) -> Column:
-        start = done["at"] + F.length(F.get(between, i))
-        end = start + F.length(F.get(found, i))
-        span = F.struct(start.alias("start"), end.alias("end"), F.get(found, i).alias("match"),
-                        F.right(F.get(between, i), F.lit(24)).alias("before"),
-                        F.left(F.get(between, i + 1), F.lit(1)).alias("after"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    def pieces(between: Column) -> Column:
+        n = F.size(between) - 1
+        left = F.zip_with(found, F.slice(between, F.lit(1), n), lambda match, gap: F.struct(
+            match.alias("match"), F.length(gap).alias("gap"), F.right(gap, F.lit(24)).alias("before")))
+        return F.zip_with(left, F.slice(between, F.lit(2), n), lambda piece, gap: F.struct(
+            piece["match"].alias("match"), piece["gap"].alias("gap"), piece["before"].alias("before"),
+            F.left(gap, F.lit(1)).alias("after")))
 
-    every = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), F.struct(F.lit(0).alias("at"), empty.alias("spans")),
-                        append, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), every).otherwise(empty)
+    def place(at: Column, piece: Column) -> tuple[Column, Column]:
+        start = at + piece["gap"]
+        end = start + F.length(piece["match"])
+        return end, F.struct(start.alias("start"), end.alias("end"), piece["match"].alias("match"),
+                             piece["before"].alias("before"), piece["after"].alias("after"))
+
+    every = _scan(_with(F.split(text, pattern, -1), pieces), F.lit(0), place, _SPANS)
+    return F.when(text.rlike(pattern), every).otherwise(F.array().cast(_SPANS))
 
 
 def _digits(match: Column) -> Column:
@@ -169,15 +178,22 @@ def _code(kind: int, features: int) -> int:
     return features | 1 << (len(FEATURES) + kind)
 
 
-def fit(counts: list[tuple[int, int, bool, int]], rounds: int = 30, rate: float = 0.5, precision: float = 0.98) -> SpanModel:
+def _cells(counts: list[tuple[int, int, bool, int]]) -> dict[int, list[float]]:
+    """Numbers of other and of personal spans for each code."""
+    cells: dict[int, list[float]] = {}
+    for kind, features, personal, n in counts:
+        cells.setdefault(_code(kind, features), [0.0, 0.0])[bool(personal)] += n
+    return cells
+
+
+def fit(counts: list[tuple[int, int, bool, int]], held_out: list[tuple[int, int, bool, int]] | None = None,
+        rounds: int = 30, rate: float = 0.5, precision: float = 0.98) -> SpanModel:
     """Boost trees on (kind, features, personal, count) rows and calibrate each kind's threshold.
 
-    From the threshold on, at least ``precision`` of a kind's spans are personal data at
+    Thresholds are set on the ``held_out`` rows, or on ``counts`` without any. From the threshold on, at least ``precision`` of a kind's spans are personal data at
     every single score; without any such score the kind gets no further spans.
     """
-    cells: dict[int, list[float]] = {}
-    for kind, features, personal, n in counts:
-        cells.setdefault(_code(kind, features), [0.0, 0.0])[bool(personal)] += n
+    cells = _cells(counts)
     positive, total = sum(c[1] for c in cells.values()), sum(map(sum, cells.values()))
     model = SpanModel(math.log((positive + 1) / (total - positive + 1)), [], [math.inf] * len(KINDS))
     bits = range(len(FEATURES) + len(KINDS))
@@ -198,6 +214,7 @@ def fit(counts: list[tuple[int, int, bool, int]], rounds: int = 30, rate: float
                 if gain > best[0]:
                     best = (gain, a, b, tuple(rate * g / h for g, h in sums))
         model.trees.append(best[1:])
+    cells = cells if held_out is None else _cells(held_out)
     for kind in range(len(KINDS)):
         levels: dict[float, list[float]] = {}
         for code, cell in cells.items():
@@ -212,11 +229,35 @@ def fit(counts: list[tuple[int, int, bool, int]], rounds: int = 30, rate: float
     return model
 
 
-def learn(spark: SparkSession) -> SpanModel:
-    """The model fitted to ``EXAMPLES``."""
-    texts = spark.createDataFrame([(i, text) for i, (_, text, _) in enumerate(EXAMPLES)], "doc_id int, text string")
+def learn(spark: SparkSession, per_form: int = 300) -> SpanModel:
+    """The model fitted to two of three generated examples and calibrated on the third."""
+    made = [(i, text, KINDS.index(kind), personal) for i, (kind, text, personal) in enumerate(examples(per_form))]
+    texts = spark.createDataFrame(made, "doc_id int, text string, kind int, personal boolean")
     spans = find_spans(texts).select("doc_id", F.explode("proposed").alias("s")).select("doc_id", "s.kind", "s.features")
-    return fit([(kind, features, EXAMPLES[i][2], 1) for i, kind, features in spans.collect() if KINDS[kind] == EXAMPLES[i][0]])
+    counts = spans.join(texts, ["doc_id", "kind"]).groupBy("kind", "features", "personal", F.expr("doc_id % 3 = 0").alias("held_out")).count()
+    rows = sorted(counts.collect())
+    return fit(*[[(r["kind"], r["features"], r["personal"], r["count"]) for r in rows if r["held_out"] == held] for held in (False, True)])
+
+
+def _apart(base: Column, proposed: Column) -> Column:
+    """The ``proposed`` spans that overlap none of ``base``, in two walks over all spans by their start."""
+    kind = "array<struct<start:int,added:int,kind:int,end:int,free:boolean>>"
+
+    def marked(spans: Column, added: int) -> Column:
+        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(added).alias("added"), s["kind"].alias("kind"),
+                                                     s["end"].alias("end"), F.lit(True).alias("free")))
+
+    def walk(edge: Column, span: Column, next_edge: Column, free: Column) -> tuple[Column, Column]:
+        return F.when(span["added"] == 0, next_edge).otherwise(edge), F.struct(
+            span["start"].alias("start"), span["added"].alias("added"), span["kind"].alias("kind"), span["end"].alias("end"),
+            (span["free"] & free).alias("free"))
+
+    forward = _scan(F.array_sort(F.concat(marked(base, 0), marked(proposed, 1))), F.lit(0), lambda reach, s: walk(
+        reach, s, F.greatest(reach, s["end"]), reach <= s["start"]), kind)
+    both = _scan(F.reverse(forward), F.lit(2 ** 31 - 1), lambda following, s: walk(
+        following, s, s["start"], following >= s["end"]), kind)
+    return F.transform(F.filter(both, lambda s: (s["added"] == 1) & s["free"]), lambda s: F.struct(
+        s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -231,13 +272,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     model = learn(docs.sparkSession)
     limits = F.array(*[F.lit(limit) for limit in model.thresholds])
 
-    def added(span: Column) -> Column:
+    def likely(span: Column) -> Column:
         code = span["features"].bitwiseOR(F.get(F.array(*[F.lit(_code(k, 0)) for k in range(len(KINDS))]), span["kind"]))
-        apart = F.forall("base", lambda b: (b["end"] <= span["start"]) | (b["start"] >= span["end"]))
-        return apart & (model.column(code) >= F.get(limits, span["kind"]) - 1e-9)
+        return model.column(code) >= F.get(limits, span["kind"]) - 1e-9
 
-    more = F.transform(F.filter("proposed", added), lambda s: F.struct(
-        s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
+    more = _apart(F.col("base"), F.filter("proposed", likely))
     return found.select("doc_id", "base", F.when(F.size("proposed") == 0, F.col("base")).otherwise(
         F.array_sort(F.concat("base", more))).alias("spans"))
 

@@ -200,6 +200,25 @@ def test_personal_data_adds_common_loose_forms(spark):
     assert found == {i: int(i < 60 or i >= 100) for i in range(105)}
 
 
+def test_personal_data_on_wordings_it_was_not_taught(spark):
+    # Made-up addresses and numbers.
+    personal = ["Bitte an ute.k [at] firma [dot] de", "her e-mail is u.k @ firma.de", "ring (555) 222-3344 after six", "Handy 555 222 3344",
+                "card 4111 1111 1111 1111 12/27", "fax: 555.222.3344", "leave word with kim (at) post (dot) net"]
+    other = ["concert @ arena.com on Friday", "sums of 555 222 3344 were seen", "model K-555-222-3344", "eggs @ 2.40 a box",
+             "number 4111 1111 1111 1112", "build 10.20.999.4", "glance (at) page.4"]
+    docs = spark.createDataFrame(list(enumerate(personal + other)), "doc_id long, text string")
+    found = {r.doc_id for r in personal_data.find_personal_data(docs).collect() if r.spans}
+    assert found == set(range(len(personal)))
+
+
+def test_personal_data_in_a_text_with_very_many_matches(spark):
+    # Made-up addresses: strict ones, and loose ones between them.
+    text = "a.b@example.com, e-mail: kim (at) post (dot) net; " * 10_000
+    spans = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).select(
+        F.size("base"), F.size("spans"), F.element_at("base", -1)["end"], F.element_at("spans", -1)["end"]).first()
+    assert tuple(spans) == (10_000, 20_000, len(text) - 35, len(text) - 2)
+
+
 def test_language_and_quality_on_held_out_rows(spark, data_root, odd_docs, no_docs):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
