@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.id_joins import filter_by_id
@@ -11,6 +11,11 @@ from stockyard.llm.text_columns import ascii_lower, whole_text
 SALTS = 64
 
 
+def _digest(content: Column) -> Column:
+    """SHA-256 that is never null: a join on it needs no null check, which would hash every text twice."""
+    return F.coalesce(F.unhex(F.sha2(content, 256)), F.lit(b""))
+
+
 def duplicate_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     """Groups of equal texts: text_sha256, keep_id and group_size.
 
@@ -21,7 +26,7 @@ def duplicate_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     task of that share, and the last stage sees at most ``salts`` rows of it.
     """
     texts = docs.select("doc_id", ascii_lower(whole_text(F.col("text"))).alias("content")).select(
-        "doc_id", "content", F.unhex(F.sha2("content", 256)).alias("digest"),
+        "doc_id", "content", _digest(F.col("content")).alias("digest"),
         F.pmod(F.spark_partition_id(), F.lit(salts)).alias("salt"))
     salted = texts.groupBy("digest", "salt", "content").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
@@ -43,7 +48,7 @@ def deduplicate(docs: DataFrame, salts: int = SALTS) -> DataFrame:
         F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"), F.count("*").alias("contents"))
     checked = groups.select("digest", F.when(F.col("contents") == 1, F.col("keep_id")).otherwise(
         F.raise_error(F.lit("two different texts share a SHA-256 digest"))).alias("keep_id"), "group_size")
-    rows = docs.select("doc_id", F.unhex(F.sha2(ascii_lower(whole_text(F.col("text"))), 256)).alias("digest"))
+    rows = docs.select("doc_id", _digest(ascii_lower(whole_text(F.col("text")))).alias("digest"))
     return rows.join(checked, "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
