@@ -188,3 +188,16 @@ def test_prices_meet_companies_whichever_lands_first(spark, scratch):
         (a, 2, "AAA", c, 2, "Alder", T0), (a, 3, "AAA", c, 2, "Alder", T0),
         (a, 5, "BBB", "two.csv", 2, "Birch", later), (a, 5, "BBB", "two.csv", 3, "Birch 2", later), (b, 2, "AAA", c, 2, "Alder", second),
         (b, 3, "BBB", "two.csv", 2, "Birch", later), (b, 3, "BBB", "two.csv", 3, "Birch 2", later), alone]
+
+
+def batches_of_small_files(landing, checkpoint, run):
+    """Number of batches in which ``run`` processes 101 made-up files of one row each."""
+    land(landing, [(f"prices/{i}.csv", T0, [f"AAA,1,2,2,1,2,10,2017-01-{i % 28 + 1:02d}"]) for i in range(101)])
+    run()
+    return len([name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()])
+
+
+def test_small_files_are_matched_with_companies_in_one_batch(spark, scratch):
+    land(f"{scratch}/companies", [("one.csv", T0, LISTINGS)])
+    assert batches_of_small_files(f"{scratch}/prices", f"{scratch}/ck/matches", lambda: deliveries.stream_match_companies(
+        spark, f"{scratch}/prices", f"{scratch}/companies", f"{scratch}/out", f"{scratch}/ck")) == 1
