@@ -201,3 +201,8 @@ def test_small_files_are_matched_with_companies_in_one_batch(spark, scratch):
     land(f"{scratch}/companies", [("one.csv", T0, LISTINGS)])
     assert batches_of_small_files(f"{scratch}/prices", f"{scratch}/ck/matches", lambda: deliveries.stream_match_companies(
         spark, f"{scratch}/prices", f"{scratch}/companies", f"{scratch}/out", f"{scratch}/ck")) == 1
+
+
+def test_small_files_enter_streamed_statistics_in_one_batch(spark, scratch):
+    assert batches_of_small_files(f"{scratch}/landing", f"{scratch}/ck", lambda: price_files.stream_ticker_year_stats(
+        spark, f"{scratch}/landing", listing_lines(spark), f"{scratch}/out", f"{scratch}/ck")) == 1
