@@ -39,15 +39,20 @@ def scan_delimited(spark: SparkSession, path: str, schema: T.StructType | str,
     return spark.read.options(**_READ_OPTIONS).csv(path, schema=schema, sep=sep, header=header)
 
 
+#: Rows of one CSV file. Files that may hold line breaks are read whole, each by one task, so none may grow with the table.
+ROWS_PER_FILE = 500_000
+
+
 def write_csv(df: DataFrame, path: str, mode: str | None = None, partition_by: tuple[str, ...] = ()) -> None:
     """CSV files with one header line each; fails if ``path`` exists unless ``mode`` is given.
 
     Null is written as an empty field and the empty string as ``""``, so the two
     stay apart when read back with :func:`read_csv`. Each value of ``partition_by``
-    gets a folder of its own.
+    gets a folder of its own. No file has more than ``ROWS_PER_FILE`` rows.
     """
     (df.write.mode(mode or "errorifexists").partitionBy(*partition_by)
        .option("header", True)
+       .option("maxRecordsPerFile", ROWS_PER_FILE)
        .option("quote", '"')
        .option("escape", '"')
        .option("nullValue", "")

@@ -7,6 +7,7 @@ import pytest
 
 from stockyard import schemas
 from stockyard.plans.preparation import export_quotes_csv
+from stockyard.sources import files
 from stockyard.sources.files import write_text
 
 
@@ -29,6 +30,14 @@ def test_csv_round_trip_keeps_text_and_numbers(spark, scratch):
     assert open(f"{scratch}/q/{part}").readline().strip() == ",".join(f.name for f in schemas.QUOTES.fields)
 
 
+def test_csv_files_do_not_grow_with_the_table(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 2)
+    made_up = [(f"T{i}", 1.0, 1.0, 1.0, 1.0, float(i), None, "NYSE", "two\nlines", "x", "y") for i in range(5)]
+    back = export_quotes_csv(spark.createDataFrame(made_up, schemas.QUOTES).coalesce(1), f"{scratch}/q")
+    assert sorted(tuple(r) for r in back.collect()) == made_up
+    assert len([f for f in os.listdir(f"{scratch}/q") if f.endswith(".csv")]) == 3
+
+
 def test_text_lines(spark, scratch):
     df = spark.createDataFrame([("A", None, 1.5)], "a string, b string, c double")
     write_text(df, f"{scratch}/t")
