@@ -206,3 +206,15 @@ def test_small_files_are_matched_with_companies_in_one_batch(spark, scratch):
 def test_small_files_enter_streamed_statistics_in_one_batch(spark, scratch):
     assert batches_of_small_files(f"{scratch}/landing", f"{scratch}/ck", lambda: price_files.stream_ticker_year_stats(
         spark, f"{scratch}/landing", listing_lines(spark), f"{scratch}/out", f"{scratch}/ck")) == 1
+
+
+def test_daily_volumes_keep_few_state_partitions(spark, scratch):
+    land(f"{scratch}/landing", FILES)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        price_files.stream_daily_volume_watermarked(spark, f"{scratch}/landing", listing_lines(spark), f"{scratch}/daily", f"{scratch}/ck")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([name for name in os.listdir(f"{scratch}/ck/state/0") if name.isdigit()]) == 16
