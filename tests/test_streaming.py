@@ -218,3 +218,8 @@ def test_daily_volumes_keep_few_state_partitions(spark, scratch):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len([name for name in os.listdir(f"{scratch}/ck/state/0") if name.isdigit()]) == 16
+
+
+def test_small_files_enter_bursts_in_one_batch(spark, scratch):
+    assert batches_of_small_files(f"{scratch}/landing", f"{scratch}/ck", lambda: deliveries.stream_delivery_bursts(
+        spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck")) == 1
