@@ -223,3 +223,8 @@ def test_daily_volumes_keep_few_state_partitions(spark, scratch):
 def test_small_files_enter_bursts_in_one_batch(spark, scratch):
     assert batches_of_small_files(f"{scratch}/landing", f"{scratch}/ck", lambda: deliveries.stream_delivery_bursts(
         spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck")) == 1
+
+
+def test_small_files_update_statistics_in_one_batch(spark, scratch):
+    assert batches_of_small_files(f"{scratch}/landing", f"{scratch}/ck", lambda: incremental.incremental_ticker_year_stats(
+        spark, f"{scratch}/landing", listing_lines(spark), f"{scratch}/state", f"{scratch}/ck")) == 1
