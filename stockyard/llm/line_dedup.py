@@ -19,19 +19,22 @@ from stockyard.session import scratch_path
 
 BATCHES = 4
 _KEY = ["key_a", "key_b"]
+_SPACE = " \t\n\x0b\f\r"
 
 
-def _line_key(line: Column) -> Column:
-    return ascii_lower(F.btrim(line, F.lit(" \t\n\x0b\f\r")))
+def _trimmed(line: Column) -> Column:
+    """``line`` without white space at its ends. Few lines have any, and ``btrim`` is slow on the others."""
+    ends = [F.substring(line, at, 1).isin(*_SPACE) for at in (1, -1)]
+    return F.when(ends[0] | ends[1], F.btrim(line, F.lit(_SPACE))).otherwise(line)
 
 
 def long_lines(docs: DataFrame, least_length: int) -> DataFrame:
     """Position and 128-bit key of every line whose trimmed text has ``least_length`` characters or more."""
     lines = docs.select("doc_id", F.posexplode(F.split(whole_text(F.col("text")), "\n")).alias("position", "line"))
-    # A line is never longer than its trimmed text, so most short lines need no key.
-    keyed = lines.filter(F.length("line") >= least_length).select("doc_id", "position", _line_key(F.col("line")).alias("key"))
-    return keyed.filter(F.length("key") >= least_length).select(
-        "doc_id", "position", F.xxhash64("key").alias("key_a"), F.xxhash64(F.lit(1), "key").alias("key_b"))
+    # A line is never shorter than its trimmed text, so most short lines need no trimming.
+    trimmed = lines.filter(F.length("line") >= least_length).select("doc_id", "position", _trimmed(F.col("line")).alias("line"))
+    keyed = trimmed.filter(F.length("line") >= least_length).select("doc_id", "position", ascii_lower(F.col("line")).alias("key"))
+    return keyed.select("doc_id", "position", F.xxhash64("key").alias("key_a"), F.xxhash64(F.lit(1), "key").alias("key_b"))
 
 
 class LineIndex:

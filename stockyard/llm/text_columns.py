@@ -7,18 +7,14 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Characters other than ASCII and some common ones that ``lower`` surely leaves alone: small Latin, Greek and
-#: Cyrillic letters, punctuation, kana and Chinese characters. Which others have a small form depends on the Unicode version.
-_MAYBE_CAPITALS = r"[^\x00-\x7F\u00DF-\u00F6\u00F8-\u00FF\u03B1-\u03C9\u0430-\u045F\u2000-\u206F\u3000-\u30FF\u4E00-\u9FFF]"
-
 
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character unchanged.
 
-    ``lower`` does this fastest; only texts that may hold other capitals need ``translate``.
+    ``lower`` does this fastest, but also changes other capitals, so only pure ASCII texts go through it.
     """
-    return F.when(text.rlike(_MAYBE_CAPITALS),
-                  F.translate(text, string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.lower(text))
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(
+        F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def whole_text(text: Column) -> Column:

@@ -101,6 +101,18 @@ def test_line_dedup_keeps_one_document_of_each_repeated_line(odd_docs, no_docs):
     assert line_dedup.drop_repeated_lines(no_docs).count() == 0
 
 
+def test_line_keys_need_no_pattern_matching(spark):
+    same = ["Étage " + "Ab " * 15 + "Z", "\t Étage " + "aB " * 15 + "z\r", "Étage " + "AB " * 15 + "z\x0b \f"]
+    other = ["étage " + "ab " * 15 + "z", "Etage " + "ab " * 15 + "z", " " * 30 + "twenty characters..." + " " * 30]
+    docs = spark.createDataFrame(list(enumerate(same + other)), "doc_id long, text string")
+    lines = line_dedup.long_lines(docs, 40)
+    keys = {r.doc_id: (r.key_a, r.key_b) for r in lines.collect()}
+    assert sorted(keys) == [0, 1, 2, 3, 4]
+    assert keys[0] == keys[1] == keys[2] and len(set(keys.values())) == 3
+    # Matching a pattern against every line takes longer than all other work on it.
+    assert "RLIKE" not in lines._jdf.queryExecution().optimizedPlan().toString().upper()
+
+
 def test_line_index_compacts_its_runs(spark, odd_docs):
     index = line_dedup.LineIndex(spark, fanout=2)
     lines = line_dedup.long_lines(odd_docs, 40).checkpoint()
