@@ -12,13 +12,19 @@ later samples exclude earlier ones with a predicate instead of a join.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockyard.session import checkpoint_root
+
 # Stop refining the hash range once the boundary bucket holds at most this many rows.
 BOUNDARY_ROWS = 100_000
 BUCKET_BITS = 16
+# A pool of rows for several samples is cut at one of 2**POOL_BITS hashes, so it has that small a part of the rows too many.
+POOL_BITS = 10
 
 
 class SampleSizeError(ValueError):
@@ -104,6 +110,25 @@ def sample_filter(df: DataFrame, n: int, seed: int, key: list[str]) -> Column:
     return _lexi_le([sample_rank(seed, key)] + [F.col(k) for k in key], cut)
 
 
+def sample_pool(df: DataFrame, sizes: list[int], seeds: list[int], key: list[str]) -> DataFrame:
+    """The keys of all rows that successive disjoint samples of ``df`` can take, checkpointed.
+
+    A sample passes over at most the rows of earlier samples, so its own rows are among
+    the first ``sizes[0] + ... + sizes[i]`` by its rank. One pass over ``df`` counts the
+    hashes of every seed and a second one keeps the keys; :func:`sample_filter` finds the
+    same rows in the pool as in ``df``. If ``df`` is too small for a sample, the pool has all its rows.
+    """
+    checkpoint_root(df.sparkSession)
+    buckets = [F.shiftright(sample_rank(seed, key), 64 - POOL_BITS) for _, seed in zip(sizes, seeds)]
+    needed = F.array(*[F.lit(n).cast("long") for n, _ in zip(accumulate(sizes), seeds)])
+    counts = df.select(F.posexplode(F.array(*buckets)).alias("draw", "bucket")).groupBy("draw", "bucket").count()
+    earlier = F.sum("count").over(Window.partitionBy("draw").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
+    last = (counts.withColumn("earlier", F.coalesce(earlier, F.lit(0))).where(F.col("earlier") < needed[F.col("draw")])
+            .groupBy("draw").agg(F.max("bucket").alias("bucket")).collect())
+    within = reduce(or_, [buckets[row["draw"]] <= row["bucket"] for row in last], F.lit(False))
+    return df.where(within).select(*key).checkpoint()
+
+
 def sample_exact(df: DataFrame, n: int, seed: int, key: list[str]) -> DataFrame:
     """Exactly ``n`` rows drawn uniformly without replacement, repeatable for the same seed."""
     return df.where(sample_filter(df, n, seed, key))

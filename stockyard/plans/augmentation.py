@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.operators.sampling import sample_disjoint, sample_exact, sample_filter
+from stockyard.operators.sampling import sample_disjoint, sample_exact, sample_filter, sample_pool
 from stockyard.plans.preparation import QUOTE_COLUMNS, prepare_quotes
 from stockyard.sources.files import read_csv, write_csv
 from stockyard.sources.tables import read_listings, read_prices
@@ -58,11 +58,13 @@ def augment_quotes(quotes: DataFrame, sizes=(200_000, 400_000), seeds=(1, 2), fa
     Datasets are not cumulative; the samples share no row occurrence. The samples
     are predicates, so all datasets come from one pass over ``quotes``: each row
     emits one copy per dataset plus a scaled copy for the sample that took it.
+    The predicates are found in a pool of keys that takes two passes, however many samples there are.
     """
+    pool = sample_pool(quotes, sizes, seeds, key)
     taken = F.lit(False)
     tags = []
     for i, (n, seed) in enumerate(zip(sizes, seeds), start=1):
-        chosen = sample_filter(quotes.where(~taken), n, seed, key)
+        chosen = sample_filter(pool.where(~taken), n, seed, key)
         in_sample = ~taken & chosen
         tags.append(F.struct(F.lit(i).alias("dataset"), F.lit(False).alias("sampled")))
         tags.append(F.when(in_sample, F.struct(F.lit(i).alias("dataset"), F.lit(True).alias("sampled"))))

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from stockyard import schemas
 from stockyard.operators import sampling
-from stockyard.operators.sampling import SampleSizeError, sample_disjoint, sample_exact
+from stockyard.operators.sampling import SampleSizeError, sample_disjoint, sample_exact, sample_filter, sample_pool
 from stockyard.plans.augmentation import augment_quotes, quotes_with_identity, sample_quotes, with_identity
 
 
@@ -52,6 +53,35 @@ def test_disjoint_samples(spark):
         sample_disjoint(df, [2000, 1500], [1, 2], ["id"])
 
 
+@pytest.mark.parametrize("sizes", [(200, 300), (0, 40), (40, 0), (1500, 1500)])
+def test_pool_gives_the_same_samples_as_the_table(spark, sizes):
+    df = keyed(spark, 3000)
+    pool = sample_pool(df, sizes, (1, 2), ["id"])
+    assert pool.count() <= 2 * sizes[0] + sizes[1] + 50
+    taken = F.lit(False)
+    for n, seed in zip(sizes, (1, 2)):
+        chosen = sample_filter(df.where(~taken), n, seed, ["id"])
+        assert ids(pool.where(~taken & sample_filter(pool.where(~taken), n, seed, ["id"]))) == ids(df.where(~taken & chosen))
+        taken = taken | chosen
+
+
+def test_augment_quotes_passes_over_the_quotes_three_times(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(row):
+        seen.add(1)
+        return row
+
+    quotes = spark.range(2000).select(counted.asNondeterministic()("id").alias("row"), *[
+        F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.QUOTES.fields])
+    assert augment_quotes(quotes, (20, 30), key=["row"]).where("sampled").count() == 50
+    assert seen.value == 3 * 2000
+    for sizes in ((2001, 1), (1500, 501), (-1, 5)):
+        with pytest.raises(SampleSizeError):
+            augment_quotes(quotes, sizes, key=["row"])
+
+
 def test_augment_quotes(spark):
     rows = [("T", 1.0, 2.0, 1.0, 2.0, 10.0, None, "NYSE", "N", "S", "I") for _ in range(40)]
     quotes = spark.createDataFrame(rows, "ticker string, open double, close double, low double, high double, "
