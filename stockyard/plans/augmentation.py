@@ -69,7 +69,9 @@ def augment_quotes(quotes: DataFrame, sizes=(200_000, 400_000), seeds=(1, 2), fa
         tags.append(F.struct(F.lit(i).alias("dataset"), F.lit(False).alias("sampled")))
         tags.append(F.when(in_sample, F.struct(F.lit(i).alias("dataset"), F.lit(True).alias("sampled"))))
         taken = taken | in_sample
-    copies = quotes.select(*QUOTE_COLUMNS, F.explode(F.array_compact(F.array(*tags))).alias("_tag"))
+    # built before the explode and filtered after it, so that the predicates run as compiled code
+    tagged = quotes.select(*QUOTE_COLUMNS, F.array(*tags).alias("_tags"))
+    copies = tagged.select(*QUOTE_COLUMNS, F.explode("_tags").alias("_tag")).where(F.col("_tag").isNotNull())
     scaled = {c: F.when(F.col("_tag.sampled"), F.col(c) * F.lit(factor)).otherwise(F.col(c)) for c in SCALED}
     out = copies.withColumns(scaled)
     return out.select(F.col("_tag.dataset").cast("int").alias("dataset"), F.col("_tag.sampled").alias("sampled"),

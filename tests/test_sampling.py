@@ -94,6 +94,13 @@ def test_augment_quotes(spark):
     assert [(round(r.open, 9), round(r.volume, 9)) for r in scaled] == [(1.1, 11.0)]
 
 
+def test_augment_quotes_tags_rows_in_compiled_code(spark):
+    quotes = spark.range(100).select("id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.QUOTES.fields])
+    plan = augment_quotes(quotes, (5, 10), key=["id"])._jdf.queryExecution().executedPlan().toString()
+    generate = next(line for line in plan.splitlines() if "Generate explode" in line)
+    assert "xxhash64" not in generate and "lambda" not in generate
+
+
 def test_sample_does_not_depend_on_file_layout(spark, small_folder, scratch):
     drawn = []
     for files in (1, 4):
