sample_prices_by_ticker_year: number only the rows that can be drawn

Symptom: Keeping a tenth of the prices moved the whole table through four shuffles and a checkpoint.
Evidence: On 3.1 million prices it wrote 689 MB of shuffle and read 807 MB for 71 MB of input, because every row of every ticker and year was numbered, and joined to the group sizes only afterwards.
Fix: Count for each group how many rows rank below a fixed cut, and number only those, or the whole group where they are too few; the group sizes come from the same rows, not from a second scan of the prices.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 560 -> 462 s, shuffle 5.79 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.72 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2330 -> 2115 s, shuffle 43.62 -> 25.80 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 4.19 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 549 -> 525 s, shuffle 5.82 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.72 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -128,12 +128,18 @@ def sample_prices_by_ticker_year(prices: DataFrame, one_in: int = 10, seed: int
 
     Rows are told apart by their content and a copy number, so the draw depends on the
     seed and the rows alone. Null tickers and dates form groups of their own.
+
+    The rows of lowest rank are drawn. Ranks are hashes, so half as many rows again as are wanted
+    lie below a fixed rank; only these are numbered, or the whole group where they are too few.
     """
-    keys = ["ticker", "_year"]
-    rows = with_identity(prices).withColumns({"_year": year_of("date"), "_rank": sample_rank(seed, ["hash_a", "hash_b", "copy"])})
-    order = [F.col(c) for c in ("_rank", "hash_a", "hash_b", "copy")]
-    numbered = number_rows(rows, keys, order, name="_number")
-    sizes = prices.groupBy(F.col("ticker").alias("_ticker"), year_of("date").alias("_size_year")).agg(
-        F.ceil(F.count(F.lit(1)) / one_in).alias("_wanted"))
+    keys, identity = ["ticker", "_year"], ["hash_a", "hash_b", "copy"]
+    rank = sample_rank(seed, identity)
+    low = rank <= F.lit(min(2 ** 63 - 1, 3 * 2 ** 63 // one_in - 2 ** 63))
+    rows = with_identity(prices).withColumn("_year", year_of("date"))
+    sizes = rows.groupBy(F.col("ticker").alias("_ticker"), F.col("_year").alias("_size_year")).agg(
+        F.ceil(F.count(F.lit(1)) / one_in).alias("_wanted"), F.count_if(low).alias("_low"))
     same = F.col("ticker").eqNullSafe(F.col("_ticker")) & F.col("_year").eqNullSafe(F.col("_size_year"))
-    return numbered.join(sizes, same & (F.col("_number") <= F.col("_wanted"))).select(prices.columns)
+    possible = rows.join(sizes, same & (low | (F.col("_low") < F.col("_wanted")))).select(
+        *rows.columns, "_wanted", rank.alias("_rank"))
+    numbered = number_rows(possible, keys, [F.col(c) for c in ("_rank", *identity)], name="_number")
+    return numbered.where("_number <= _wanted").select(prices.columns)

@@ -5,9 +5,14 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from stockyard import schemas
+from stockyard.operators.ranking import number_rows
+from stockyard.operators.sampling import sample_rank
 from stockyard.plans import csv_reports, industry_reports, price_history
+from stockyard.plans.augmentation import with_identity
 from stockyard.sources.files import write_csv
 from stockyard.sources.tables import read_prices
 
@@ -29,6 +34,29 @@ def test_sample_keeps_every_group_and_ignores_layout(spark, small_folder):
     assert groups(got) == {key: math.ceil(n / 10) for key, n in groups(everything).items()}
 
 
+@pytest.mark.parametrize("one_in", [1, 3, 10])
+def test_sample_draws_the_lowest_ranks_and_numbers_few_rows(spark, monkeypatch, one_in):
+    numbered = []
+
+    def counted(rows, *args, **named):
+        numbered.append(rows.count())
+        return number_rows(rows, *args, **named)
+
+    monkeypatch.setattr(price_history, "number_rows", counted)
+    # one large group, one of equal rows, many of one to nine rows, and rows without a ticker, a date or both
+    prices = spark.range(4000).selectExpr(
+        "case when id < 3000 then 'BIG' when id < 3400 then 'SAME' when id < 3900 then concat('T', int(sqrt(id * 20))) end ticker",
+        "if(id between 3000 and 3399, 1D, double(id)) open", "double('NaN') close", "1D adj_close", "1D low", "2D high",
+        "double(null) volume", "if(id % 50 = 7 and id >= 3400, null, date'2020-02-03') date")
+    got = Counter(map(str, price_history.sample_prices_by_ticker_year(prices, one_in, 5).collect()))
+
+    groups = Window.partitionBy("ticker", F.year("date"))
+    rank = sample_rank(5, ["hash_a", "hash_b", "copy"])
+    lowest = with_identity(prices).select("*", F.row_number().over(groups.orderBy(rank)).alias("n"), F.count("*").over(groups).alias("size"))
+    assert got == Counter(map(str, lowest.where(F.col("n") <= F.ceil(F.col("size") / one_in)).select(prices.columns).collect()))
+    assert numbered[0] <= 4000 * min(1, 2 / one_in + 0.1)
+
+
 def test_csv_workflow_reads_by_header_and_reports_zero_for_a_zero_base(spark, scratch):
     prices = spark.createDataFrame(
         [("A", 0.0, 0.0, 1.0, 1.0, 2.0, 5.0, D(2020, 1, 2)), ("A", 0.0, 4.0, 1.0, 1.0, 2.0, 5.0, D(2020, 1, 3)),
